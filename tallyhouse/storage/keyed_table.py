@@ -1,0 +1,111 @@
+"""A partitioned Parquet table that is updated by key, one batch of changes at a time."""
+
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyhouse.operators.frames import literal_frame, summarize
+from tallyhouse.operators.joins import join_nulls_equal
+from tallyhouse.storage.files import Location
+
+# In a set of changes: 1 for a row that enters the table, -1 for a stored row that leaves it.
+SIGN = "_sign"
+
+
+def entering(rows: DataFrame) -> DataFrame:
+    """Rows as changes that insert them, in place of any stored row with the same key."""
+    return rows.withColumn(SIGN, F.lit(1))
+
+
+def leaving(rows: DataFrame) -> DataFrame:
+    """Stored rows as changes that take them out."""
+    return rows.withColumn(SIGN, F.lit(-1))
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """One row per key in ``folder/rows``, divided by a non-null date or number column.
+
+    An update rewrites only the partitions that its changes fall in. A row that moves to another
+    partition must therefore be listed both as leaving and as entering.
+    """
+
+    folder: Location
+    schema: str
+    keys: Sequence[str]
+    partition: str
+
+    @property
+    def rows(self) -> Location:
+        """The plain Parquet table, for any reader."""
+        return self.folder / "rows"
+
+    @property
+    def columns(self) -> list[str]:
+        """The names in the schema."""
+        return StructType.fromDDL(self.schema).names
+
+    def read(self) -> DataFrame:
+        """The stored rows; none before the first update."""
+        if not self.rows.has_data():
+            return literal_frame(self.folder.spark, [], self.schema)
+        return self.rows.read(self.schema)
+
+    def rows_with_keys_of(self, other: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in ``other``."""
+        return join_nulls_equal(self.read(), other.select(*self.keys), self.keys, "left_semi")
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
+        self._write(rows, "static")
+
+    def update(self, changes: DataFrame, batch: int | str | None = None) -> DataFrame:
+        """Apply signed ``changes`` and return them, for tables that depend on this one.
+
+        Changes are usually worked out from the stored rows, and would come out differently once
+        some of them are applied. They are therefore saved first, under the name of their
+        ``batch``. When the same batch is tried again after a failure, the saved changes are used
+        and ``changes`` is never evaluated, so each batch takes effect exactly once. Changes that
+        are safe to work out again need no name.
+        """
+        saved = self.folder / "last_changes"
+        marker = saved / f"_batch_{uuid.uuid4().hex if batch is None else batch}"
+        if not marker.exists():
+            saved.replace(changes)
+            marker.touch()
+        changes = saved.read(changes.schema)
+        self._apply(changes)
+        return changes
+
+    def _apply(self, changes: DataFrame) -> None:
+        new_rows = changes.where(F.col(SIGN) > 0).drop(SIGN)
+        if not self.rows.has_data():
+            self._write(new_rows, "dynamic")
+            return
+
+        touched = summarize(changes, [self.partition], gains_rows=F.max(SIGN) > 0).collect()
+        if not touched:
+            return
+        stored = self.read().where(F.col(self.partition).isin([value for value, _ in touched]))
+        kept = join_nulls_equal(stored, changes.select(*self.keys), self.keys, "left_anti")
+        emptied = self._absent_from(kept, [value for value, gains in touched if not gains])
+        self._write(kept.unionByName(new_rows), "dynamic")
+
+        # A dynamic overwrite leaves a partition alone if it has no rows to write there.
+        no_rows = new_rows.drop(self.partition).where("false")
+        for value in emptied:
+            (self.rows / f"{self.partition}={value}").replace(no_rows)
+
+    def _absent_from(self, rows: DataFrame, partitions: list) -> set:
+        if not partitions:
+            return set()
+        present = rows.select(self.partition).where(F.col(self.partition).isin(partitions))
+        return set(partitions) - {value for (value,) in present.distinct().collect()}
+
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.rows.path, "overwrite")
