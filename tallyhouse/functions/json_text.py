@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
 
@@ -36,9 +36,24 @@ def read_json(text: ColumnOrName, schema: DataType) -> Column:
     return F.get(F.flatten(_whole_parses(text, schema)), 0)
 
 
-def unescape_surrogates(json: ColumnOrName) -> Column:
-    """JSON text written by Spark, with emoji and rare letters as themselves, not as escapes."""
-    json = as_column(json)
+def read_each(elements: ColumnOrName, schema: StructType) -> Column:
+    """An array of JSON texts as structs; an element that is no object has no members."""
+    return F.transform(elements, lambda element: F.from_json(element, schema))
+
+
+def member_as_json(text: ColumnOrName, name: str, value: ColumnOrName) -> Column:
+    """A member of ``text`` as compact JSON, given the ``value`` that it reads as in a string.
+
+    The two differ where the member is a string, which has lost its quotes, and in emoji and rare
+    letters, which Spark writes as escapes.
+    """
+    quoted = F.to_json(F.from_json(text, f"`{name}` variant")[name])
+    is_string = as_column(text).rlike(rf'"{name}"\s*:\s*"') & quoted.startswith('"')
+    restored = F.when(is_string, quoted).otherwise(_unescape_surrogates(as_column(value)))
+    return F.when(F.isnotnull(value), restored)
+
+
+def _unescape_surrogates(json: Column) -> Column:
     pieces = F.regexp_extract_all(json, F.lit(rf"{_SURROGATE_PAIR}|\\.|[^\\]+"), 0)
 
     def unescape(piece: Column) -> Column:

@@ -105,6 +105,6 @@ def extract_delta(source_rows: DataFrame, marks: DataFrame, warehouse: Warehouse
     store = MarkStore(warehouse, LEDGER.name)
     store.save(high_water_marks(delta, marks))
 
-    next_marks = project(store.load(), entity="mark_key", next_mark="mark_at")
+    next_marks = project(store.saved(), entity="mark_key", next_mark="mark_at")
     report = lookup(delta, next_marks, ["entity"]).withColumnRenamed("id", "record_id")
     return report.select("entity", "record_id", "updated_at", "old_mark", "next_mark")

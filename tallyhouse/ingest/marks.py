@@ -77,14 +77,19 @@ class MarkStore:
     warehouse: Warehouse
     source: str
 
-    def load(self, responses: DataFrame | None = None) -> DataFrame:
-        """The marks in force: the last saved, or else those captured with ``responses``."""
+    def saved(self) -> DataFrame | None:
+        """The marks saved last, if any have been. Corrupt ones are logged and read as empty."""
         for name in reversed(self._folder.child_names()):
             if (self._folder / name / _COMPLETE).exists():
                 return self._read(self._folder / name)
-        if responses is None:
-            return self._no_marks()
-        return captured_marks(responses, (self.source,)).drop("source", "full_load")
+        return None
+
+    def load(self, responses: DataFrame) -> DataFrame:
+        """The marks in force: the last saved, or else those captured with ``responses``."""
+        saved = self.saved()
+        if saved is None:
+            return captured_marks(responses, (self.source,)).drop("source", "full_load")
+        return saved
 
     def save(self, marks: DataFrame) -> None:
         """Put ``marks`` in force, in place of all stored ones. An absent column is null."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse import defaults
 from tallyhouse.ingest import budget, ledger, sensors, time_tracking, validation
 from tallyhouse.ingest.job import Ingest, Source
-from tallyhouse.ingest.marks import captured_marks
+from tallyhouse.ingest.marks import MarkStore, captured_marks
 from tallyhouse.silver.versions import current
 from tallyhouse.sources import bronze, schemas
 from tallyhouse.sources.bronze import Bronze
@@ -115,14 +115,17 @@ def ledger_delta_extract(
     warehouse_dir: str | None = None,
     extracted_before: str = defaults.LEDGER_EXTRACTED_BEFORE,
 ) -> DataFrame:
-    """Extract the accounting records updated after the marks that held before a stamp."""
+    """Extract only the accounting records updated after their entity's mark, and move the marks.
+
+    A warehouse without ledger marks starts from those that held before ``extracted_before``.
+    """
     log = DataFolder(spark, data_dir).log("ledger_records")
-    seen = ledger.with_update_time(log.where(F.col(STAMP) < extracted_before))
-    return ledger.extract_delta(
-        current(log, ["entity", "id"], ties=["payload"]),
-        materialize(ledger.high_water_marks(seen)),
-        Warehouse.open(spark, warehouse_dir),
-    )
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    marks = MarkStore(warehouse, ledger.LEDGER.name).saved()
+    if marks is None:
+        seen = ledger.with_update_time(log.where(F.col(STAMP) < extracted_before))
+        marks = materialize(ledger.high_water_marks(seen))
+    return ledger.extract_delta(current(log, ["entity", "id"], ["payload"]), marks, warehouse)
 
 
 def sensor_catch_up_window(

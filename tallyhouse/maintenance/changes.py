@@ -1,24 +1,25 @@
 """Work out the signed changes that a batch makes to a stored table of versions or of totals."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
-from tallyhouse.operators.frames import project, summarize
-from tallyhouse.operators.latest import latest, per_key
+from tallyhouse.operators.frames import project, summarize, union_all
+from tallyhouse.operators.latest import per_key
+from tallyhouse.silver.versions import newest
 from tallyhouse.storage.keyed_table import SIGN, KeyedTable, entering, leaving
 
 
-def version_changes(table: KeyedTable, versions: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
+def version_changes(table: KeyedTable, versions: DataFrame) -> DataFrame:
     """The newest of ``versions`` for each key enters if it is newer than the stored row.
 
     That row then leaves. Late and replayed versions are not newer and so change nothing.
-    ``versions`` has the table's columns, one of which is ``ingested_at``.
+    ``versions`` has at least the table's columns, one of which is ``ingested_at``.
     """
-    newest = latest(versions, table.keys, ["ingested_at", *ties])
-    rivals = leaving(table.rows_with_keys_of(versions)).unionByName(entering(newest))
+    arriving = entering(newest(versions, table.keys).select(*table.columns))
+    if not table.rows.has_data():
+        return arriving
+    rivals = leaving(table.rows_with_keys_of(versions)).unionByName(arriving)
 
     def ingest_time(sign: int) -> Column:
         return F.min(F.when(F.col(SIGN) == sign, F.col("ingested_at"))).over(per_key(table.keys))
@@ -30,22 +31,27 @@ def version_changes(table: KeyedTable, versions: DataFrame, ties: Sequence[str]
 def total_changes(table: KeyedTable, contributions: DataFrame, count: str) -> DataFrame:
     """Add entering ``contributions`` to the stored totals, and take leaving ones off.
 
-    ``contributions`` has the table's keys, a sign and a column for each of its sums. ``count``
-    names the table's count of contributions; a group leaves when that falls to 0. Groups whose
-    contributions cancel out are not touched.
+    ``contributions`` has the table's keys, a sign and a column for each of its sums, and is read
+    more than once. ``count`` names the table's count of contributions; a group leaves when that
+    falls to 0. Groups whose contributions cancel out are not touched.
     """
-    group = [*dict.fromkeys([*table.keys, table.partition])]
-    measures = [count, *(name for name in contributions.columns if name not in (*group, SIGN))]
-    deltas = summarize(
-        contributions.withColumn(count, F.lit(1)),
-        group,
-        **{name: total(F.col(name) * F.col(SIGN)) for name in measures},
-    ).where(" OR ".join(f"{name} <> 0" for name in measures))
-
-    before = table.rows_with_keys_of(deltas)
-    after = summarize(
-        project(before, *group, *measures).unionByName(deltas),
-        group,
-        **{name: F.sum(name) for name in measures},
+    sums = [name for name in contributions.columns if name not in (*table.keys, SIGN)]
+    signed = {count: F.col(SIGN), **{name: F.col(name) * F.col(SIGN) for name in sums}}
+    parts = [project(contributions, *table.keys, **signed, is_stored=F.lit(False))]
+    if table.rows.has_data():
+        parts.append(table.rows_with_keys_of(contributions).withColumn("is_stored", F.lit(True)))
+
+    def totals(sign: int, counted: Column) -> Column:
+        figures = (total(F.when(counted, F.col(name))).alias(name) for name in signed)
+        return F.struct(F.struct(*figures).alias("figures"), F.lit(sign).alias(SIGN))
+
+    groups = summarize(
+        union_all(parts),
+        table.keys,
+        before=totals(-1, F.col("is_stored")),
+        after=totals(1, F.lit(True)),
+    )
+    changes = groups.where("before.figures <> after.figures").select(
+        *table.keys, F.inline(F.array("before", "after"))
     )
-    return leaving(before).unionByName(entering(after.where(F.col(count) > 0)))
+    return changes.select(*table.keys, "figures.*", SIGN).where(F.col(count) > 0)

@@ -44,7 +44,7 @@ class CurrentTransactions:
         feed other tables: a retry then returns the same changes, not none.
         """
         facts = transaction_facts(with_ingest_time(bronze_rows))
-        versions = facts.withColumn("month", storage_month()).select(*self.table.columns)
+        versions = facts.withColumn("month", storage_month())
         return self.table.update(version_changes(self.table, versions), batch)
 
     def read(self) -> DataFrame:

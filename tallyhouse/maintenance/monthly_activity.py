@@ -14,6 +14,7 @@ from tallyhouse.silver.versions import current
 from tallyhouse.sources.schemas import STAMP
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.keyed_table import SIGN, KeyedTable, entering, leaving
+from tallyhouse.storage.scratch import materialize
 
 _GROUP = ("budget_id", "account_id", "month")
 
@@ -85,7 +86,7 @@ class MonthlyActivity:
         swaps = leaving(current(superseded, RECORD_KEY)).unionByName(
             entering(current(arrived, RECORD_KEY))
         )
-        changes = total_changes(self.table, _contributions(swaps), "transaction_count")
+        changes = total_changes(self.table, materialize(_contributions(swaps)), "transaction_count")
 
         (self._begun / through).touch()
         applied = self.table.update(changes, batch=f"{known}-{through}")

@@ -11,7 +11,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.clock import minute_boundaries
 from tallyhouse.functions.json_text import read_json
@@ -26,7 +25,7 @@ from tallyhouse.silver.versions import current
 from tallyhouse.sources import schemas
 from tallyhouse.sources.bronze import Bronze
 from tallyhouse.sources.plan_sheet import PLAN_IDS, plan_cells
-from tallyhouse.sources.schemas import record
+from tallyhouse.sources.schemas import RECORDS, record
 
 
 def transaction_facts(versions: DataFrame) -> DataFrame:
@@ -160,9 +159,8 @@ class Snapshot:
 
     @cached_property
     def payments(self) -> DataFrame:
-        """Payments, with their amount in cents and the ``lines`` that link them to invoices."""
-        line = record("Amount", LinkedTxn=ArrayType(record("TxnId", "TxnType")))
-        members = record("TxnDate", "TotalAmt", CustomerRef=LINK, Line=ArrayType(line))
+        """Payments, with their amount in cents and their ``lines`` as JSON texts."""
+        members = record("TxnDate", "TotalAmt", CustomerRef=LINK, Line=RECORDS)
         return project(
             current_objects(self.bronze.read(schemas.PAYMENTS), members),
             payment_id="Id",

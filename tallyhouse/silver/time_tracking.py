@@ -6,7 +6,7 @@ Every run dumps the whole history. A record that later dumps no longer list keep
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.clock import minute_boundaries
-from tallyhouse.functions.json_text import read_json, unescape_surrogates
+from tallyhouse.functions.json_text import member_as_json, read_json
 from tallyhouse.functions.parsing import read_clock_time
 from tallyhouse.operators.frames import compute_once, project
 from tallyhouse.silver.versions import current
@@ -57,6 +57,6 @@ def time_entries(log: DataFrame) -> DataFrame:
         stopped_at="stopped_at",
         duration_minutes=minute_boundaries("started_at", "stopped_at"),
         note_text="noted.text",
-        note_tags=unescape_surrogates("noted.tags"),
+        note_tags=member_as_json("note", "tags", "noted.tags"),
         ingested_at="ingested_at",
     )

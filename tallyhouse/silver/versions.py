@@ -14,12 +14,17 @@ def with_ingest_time(log: DataFrame) -> DataFrame:
     return log.withColumn("ingested_at", read_stamp(STAMP))
 
 
-def current(log: DataFrame, keys: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
-    """The version of each key from the newest run, with its ``ingested_at``.
+def newest(versions: DataFrame, keys: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
+    """The version of each key with the latest ``ingested_at``.
 
     Within a run the greatest ``ties`` columns win, then the record received last; rows without
     lineage, from the history, count as received first. Row order and repeats never matter, which
     is what makes it safe to land a batch twice.
     """
-    received = [name for name in (RESPONSE_ID, POSITION) if name in log.columns]
-    return latest(with_ingest_time(log), keys, ["ingested_at", *ties, *received])
+    received = [name for name in (RESPONSE_ID, POSITION) if name in versions.columns]
+    return latest(versions, keys, ["ingested_at", *ties, *received])
+
+
+def current(log: DataFrame, keys: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
+    """The :func:`newest` version of each key in a bronze log, with its ``ingested_at``."""
+    return newest(with_ingest_time(log), keys, ties)

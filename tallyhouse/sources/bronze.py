@@ -34,15 +34,20 @@ _HISTORY_LOGS = {
 }
 
 
-def append(warehouse: Warehouse, batch: BronzeRows) -> None:
-    """Append rows to their bronze tables, divided by ingest month. No rows, no files."""
+def append(warehouse: Warehouse, batch: BronzeRows, regroup: bool = False) -> None:
+    """Append rows to their bronze tables, divided by ingest month. No rows, no files.
+
+    ``regroup`` shuffles the rows into files of a good size first, for a batch of many months.
+    """
 
     def append_table(table: BronzeTable) -> None:
-        rows = batch[table]
-        if not rows.isEmpty():
-            dated = rows.withColumn(INGEST_MONTH, stamp_month(STAMP))
-            folder = warehouse.bronze(table.source, table.entity)
-            dated.write.parquet(folder.path, mode="append", partitionBy=INGEST_MONTH)
+        if batch[table].isEmpty():
+            return
+        rows = batch[table].withColumn(INGEST_MONTH, stamp_month(STAMP))
+        if regroup:
+            rows = rows.hint("rebalance", INGEST_MONTH)
+        folder = warehouse.bronze(table.source, table.entity)
+        rows.write.parquet(folder.path, mode="append", partitionBy=INGEST_MONTH)
 
     map_concurrently(warehouse.spark, append_table, batch)
 

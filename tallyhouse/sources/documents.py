@@ -8,13 +8,12 @@ from tallyhouse.operators.frames import project
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources import schemas
 from tallyhouse.sources.responses import (
-    RECORDS,
     as_bronze_rows,
     listed_records,
     nested_position,
     open_envelopes,
 )
-from tallyhouse.sources.schemas import POSITION, TEXT, WHOLE, BronzeTable, record
+from tallyhouse.sources.schemas import POSITION, RECORDS, TEXT, WHOLE, BronzeTable, record
 
 BronzeRows = dict[BronzeTable, DataFrame]
 

@@ -66,10 +66,7 @@ def migrate(legacy_dir: str, source: str, warehouse: Warehouse) -> None:
         rows = read_by_layout(spark, files[table], table.stamped)
         if table in schemas.LEDGER_TABLES:
             rows = _with_payload(rows, table)
-        # Legacy files are small and many; regrouped by month they become few of a good size.
-        regrouped = rows.withColumn("_month_landed", stamp_month(STAMP))
-        regrouped = regrouped.hint("rebalance", "_month_landed").drop("_month_landed")
-        bronze.append(warehouse, {table: regrouped})
+        bronze.append(warehouse, {table: rows}, regroup=True)
         done.touch()
 
     map_concurrently(spark, migrate_table, files)

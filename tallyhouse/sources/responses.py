@@ -8,19 +8,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import DataType, StructField
 
 from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.functions.json_text import is_json, read_json
 from tallyhouse.operators.frames import compute_once, project
-from tallyhouse.sources.schemas import POSITION, RESPONSE_ID, STAMP, TEXT, BronzeTable
+from tallyhouse.sources.schemas import POSITION, RESPONSE_ID, STAMP, WHOLE, BronzeTable, record
 
 HTTP_OK = 200
 HTTP_TOO_MANY_REQUESTS = 429
 
-# In an envelope: an array of records, each still JSON text.
-RECORDS = ArrayType(TEXT)
-
 
 def verdict(body_is_json: Column) -> Column:
     """Classify a response: no_answer, throttled, http_error, malformed or usable."""
@@ -63,17 +60,29 @@ def listed_records(documents: DataFrame, array: ColumnOrName) -> DataFrame:
     return documents.select("*", F.posexplode(array).alias(POSITION, "record"))
 
 
-def nested_position(outer: ColumnOrName, inner: ColumnOrName) -> Column:
+def nested_position(outer: str, inner: str) -> Column:
     """One number that orders the elements of an array of arrays as the document does."""
-    return F.shiftleft(F.call_function("bigint", outer), 32) + F.call_function("bigint", inner)
+    return F.shiftleft(F.col(outer).cast("bigint"), 32) + F.col(inner)
 
 
 def as_bronze_rows(records: DataFrame, table: BronzeTable, **context: ColumnOrName) -> DataFrame:
-    """Read :func:`listed_records` with the table's declared members and add their lineage."""
+    """Read :func:`listed_records` with the table's declared members and add their lineage.
+
+    Members are read as text and then converted, because Spark's parser would drop a number or
+    flag that comes in quotes, and a whole number that is written ``1500.0``.
+    """
     lineage = {
         STAMP: "run_stamp",
         RESPONSE_ID: "response_id",
         POSITION: F.col(POSITION).cast("bigint"),
     }
-    rows = project(records, members=F.from_json("record", table.members), **context, **lineage)
-    return rows.select("members.*", *table.context, *lineage)
+    members = F.from_json("record", record(*table.members.names))
+    rows = project(records, members=members, **context, **lineage)
+    return rows.selectExpr(*map(_typed_member, table.members), *table.context, *lineage)
+
+
+def _typed_member(member: StructField) -> str:
+    value = f"members.{member.name}"
+    if member.dataType == WHOLE:
+        value = f"try_cast({value} AS decimal(38, 0))"
+    return f"try_cast({value} AS {member.dataType.simpleString()}) AS {member.name}"

@@ -1,6 +1,5 @@
 """A partitioned Parquet table that is updated by key, one batch of changes at a time."""
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.frames import literal_frame, summarize
+from tallyhouse.operators.frames import literal_frame, project, summarize
 from tallyhouse.operators.joins import join_nulls_equal
 from tallyhouse.storage.files import Location
 
@@ -30,8 +29,8 @@ def leaving(rows: DataFrame) -> DataFrame:
 class KeyedTable:
     """One row per key in ``folder/rows``, divided by a non-null date or number column.
 
-    An update rewrites only the partitions that its changes fall in. A row that moves to another
-    partition must therefore be listed both as leaving and as entering.
+    An update is a dynamic partition overwrite of just the partitions that its changes fall in.
+    A row that moves to another partition must therefore be listed as leaving and as entering.
     """
 
     folder: Location
@@ -56,8 +55,18 @@ class KeyedTable:
         return self.rows.read(self.schema)
 
     def rows_with_keys_of(self, other: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``other``."""
-        return join_nulls_equal(self.read(), other.select(*self.keys), self.keys, "left_semi")
+        """The stored rows whose key occurs in ``other``.
+
+        Whole rows are read only from the partitions that hold such keys. Unless the keys name
+        their partition, those are found by a join on nothing but a 64-bit hash of the key.
+        """
+        holders = other
+        if self.partition not in self.keys:
+            key_hash = F.xxhash64(*self.keys)
+            stored = project(self.read(), self.partition, key_hash=key_hash)
+            holders = stored.join(project(other, key_hash=key_hash), "key_hash", "left_semi")
+        candidates = self._within(self.read(), self._partitions_of(holders))
+        return join_nulls_equal(candidates, other.select(*self.keys), self.keys, "left_semi")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -70,11 +79,17 @@ class KeyedTable:
         some of them are applied. They are therefore saved first, under the name of their
         ``batch``. When the same batch is tried again after a failure, the saved changes are used
         and ``changes`` is never evaluated, so each batch takes effect exactly once. Changes that
-        are safe to work out again need no name.
+        are safe to work out again need no name. What is returned holds until the next update.
         """
+        if batch is None and not self.rows.has_data():
+            self._apply(changes)
+            return entering(self.read())
+
         saved = self.folder / "last_changes"
-        marker = saved / f"_batch_{uuid.uuid4().hex if batch is None else batch}"
-        if not marker.exists():
+        marker = saved / f"_batch_{batch}"
+        if batch is None:
+            saved.replace(changes)
+        elif not marker.exists():
             saved.replace(changes)
             marker.touch()
         changes = saved.read(changes.schema)
@@ -87,12 +102,14 @@ class KeyedTable:
             self._write(new_rows, "dynamic")
             return
 
-        touched = summarize(changes, [self.partition], gains_rows=F.max(SIGN) > 0).collect()
-        if not touched:
+        gains_rows = dict(summarize(changes, [self.partition], gains=F.max(SIGN) > 0).collect())
+        if not gains_rows:
             return
-        stored = self.read().where(F.col(self.partition).isin([value for value, _ in touched]))
+        stored = self._within(self.read(), list(gains_rows))
         kept = join_nulls_equal(stored, changes.select(*self.keys), self.keys, "left_anti")
-        emptied = self._absent_from(kept, [value for value, gains in touched if not gains])
+        emptied = {value for value, gains in gains_rows.items() if not gains}
+        if emptied:
+            emptied -= set(self._partitions_of(self._within(kept, list(emptied))))
         self._write(kept.unionByName(new_rows), "dynamic")
 
         # A dynamic overwrite leaves a partition alone if it has no rows to write there.
@@ -100,11 +117,11 @@ class KeyedTable:
         for value in emptied:
             (self.rows / f"{self.partition}={value}").replace(no_rows)
 
-    def _absent_from(self, rows: DataFrame, partitions: list) -> set:
-        if not partitions:
-            return set()
-        present = rows.select(self.partition).where(F.col(self.partition).isin(partitions))
-        return set(partitions) - {value for (value,) in present.distinct().collect()}
+    def _partitions_of(self, rows: DataFrame) -> list:
+        return [value for (value,) in rows.select(self.partition).distinct().collect()]
+
+    def _within(self, rows: DataFrame, partitions: list) -> DataFrame:
+        return rows.where(F.col(self.partition).isin(partitions))
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)

@@ -2,7 +2,7 @@
 
 Any version may be superseded at any time, so the state is a stored table of current versions.
 Merging a batch into it tells which rows left and which entered, and totals follow from those
-changes alone. Every table is updated under the batch's id, so a replayed batch counts once.
+changes alone. Those tables are updated under the batch's id, so a replayed batch counts once.
 """
 
 from pyspark.sql import DataFrame
@@ -11,14 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.concurrency import map_concurrently
 from tallyhouse.functions.money import exact, to_units
-from tallyhouse.gold.cash_flow import booked_to, is_expense_category
+from tallyhouse.gold.cash_flow import is_expense_category, is_reported
 from tallyhouse.maintenance.changes import total_changes, version_changes
 from tallyhouse.maintenance.current_transactions import (
     TRANSACTION_KEY,
     CurrentTransactions,
     storage_month,
 )
-from tallyhouse.operators.frames import project, union_all
+from tallyhouse.operators.frames import project
 from tallyhouse.operators.joins import lookup
 from tallyhouse.silver.snapshot import Snapshot, transaction_facts
 from tallyhouse.silver.versions import with_ingest_time
@@ -44,8 +44,8 @@ class LatestTransactions(StreamJob):
         self.transactions = CurrentTransactions(folder / "transactions")
 
     def take_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Upsert the keys that a batch of bronze rows changes."""
-        self.transactions.merge(rows, batch_id)
+        """Upsert the keys that a batch of bronze rows changes. Doing so twice is harmless."""
+        self.transactions.merge(rows)
 
     def result(self) -> DataFrame:
         """One row per transaction, deleted ones included."""
@@ -67,7 +67,7 @@ class AccountBalances(StreamJob):
             folder / "balances",
             "budget_id string, account_id string, transaction_count bigint,"
             " milliunits decimal(38,0), uncleared_milliunits decimal(38,0), bucket int",
-            _ACCOUNT,
+            (*_ACCOUNT, "bucket"),
             partition="bucket",
         )
 
@@ -113,9 +113,10 @@ class PlanOverruns(StreamJob):
     def __init__(self, folder: Location, snapshot: Snapshot) -> None:
         super().__init__(folder)
         spending = snapshot.categories.where(is_expense_category())
-        self.plan, *self.dimensions = map_concurrently(
-            folder.spark, materialize, [snapshot.plan, spending, snapshot.budgets, snapshot.payees]
-        )
+        headed = lookup(spending, snapshot.budgets, ["budget_id"], "left_semi")
+        plan = lookup(snapshot.plan, headed, ["budget_id", "category_id"], "left_semi")
+        payees = project(snapshot.payees, "budget_id", "payee_id", has_payee=F.lit(True))
+        self.plan, self.payees = map_concurrently(folder.spark, materialize, [plan, payees])
         self.versions = KeyedTable(
             folder / "versions",
             "budget_id string, transaction_id string, ingested_at timestamp_ntz,"
@@ -140,7 +141,7 @@ class PlanOverruns(StreamJob):
 
     def take_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add, update and withdraw overruns by what a batch of bronze rows changes."""
-        newer = version_changes(self.versions, self._as_counted(rows), ties=["category_id"])
+        newer = version_changes(self.versions, self._as_counted(rows))
         expenses = self.versions.update(newer, batch_id).where("category_id IS NOT NULL")
         contributions = project(expenses, *_PLAN_CELL, SIGN, spend=-exact("milliunits"))
         moves = total_changes(self.spend, contributions, "expense_count")
@@ -164,13 +165,12 @@ class PlanOverruns(StreamJob):
         return self.overruns.read().select(*_PLAN_CELL, *figures)
 
     def _as_counted(self, rows: DataFrame) -> DataFrame:
-        """Every version without a category, and the planned expenses once more, with theirs."""
+        """The versions, with a ``category_id`` only where they are a planned expense."""
         facts = transaction_facts(with_ingest_time(rows)).withColumn("month", storage_month())
-        version = (*TRANSACTION_KEY, "ingested_at", "month")
-        planned = lookup(booked_to(facts, *self.dimensions), self.plan, _PLAN_CELL, "left_semi")
-        return union_all(
-            [facts.select(*version), planned.select(*version, "category_id", "milliunits")]
-        )
+        facts = lookup(facts, self.plan, _PLAN_CELL, "left")
+        facts = lookup(facts, self.payees, ["budget_id", "payee_id"], "left")
+        counts = is_reported() & F.isnotnull("planned") & F.col("has_payee")
+        return facts.withColumn("category_id", F.when(counts, F.col("category_id")))
 
     def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         return {"overruns": arrivals.writeStream.foreachBatch(self.take_batch)}
