@@ -2,38 +2,40 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import DataType, StructType
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SURROGATE_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
+_END = "end of text"
 
 
-def _whole_parses(text: ColumnOrName, schema: DataType) -> Column:
-    """``[[value, null]]`` if the text is exactly one JSON value of that type, else ``[]``.
+def is_json(text: ColumnOrName) -> Column:
+    """Whether the text is valid JSON as a whole. Null and empty text are not.
 
-    Spark's parser stops after the first value and ignores whatever follows it. Parsing the text
-    as the first element of a longer array makes it read on to the end.
+    No single parser of Spark's can tell. All stop after the first value, so the text is put in
+    an array before a known last element. Only the variant parser is strict about spelling, but
+    it refuses objects that repeat a key. Such a text gets a second chance: its structure is
+    checked by a lenient parser, and its spelling with all objects turned into arrays.
     """
-    enclosed = F.concat(F.lit("["), text, F.lit(",null]"))
-    return F.filter(
-        F.array(F.from_json(enclosed, ArrayType(schema), _STRICT)),
-        lambda values: (F.array_size(values) == 2) & F.isnull(F.get(values, 1)),
-    )
+    enclosed = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
 
+    def parses_strictly(array: Column) -> Column:
+        second = F.try_variant_get(F.try_parse_json(array), "$[1]", "string")
+        return F.equal_null(second, F.lit(_END))
 
-def is_json(text: ColumnOrName) -> Column:
-    """Whether the text is valid JSON as a whole. Null and empty text are not."""
-    return F.array_size(_whole_parses(text, StringType())) == 1
+    is_well_formed = F.equal_null(F.json_array_length(enclosed), F.lit(2))
+    without_keys = F.translate(enclosed, "{:}", "[,]")
+    return parses_strictly(enclosed) | (is_well_formed & parses_strictly(without_keys))
 
 
 def read_json(text: ColumnOrName, schema: DataType) -> Column:
-    """The text as a value of ``schema``, or null if it is invalid or of another kind.
+    """The text as a value of ``schema``, or null if it is not valid JSON.
 
-    A member declared as a string takes any value; objects and arrays arrive as JSON text.
+    A member declared as a string takes any value; objects and arrays arrive as JSON text. Any
+    other member is null if its value is of another kind.
     """
-    return F.get(F.flatten(_whole_parses(text, schema)), 0)
+    return F.from_json(F.when(is_json(text), as_column(text)), schema)
 
 
 def read_each(elements: ColumnOrName, schema: StructType) -> Column:

@@ -4,4 +4,5 @@ FROM silver_category_months
 LEFT JOIN silver_budgets USING (budget_id)
 WHERE CASE budget_name WHEN 'Joint Accounts' THEN category_name <> 'Inflow: Ready to Assign'
            ELSE category_name = 'Savings' END
-WINDOW same_names AS (PARTITION BY budget_name, category_name ORDER BY month, budget_id, category_id)
+WINDOW same_names AS (PARTITION BY budget_name, category_name
+                      ORDER BY month, budget_id, category_id)

@@ -37,7 +37,7 @@ def _updates(tables: BronzeRows) -> DataFrame:
         project(frame, "Id", "MetaData", entity=F.lit(table.entity), run_stamp=STAMP)
         for table, frame in tables.items()
     )
-    return _with_instant(rows, read_json("MetaData", _UPDATE_TIME))
+    return _with_instant(rows, F.from_json("MetaData", _UPDATE_TIME))
 
 
 def high_water_marks(updates: DataFrame, stored: DataFrame | None = None) -> DataFrame:

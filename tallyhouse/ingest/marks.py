@@ -41,7 +41,8 @@ def captured_marks(responses: DataFrame, sources: tuple[str, ...] = MARKED_SOURC
     stored = responses.where((F.col("endpoint") == "marks") & F.col("request_key").isin(*sources))
     members = F.when(F.col("status") == HTTP_OK, read_json("body", MapType(TEXT, VariantType())))
     documents = compute_once(stored, members=members)
-    for source, count in documents.where("members IS NULL").groupBy("request_key").count().collect():
+    corrupt = documents.where("members IS NULL").groupBy("request_key").count()
+    for source, count in corrupt.collect():
         logger.warning("%d stored %s mark documents are corrupt and ignored", count, source)
 
     listed = documents.select("request_key", "response_id", F.posexplode("members"))

@@ -12,7 +12,8 @@ WITH runs AS (
 SELECT entity, run_stamp, coalesce(row_count, 0) AS row_count,
        coalesce(distinct_ids, 0) AS distinct_ids, run_clean,
        greatest(
-           (SELECT mark_at FROM load_stored_marks WHERE source = 'ledger' AND mark_key = runs.entity),
+           (SELECT mark_at FROM load_stored_marks
+            WHERE source = 'ledger' AND mark_key = runs.entity),
            (SELECT max(newest) FROM landed AS past
             WHERE past.entity = runs.entity AND past.run_clean AND past.run_stamp <= runs.run_stamp)
        ) AS saved_mark

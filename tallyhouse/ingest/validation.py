@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_text import is_json
 from tallyhouse.operators.frames import project, summarize
 from tallyhouse.operators.joins import join_nulls_equal, lookup
-from tallyhouse.sources.responses import has_failed, verdict
+from tallyhouse.sources.responses import has_failed, with_verdict
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.scratch import materialize
 
@@ -20,10 +19,10 @@ def validate(responses: DataFrame, quarantine: Location) -> DataFrame:
     The failed responses, with their bodies, replace the table at ``quarantine``. All other
     bodies are read once and then stand in as their SHA-256 digest, so none is ever shuffled.
     """
-    judged = responses.where("source <> 'store'").withColumns(
-        {"verdict": verdict(is_json("body")), "body_digest": F.sha2("body", 256)}
+    judged = with_verdict(responses.where("source <> 'store'")).withColumns(
+        {"body_digest": F.sha2("body", 256), "body": F.when(has_failed(), F.col("body"))}
     )
-    judged = materialize(judged.withColumn("body", F.when(has_failed(), F.col("body"))))
+    judged = materialize(judged)
     quarantine.replace(judged.where(has_failed()).drop("body_digest"))
 
     runs = summarize(judged, _RUN, run_clean=~F.bool_or(has_failed()))

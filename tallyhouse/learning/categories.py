@@ -26,7 +26,7 @@ _KEY = ("budget_id", "transaction_id")
 
 
 def labelled_examples(live: DataFrame, categories: DataFrame, payees: DataFrame) -> DataFrame:
-    """Dated transactions other than transfers, each with its ``cues`` and, if it has one, ``label``.
+    """Dated transactions other than transfers, each with its ``cues`` and any ``label``.
 
     The label is the category's name, folded so that budgets learn from each other.
     """
@@ -49,7 +49,7 @@ def _cues() -> Column:
         "trade": F.substring_index(F.coalesce(imported, name), " ", -1),
         "inflow": F.when(F.col("milliunits") > 0, "yes"),
     }
-    hashes = (F.when(text.isNotNull(), F.xxhash64(F.lit(kind), text)) for kind, text in shown.items())
+    hashes = (F.when(cue.isNotNull(), F.xxhash64(F.lit(kind), cue)) for kind, cue in shown.items())
     return F.array_compact(F.array(*hashes))
 
 

@@ -65,16 +65,17 @@ def segment(profiles: DataFrame, clusters: int, seeding_names: int = SEEDING_NAM
         measured, used = _distances_to_means(assigned)
         own, least = F.get("squared", "cluster"), F.array_min("squared")
         is_misplaced = own > least + _ROUNDING
+        fingerprint = F.xxhash64(F.sort_array(F.map_entries("shares")))
         measured, found = materialize_and_measure(
             measured,
             misplaced=F.avg(is_misplaced.cast("double")),
             spread=F.max(own),
-            farthest=F.max_by("budget_id", own),
+            farthest=F.max_by(fingerprint, own),
         )
-        if used < clusters and found["spread"] > _ROUNDING:
-            moved = F.when(F.col("budget_id") == found["farthest"], used)
-        elif found["misplaced"] > SETTLED_SHARE:
+        if found["misplaced"] > SETTLED_SHARE:
             moved = F.when(is_misplaced, (F.array_position("squared", least) - 1).cast("int"))
+        elif used < clusters and found["spread"] > _ROUNDING:
+            moved = F.when(fingerprint == found["farthest"], used)
         else:
             top_share = F.array_max(F.map_values("shares"))
             return project(

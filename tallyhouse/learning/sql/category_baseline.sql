@@ -5,7 +5,8 @@ WITH labelled AS (
     FROM silver_transactions
     WHERE is_deleted IS NOT TRUE AND transaction_date IS NOT NULL AND transfer_account_id IS NULL
 ), counts AS (
-    SELECT payee, label, count(*) AS n FROM labelled WHERE is_past AND label IS NOT NULL GROUP BY ALL
+    SELECT payee, label, count(*) AS n
+    FROM labelled WHERE is_past AND label IS NOT NULL GROUP BY ALL
 ), by_payee AS (
     SELECT payee, first(label ORDER BY n DESC, label) AS commonest FROM counts GROUP BY payee
 )

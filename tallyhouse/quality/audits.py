@@ -5,8 +5,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.clock import month_of
 from tallyhouse.functions.json_text import is_json
-from tallyhouse.functions.money import exact, to_units, total
+from tallyhouse.functions.money import exact, exact_total, to_units, total
 from tallyhouse.functions.parsing import read_date, read_instant, read_number
 from tallyhouse.operators.frames import literal_frame, project, summarize, union_all
 from tallyhouse.operators.joins import lookup
@@ -117,3 +118,27 @@ def orphans(snapshot: Snapshot) -> DataFrame:
         transaction_count=F.sum("transactions"),
         gross_amount=to_units(F.sum("gross")),
     )
+
+
+def category_activity_gaps(category_months: DataFrame, live: DataFrame) -> DataFrame:
+    """Per budget and month, how far the reported category activity is from the transactions.
+
+    The source sends both, separately. A gap points at transactions that never landed, and means
+    that the savings mart and the expense mart disagree. ``gross_gap`` adds up the absolute gaps
+    of the categories that report any activity, so that opposite ones don't cancel.
+    """
+    cell = ["budget_id", "category_id", "month"]
+    booked = summarize(
+        live.withColumn("month", month_of("transaction_date")),
+        cell,
+        booked=exact_total("milliunits"),
+    )
+    gap = exact("reported_milliunits") - F.zeroifnull("booked")
+    return summarize(
+        category_months.dropna().join(booked, cell, "left"),
+        ["budget_id", "month"],
+        category_count=F.count("*"),
+        differing_count=F.count_if(gap != 0),
+        net_gap=to_units(F.sum(gap)),
+        gross_gap=to_units(F.sum(F.abs(gap))),
+    )

@@ -38,6 +38,12 @@ def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.orphans(Snapshot.open(spark, data_dir))
 
 
+def category_activity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each budget month's reported category activity is from its landed transactions."""
+    now = Snapshot.open(spark, data_dir)
+    return audits.category_activity_gaps(now.category_months, now.live_transactions)
+
+
 def source_freshness(
     spark: SparkSession, data_dir: str, checked_on: date = FRESHNESS_CHECKED_ON
 ) -> DataFrame:

@@ -8,7 +8,8 @@ WITH checked(budget_id, milliunits, reference, id, is_known, is_gone) AS (
     SELECT budget_id, milliunits, 'payee', payee_id, record.ingested_at IS NOT NULL, is_deleted
     FROM live_transactions LEFT JOIN silver_payees AS record USING (budget_id, payee_id)
     UNION ALL
-    SELECT budget_id, milliunits, 'category', category_id, record.ingested_at IS NOT NULL, is_deleted
+    SELECT budget_id, milliunits, 'category', category_id, record.ingested_at IS NOT NULL,
+           is_deleted
     FROM live_transactions LEFT JOIN silver_categories AS record USING (budget_id, category_id)
 )
 SELECT budget_id, reference,

@@ -22,7 +22,8 @@ WITH landed(table_name, column_name, text, is_readable) AS (
            try_cast(last_updated AS TIMESTAMPTZ) IS NOT NULL
     FROM sensor_states
 ), texts AS (
-    SELECT *, text IS NOT NULL AND NOT is_readable AS is_lost, count(*) AS n FROM landed GROUP BY ALL
+    SELECT *, text IS NOT NULL AND NOT is_readable AS is_lost, count(*) AS n
+    FROM landed GROUP BY ALL
 ), fields AS (
     SELECT table_name, unnest(names) AS column_name
     FROM (VALUES ('budget_transactions', ['date']),

@@ -110,6 +110,12 @@ def invoice_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     return receivables.settlement(now.invoices, now.payments)
 
 
+def invoice_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices whose reported balance disagrees with the payments linked to them."""
+    now = Snapshot.open(spark, data_dir)
+    return receivables.balance_audit(now.invoices, now.payments)
+
+
 def ledger_account_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balances rolled up the chart of accounts to any depth, despite lost parents and cycles."""
     return ledger_structure.account_rollup(Snapshot.open(spark, data_dir).ledger_accounts)
@@ -146,6 +152,13 @@ def sensor_state_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.state_spells(Snapshot.open(spark, data_dir).sensor_reports())
 
 
+def sensor_availability(
+    spark: SparkSession, data_dir: str, silent_after_hours: int = 24
+) -> DataFrame:
+    """The share of time that each sensor entity was neither in an outage nor silent."""
+    return sensors.availability(Snapshot.open(spark, data_dir).sensor_reports(), silent_after_hours)
+
+
 def meter_daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily energy use, from cumulative meter readings that now and then reset."""
     now = Snapshot.open(spark, data_dir)

@@ -112,6 +112,31 @@ def settlement(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def balance_audit(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """The invoices whose reported balance is not their total less the payments linked to them.
+
+    The aging report trusts that balance. One that is ``too_high`` has a customer chased for money
+    already paid, and one that is ``too_low`` hides a debt. The other findings are ``overpaid`` and
+    ``unreadable``.
+    """
+    expected = F.col("total_amount") - F.col("paid_amount")
+    finding = (
+        F.when(expected < 0, "overpaid")
+        .when(F.isnull("balance"), "unreadable")
+        .when(F.col("balance") > expected, "too_high")
+        .when(F.col("balance") < expected, "too_low")
+    )
+    checked = project(
+        with_settlement(invoices.drop("txn_date", "due_date"), payments),
+        "invoice_id",
+        "customer_id",
+        reported_balance=F.col("balance").cast("double"),
+        expected_balance=expected.cast("double"),
+        finding=finding,
+    )
+    return checked.dropna(subset="finding")
+
+
 def _invoice_lines(payments: DataFrame) -> DataFrame:
     """The positive lines of dated payments, each paying the first invoice that it links."""
     listed = project(payments, "payment_id", paid_on="txn_date", text=F.explode("lines"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import MICROS_PER_DAY, MICROS_PER_SECOND, utc_day, utc_hour
 from tallyhouse.functions.json_text import read_json
+from tallyhouse.functions.money import total
 from tallyhouse.functions.parsing import is_finite, read_number
 from tallyhouse.operators.frames import compute_once, project, summarize
 from tallyhouse.operators.ordered import as_of_join, spells, with_next, with_previous
@@ -18,6 +19,9 @@ METER_STATE_CLASS = "total_increasing"
 # A thermostat that has been silent for longer than this is not taken to be in any mode.
 SETTING_HOLDS_MICROS = MICROS_PER_DAY
 
+# The states in which a device says that it cannot be reached or has no value.
+OUTAGE_STATES = ("unavailable", "unknown", "")
+
 
 def daily_time_weighted(reports: DataFrame) -> DataFrame:
     """Each entity's daily mean, weighted by how long each value held, with minimum and maximum.
@@ -58,6 +62,29 @@ def state_spells(reports: DataFrame) -> DataFrame:
     )
 
 
+def availability(reports: DataFrame, silent_after_hours: int) -> DataFrame:
+    """How much of the time between its first and last report each entity was working.
+
+    It was not while its state was an outage or null, nor while it had been silent for longer than
+    ``silent_after_hours``. The other reports carry a value through such silences unremarked.
+    """
+    held = with_next(reports, ["entity_id"], ["at"], [utc_hour("at")], ["at"])
+    gap = F.unix_micros("next.at") - F.unix_micros("at")
+    is_out = F.isnull("state") | F.col("state").isin(*OUTAGE_STATES)
+    overdue = F.greatest(gap - silent_after_hours * MICROS_PER_HOUR, F.lit(0))
+    outage, silence = total(F.when(is_out, gap)), total(F.when(~is_out, overdue))
+    return summarize(
+        held,
+        ["entity_id"],
+        report_count=F.count("*"),
+        last_report_at=F.max("at"),
+        longest_gap_seconds=F.max(gap) / MICROS_PER_SECOND,
+        outage_seconds=outage / MICROS_PER_SECOND,
+        silent_seconds=silence / MICROS_PER_SECOND,
+        availability=1 - F.try_divide(outage + silence, F.sum(gap)),
+    )
+
+
 def meter_consumption(rows: DataFrame) -> DataFrame:
     """Each meter's use per UTC day, booked on the day of the reading that shows it.
 
@@ -119,4 +146,5 @@ def _of_homes(reports: DataFrame, before: str, after: str) -> DataFrame:
     """The reports of entities whose id is a ``home`` between the two given texts."""
     entity = F.col("entity_id")
     home = F.substr(entity, F.lit(len(before) + 1), F.length(entity) - len(before + after))
-    return reports.where(entity.startswith(before) & entity.endswith(after)).withColumn("home", home)
+    fitting = reports.where(entity.startswith(before) & entity.endswith(after))
+    return fitting.withColumn("home", home)

@@ -15,6 +15,7 @@ from tallyhouse.silver.versions import current
 from tallyhouse.sources.plan_sheet import PLAN_IDS, plan_cells
 
 RECORD_KEY = ("_budget_id", "id")
+CATEGORY_MONTH_KEY = ("_budget_id", "_month", "id")
 
 
 def budgets(log: DataFrame) -> DataFrame:
@@ -164,7 +165,7 @@ def category_months(log: DataFrame, groups: DataFrame) -> DataFrame:
     Later versions of a month list only the categories that changed; the others keep theirs.
     """
     return project(
-        _with_name_of(current(log, ["_budget_id", "_month", "id"]), "category_group", groups),
+        _with_name_of(current(log, CATEGORY_MONTH_KEY), "category_group", groups),
         category_id="id",
         budget_id="_budget_id",
         month=read_date("_month"),

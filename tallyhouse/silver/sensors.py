@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName
-from tallyhouse.functions.json_text import is_json, read_json
+from tallyhouse.functions.json_text import is_json
 from tallyhouse.functions.parsing import read_instant, read_number
 from tallyhouse.operators.frames import compute_once, project
 from tallyhouse.silver.versions import current
@@ -26,17 +26,16 @@ def states(log: DataFrame) -> DataFrame:
     """Each sensor report once, typed. Every run lands the report at its resume mark again."""
     reports = compute_once(
         current(log, REPORT_KEY, REPORT_TIES),
-        described=read_json("attributes", record("friendly_name")),
+        valid_attributes=F.when(is_json("attributes"), F.col("attributes")),
     )
-    is_valid = F.isnotnull("described") | is_json("attributes")
     return project(
         reports,
         "entity_id",
         domain=domain_of("entity_id"),
-        friendly_name="described.friendly_name",
+        friendly_name=F.from_json("valid_attributes", record("friendly_name"))["friendly_name"],
         state="state",
         state_numeric=read_number("state"),
-        attributes=F.when(is_valid, F.col("attributes")),
+        attributes="valid_attributes",
         last_changed_at=read_instant("last_changed"),
         last_updated_at=read_instant("last_updated"),
         ingested_at="ingested_at",

@@ -104,6 +104,17 @@ class Snapshot:
             is_deleted="deleted",
         )
 
+    @cached_property
+    def category_months(self) -> DataFrame:
+        """The activity that the source reports for each category and month, in milliunits."""
+        return project(
+            current(self.bronze.read(schemas.CATEGORY_MONTHS), budget.CATEGORY_MONTH_KEY),
+            budget_id="_budget_id",
+            category_id="id",
+            month=read_date("_month"),
+            reported_milliunits="activity",
+        )
+
     @cached_property
     def plan_sheet(self) -> DataFrame:
         """The hand-kept plan as it is written."""

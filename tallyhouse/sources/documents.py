@@ -142,7 +142,7 @@ def labelled_entities(documents: DataFrame) -> DataFrame:
 
 
 def sensor_rows(documents: DataFrame) -> BronzeRows:
-    """The reports of labelled entities. One entity is asked for, so only the first series counts."""
+    """The reports of labelled entities. As one is asked for, only the first series counts."""
     labelled = labelled_entities(documents).withColumnRenamed("entity_id", "request_key")
     histories = lookup(documents, labelled, ["run_stamp", "request_key"], "left_semi")
     records = listed_records(histories, F.get("state_history", 0))

@@ -11,24 +11,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField
 
 from tallyhouse.functions.columns import ColumnOrName
-from tallyhouse.functions.json_text import is_json, read_json
+from tallyhouse.functions.json_text import is_json
 from tallyhouse.operators.frames import compute_once, project
-from tallyhouse.sources.schemas import POSITION, RESPONSE_ID, STAMP, WHOLE, BronzeTable, record
+from tallyhouse.sources.schemas import POSITION, RESPONSE_ID, STAMP, UNDECLARED, WHOLE, BronzeTable
 
 HTTP_OK = 200
 HTTP_TOO_MANY_REQUESTS = 429
 
 
-def verdict(body_is_json: Column) -> Column:
-    """Classify a response: no_answer, throttled, http_error, malformed or usable."""
+def with_verdict(responses: DataFrame) -> DataFrame:
+    """Add each response's ``verdict``: no_answer, throttled, http_error, malformed or usable."""
     status = F.col("status")
-    return (
+    verdict = (
         F.when(F.isnull(status), "no_answer")
         .when(status == HTTP_TOO_MANY_REQUESTS, "throttled")
         .when(status != HTTP_OK, "http_error")
-        .when(body_is_json, "usable")
+        .when(is_json("body"), "usable")
         .otherwise("malformed")
     )
+    return compute_once(responses, verdict=verdict)
 
 
 def has_failed() -> Column:
@@ -39,20 +40,18 @@ def has_failed() -> Column:
 def open_envelopes(
     responses: DataFrame, source: str, envelopes: Mapping[str, DataType]
 ) -> DataFrame:
-    """Turn a source's responses into *documents*, parsing each good body only once.
+    """Turn a source's responses into *documents*.
 
     The body gives way to a ``verdict`` and to one column per endpoint in ``envelopes``, which
     holds the parsed envelope for that endpoint's usable responses and is null for all others.
     """
-    answered = F.col("status") == HTTP_OK
+    own = responses.where(F.col("source") == source)
+    usable_endpoint = F.when(F.col("verdict") == "usable", F.col("endpoint"))
     parsed = {
-        endpoint: F.when(answered & (F.col("endpoint") == endpoint), read_json("body", envelope))
+        endpoint: F.when(usable_endpoint == endpoint, F.from_json("body", envelope))
         for endpoint, envelope in envelopes.items()
     }
-    documents = compute_once(responses.where(F.col("source") == source), **parsed)
-    opened = (F.when(F.isnotnull(endpoint), True) for endpoint in envelopes)
-    body_is_json = F.coalesce(*opened, is_json("body"))
-    return documents.withColumn("verdict", verdict(body_is_json)).drop("body")
+    return compute_once(with_verdict(own), **parsed).drop("body")
 
 
 def listed_records(documents: DataFrame, array: ColumnOrName) -> DataFrame:
@@ -76,13 +75,19 @@ def as_bronze_rows(records: DataFrame, table: BronzeTable, **context: ColumnOrNa
         RESPONSE_ID: "response_id",
         POSITION: F.col(POSITION).cast("bigint"),
     }
-    members = F.from_json("record", record(*table.members.names))
+    members = F.from_json("record", "map<string, string>")
     rows = project(records, members=members, **context, **lineage)
-    return rows.selectExpr(*map(_typed_member, table.members), *table.context, *lineage)
+    declared = ", ".join(f"'{name}'" for name in table.members.names)
+    return rows.selectExpr(
+        *map(_typed_member, table.members),
+        *table.context,
+        *lineage,
+        f"map_filter(members, (name, value) -> name NOT IN ({declared})) AS {UNDECLARED}",
+    )
 
 
 def _typed_member(member: StructField) -> str:
-    value = f"members.{member.name}"
+    value = f"members['{member.name}']"
     if member.dataType == WHOLE:
         value = f"try_cast({value} AS decimal(38, 0))"
     return f"try_cast({value} AS {member.dataType.simpleString()}) AS {member.name}"

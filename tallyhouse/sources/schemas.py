@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -23,6 +24,9 @@ STAMP = "_ingested_at"
 RESPONSE_ID = "_response_id"
 POSITION = "_position"
 
+# A map of the members that a record had beyond those declared for it, so that none is lost.
+UNDECLARED = "_undeclared"
+
 
 def record(*texts: str, **members: DataType) -> StructType:
     """A struct of nullable members: the positional names as text, then the typed keywords."""
@@ -60,7 +64,8 @@ class BronzeTable:
     @property
     def stored(self) -> StructType:
         """The columns of the table in a warehouse."""
-        return extended(self.stamped, **{RESPONSE_ID: WHOLE, POSITION: WHOLE})
+        added = {RESPONSE_ID: WHOLE, POSITION: WHOLE, UNDECLARED: MapType(TEXT, TEXT)}
+        return extended(self.stamped, **added)
 
 
 def _budget_table(entity: str, **members: DataType) -> BronzeTable:
@@ -70,7 +75,7 @@ def _budget_table(entity: str, **members: DataType) -> BronzeTable:
 def _ledger_table(entity: str, *members: str) -> BronzeTable:
     """Members are text, as the ledger quotes numbers and flags at will; nested ones are JSON.
 
-    ``_payload`` is the whole object, so that members not declared here are never lost.
+    ``_payload`` is the whole object, which is what versions are compared by.
     """
     declared = record("Id", "SyncToken", *members, "MetaData")
     return BronzeTable("ledger", entity, declared, ("_payload",))

@@ -46,5 +46,6 @@ class LedgerLanding(StreamJob):
     def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         number = self.start_count() + 1
         (self.folder / "starts" / str(number)).touch()
-        writer = arrivals.withColumn("start_number", F.lit(number)).writeStream.format("parquet")
-        return {"bronze": writer.partitionBy("entity").option("path", (self.folder / "bronze").path)}
+        numbered = arrivals.withColumn("start_number", F.lit(number))
+        writer = numbered.writeStream.format("parquet").partitionBy("entity")
+        return {"bronze": writer.option("path", (self.folder / "bronze").path)}

@@ -3,8 +3,11 @@
 import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tallyhouse.operators.frames import literal_frame
 from tallyhouse.sources.data_folder import LANDED_LOGS, RESPONSES
 from tallyhouse.sources.schemas import WHOLE, record
+from tallyhouse.storage.files import Location
+from tallyhouse.storage.keyed_table import KeyedTable
 
 PLAN = record("budget_id", "category_id", **{f"m2026_{month:02}": WHOLE for month in range(1, 13)})
 TABLES = {**LANDED_LOGS, "api_responses": RESPONSES, "budget_plan": PLAN}
@@ -59,18 +64,50 @@ def write_folder(folder: Path, **tables: Iterable[Row]) -> str:
     return str(folder)
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each table of a data folder."""
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-    return connection
+def data_files(folder: Location) -> dict[str, int]:
+    """The Parquet files under a folder, each with the time it was last written."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder.path).rglob("*.parquet")}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the shared session for a while."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+class StoppedOnPurpose(Exception):
+    """Stands in for a job that dies."""
+
+
+@contextmanager
+def stop_after_update(number: int) -> Iterator[None]:
+    """Make a job die just after its n-th update of a keyed table has been applied."""
+    update, updates = KeyedTable.update, count(1)
+
+    def update_then_stop(*arguments: object, **options: object) -> DataFrame:
+        applied = update(*arguments, **options)
+        if next(updates) == number:
+            raise StoppedOnPurpose
+        return applied
+
+    with mock.patch.object(KeyedTable, "update", update_then_stop):
+        yield
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """The result of a statement over a data folder."""
-    return connect(data_dir).sql(statement).to_arrow_table()
+    """The result of a statement in an in-process DuckDB with a view for each table of a folder."""
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for name in TABLES:
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        return connection.sql(statement).to_arrow_table()
 
 
 def to_arrow(frame: DataFrame) -> pa.Table:
@@ -84,10 +121,15 @@ def to_arrow(frame: DataFrame) -> pa.Table:
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
-    """The given columns, or all, as tuples in ascending order with nulls first."""
+    """The given columns, or all, as tuples :func:`in_order`."""
     table = to_arrow(result) if isinstance(result, DataFrame) else result
     values = (table[name].to_pylist() for name in columns or table.column_names)
-    return sorted(zip(*values, strict=True), key=_sort_key)
+    return in_order(zip(*values, strict=True))
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Rows in ascending order with nulls first."""
+    return sorted(rows, key=_sort_key)
 
 
 def _sort_key(row: Sequence) -> list[tuple]:
