@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import MICROS_PER_DAY, MICROS_PER_SECOND, utc_day, utc_hour
+from tallyhouse.functions.clock import (
+    MICROS_PER_DAY,
+    MICROS_PER_HOUR,
+    MICROS_PER_SECOND,
+    utc_day,
+    utc_hour,
+)
 from tallyhouse.functions.json_text import read_json
 from tallyhouse.functions.money import total
 from tallyhouse.functions.parsing import is_finite, read_number
