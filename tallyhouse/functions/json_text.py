@@ -1,32 +1,25 @@
-"""Read JSON text strictly: text that is not one valid JSON value has no members."""
+"""Read JSON text strictly: text that is not one valid JSON value has no members.
+
+None of Spark's parsers does that alone. All stop after the first value, so the text is parsed
+inside an array, in front of a known last element. ``from_json`` recovers from errors, so the
+variant parser is used, which does not. That one refuses objects which repeat a key, though they
+are valid; only such texts take a slower way.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType
 
-from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.functions.columns import ColumnOrName
 
-_SURROGATE_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
 _END = "end of text"
+_SURROGATE_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
 
 
 def is_json(text: ColumnOrName) -> Column:
-    """Whether the text is valid JSON as a whole. Null and empty text are not.
-
-    No single parser of Spark's can tell. All stop after the first value, so the text is put in
-    an array before a known last element. Only the variant parser is strict about spelling, but
-    it refuses objects that repeat a key. Such a text gets a second chance: its structure is
-    checked by a lenient parser, and its spelling with all objects turned into arrays.
-    """
-    enclosed = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
-
-    def parses_strictly(array: Column) -> Column:
-        second = F.try_variant_get(F.try_parse_json(array), "$[1]", "string")
-        return F.equal_null(second, F.lit(_END))
-
-    is_well_formed = F.equal_null(F.json_array_length(enclosed), F.lit(2))
-    without_keys = F.translate(enclosed, "{:}", "[,]")
-    return parses_strictly(enclosed) | (is_well_formed & parses_strictly(without_keys))
+    """Whether the text is valid JSON as a whole. Null and empty text are not."""
+    enclosed = _enclose(text)
+    return _is_whole(F.try_parse_json(enclosed)) | _is_valid_with_any_keys(enclosed)
 
 
 def read_json(text: ColumnOrName, schema: DataType) -> Column:
@@ -35,32 +28,46 @@ def read_json(text: ColumnOrName, schema: DataType) -> Column:
     A member declared as a string takes any value; objects and arrays arrive as JSON text. Any
     other member is null if its value is of another kind.
     """
-    return F.from_json(F.when(is_json(text), as_column(text)), schema)
+    enclosed = _enclose(text)
 
+    def value_in(parsed: Column) -> Column:
+        value = F.when(_is_whole(parsed), F.try_variant_get(parsed, "$[0]", schema.simpleString()))
+        return value.when(_is_valid_with_any_keys(enclosed), F.from_json(text, schema))
 
-def read_each(elements: ColumnOrName, schema: StructType) -> Column:
-    """An array of JSON texts as structs; an element that is no object has no members."""
-    return F.transform(elements, lambda element: F.from_json(element, schema))
+    # Passing the parsed text through a one-element array lets it be used twice but made once.
+    return F.transform(F.array(F.try_parse_json(enclosed)), value_in)[0]
 
 
 def member_as_json(text: ColumnOrName, name: str, value: ColumnOrName) -> Column:
-    """A member of ``text`` as compact JSON, given the ``value`` that it reads as in a string.
+    """A member of ``text`` as compact JSON, given its ``value`` as read into a variant.
 
-    The two differ where the member is a string, which has lost its quotes, and in emoji and rare
-    letters, which Spark writes as escapes.
+    A variant sorts the keys of objects, so those are taken from the text, in their own order.
     """
-    quoted = F.to_json(F.from_json(text, f"`{name}` variant")[name])
-    is_string = as_column(text).rlike(rf'"{name}"\s*:\s*"') & quoted.startswith('"')
-    restored = F.when(is_string, quoted).otherwise(_unescape_surrogates(as_column(value)))
-    return F.when(F.isnotnull(value), restored)
+    compact = F.to_json(value)
+    in_order = _unescape_surrogates(F.get_json_object(text, f"$.{name}"))
+    return F.when(compact.rlike(r"\A[\[{]"), in_order).when(compact != "null", compact)
+
+
+def _enclose(text: ColumnOrName) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
+
+
+def _is_whole(parsed: Column) -> Column:
+    return F.equal_null(F.try_variant_get(parsed, "$[1]", "string"), F.lit(_END))
+
+
+def _is_valid_with_any_keys(enclosed: Column) -> Column:
+    """Check the structure with a lenient parser, and the spelling with objects made arrays."""
+    is_well_formed = F.equal_null(F.json_array_length(enclosed), F.lit(2))
+    return is_well_formed & _is_whole(F.try_parse_json(F.translate(enclosed, "{:}", "[,]")))
 
 
 def _unescape_surrogates(json: Column) -> Column:
+    """Write emoji and rare letters as themselves, where Spark has written pairs of escapes."""
     pieces = F.regexp_extract_all(json, F.lit(rf"{_SURROGATE_PAIR}|\\.|[^\\]+"), 0)
 
     def unescape(piece: Column) -> Column:
         character = F.decode(F.unhex(F.replace(piece, F.lit("\\u"))), "UTF-16BE")
         return F.when(piece.rlike(_SURROGATE_PAIR), character).otherwise(piece)
 
-    rewritten = F.array_join(F.transform(pieces, unescape), "")
-    return F.when(json.contains("\\uD"), rewritten).otherwise(json)
+    return F.array_join(F.transform(pieces, unescape), "")

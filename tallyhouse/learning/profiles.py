@@ -7,7 +7,7 @@ profiles then carry on from there, as joins and sums, until the clusters stand.
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import map_concurrently
@@ -29,24 +29,18 @@ _SEGMENTS = "budget_id string, top_share double, cluster int, distance double"
 
 
 def spending_profiles(expenses: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each budget's ``shares``: a map from group name to its share of the positive spend.
+    """One row per budget and group ``name``, with its ``share`` of the budget's positive spend.
 
     Groups that are unknown or have no name make up one share together.
     """
     group = ["budget_id", "category_group_id"]
     by_group = summarize(expenses.where("spend > 0"), group, spend=F.sum("spend"))
     name = F.coalesce(F.concat(F.lit("named "), "category_group_name"), F.lit("unnamed"))
-    by_name = summarize(
-        lookup(by_group, groups, group, "left").withColumn("name", name),
-        ["budget_id", "name"],
-        spend=F.sum("spend"),
-    )
-    share = ratio("spend", F.sum("spend").over(Window.partitionBy("budget_id")))
-    return summarize(
-        by_name.withColumn("share", share),
-        ["budget_id"],
-        shares=F.map_from_entries(F.collect_list(F.struct("name", "share"))),
-    )
+    named = lookup(by_group, groups, group, "left").withColumn("name", name)
+    by_name = materialize(summarize(named, ["budget_id", "name"], spend=F.sum("spend")))
+    budgets = summarize(by_name, ["budget_id"], all_spend=F.sum("spend"))
+    shares = lookup(by_name, budgets, ["budget_id"])
+    return project(shares, "budget_id", "name", share=ratio("spend", "all_spend"))
 
 
 def segment(profiles: DataFrame, clusters: int, seeding_names: int = SEEDING_NAMES) -> DataFrame:
@@ -55,43 +49,37 @@ def segment(profiles: DataFrame, clusters: int, seeding_names: int = SEEDING_NAM
     No cluster is empty. There are fewer than asked for only if there are fewer distinct profiles.
     """
     profiles = materialize(profiles)
-    weights = summarize(_entries(profiles), ["name"], weight=F.sum("share"))
+    weights = summarize(profiles, ["name"], weight=F.sum("share"))
     axes = [row.name for row in weights.orderBy(F.desc("weight"), "name").take(seeding_names)]
     if not axes:
         return literal_frame(profiles.sparkSession, [], _SEGMENTS)
 
+    own, least = F.get("squared", "cluster"), F.array_min("squared")
+    is_misplaced = own > least + _ROUNDING
     assigned = _first_clusters(profiles, axes, clusters)
     while True:
-        measured, used = _distances_to_means(assigned)
-        own, least = F.get("squared", "cluster"), F.array_min("squared")
-        is_misplaced = own > least + _ROUNDING
-        fingerprint = F.xxhash64(F.sort_array(F.map_entries("shares")))
+        measured, used = _distances_to_means(profiles, assigned)
         measured, found = materialize_and_measure(
             measured,
             misplaced=F.avg(is_misplaced.cast("double")),
             spread=F.max(own),
-            farthest=F.max_by(fingerprint, own),
+            farthest=F.max_by("fingerprint", own),
         )
         if found["misplaced"] > SETTLED_SHARE:
             moved = F.when(is_misplaced, (F.array_position("squared", least) - 1).cast("int"))
         elif used < clusters and found["spread"] > _ROUNDING:
-            moved = F.when(fingerprint == found["farthest"], used)
+            moved = F.when(F.col("fingerprint") == found["farthest"], used)
         else:
-            top_share = F.array_max(F.map_values("shares"))
-            return project(
-                measured, "budget_id", top_share=top_share, cluster="cluster", distance=F.sqrt(own)
-            )
-        assigned = project(measured, "budget_id", "shares", cluster=F.coalesce(moved, "cluster"))
-
-
-def _entries(profiles: DataFrame) -> DataFrame:
-    return profiles.select("*", F.explode("shares").alias("name", "share")).drop("shares")
+            return project(measured, "budget_id", "top_share", "cluster", distance=F.sqrt(own))
+        assigned = project(measured, "budget_id", cluster=F.coalesce(moved, "cluster"))
 
 
 def _first_clusters(profiles: DataFrame, axes: list[str], clusters: int) -> DataFrame:
     """The best of a few k-means fits to the shares of the given names."""
-    dense = F.transform(F.lit(axes), lambda name: F.zeroifnull(F.try_element_at("shares", name)))
-    vectors = profiles.withColumn("features", array_to_vector(dense))
+    shares = (total(F.when(F.col("name") == axis, F.col("share"))) for axis in axes)
+    vectors = materialize(
+        summarize(profiles, ["budget_id"], features=array_to_vector(F.array(*shares)))
+    )
 
     def fit(seed: int) -> KMeansModel:
         estimator = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster")
@@ -102,16 +90,16 @@ def _first_clusters(profiles: DataFrame, axes: list[str], clusters: int) -> Data
     return best.transform(vectors).drop("features")
 
 
-def _distances_to_means(assigned: DataFrame) -> tuple[DataFrame, int]:
-    """Add each budget's ``squared`` distances to all means, and count the clusters in use.
+def _distances_to_means(profiles: DataFrame, assigned: DataFrame) -> tuple[DataFrame, int]:
+    """Each budget's ``squared`` distances to all cluster means, and the number of clusters in use.
 
     Those are numbered anew from 0, so that no number stands for an empty cluster.
     """
-    sizes = sorted(assigned.groupBy("cluster").count().collect())
-    entries = _entries(assigned)
+    sizes = dict(sorted(assigned.groupBy("cluster").count().collect()))
+    entries = lookup(profiles, assigned, ["budget_id"])
     means = {
-        f"mean_{number}": total(F.when(F.col("cluster") == cluster, F.col("share"))) / size
-        for number, (cluster, size) in enumerate(sizes)
+        f"mean_{cluster}": total(F.when(F.col("cluster") == cluster, F.col("share"))) / size
+        for cluster, size in sizes.items()
     }
     by_name, norms = materialize_and_measure(
         summarize(entries, ["name"], **means), **{mean: F.sum(F.pow(mean, 2)) for mean in means}
@@ -123,11 +111,12 @@ def _distances_to_means(assigned: DataFrame) -> tuple[DataFrame, int]:
         present = F.sum(F.pow(F.col("share") - F.col(mean), 2))
         return present + F.when(lacking > _ROUNDING, lacking).otherwise(0.0)
 
-    distances = summarize(
+    budgets = summarize(
         lookup(entries, by_name, ["name"]),
         ["budget_id"],
+        cluster=(F.array_position(F.lit(list(sizes)), F.max("cluster")) - 1).cast("int"),
+        top_share=F.max("share"),
+        fingerprint=F.bit_xor(F.xxhash64("name", "share")),
         squared=F.array(*map(squared_distance, means)),
     )
-    new_number = F.array_position(F.lit([cluster for cluster, _ in sizes]), F.col("cluster")) - 1
-    renumbered = assigned.withColumn("cluster", new_number.cast("int"))
-    return renumbered.join(distances, "budget_id"), len(sizes)
+    return budgets, len(sizes)

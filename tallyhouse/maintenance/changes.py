@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
+from tallyhouse.maintenance.keyed_table import SIGN, KeyedTable, entering, leaving
 from tallyhouse.operators.frames import project, summarize, union_all
 from tallyhouse.operators.latest import per_key
 from tallyhouse.silver.versions import newest
-from tallyhouse.storage.keyed_table import SIGN, KeyedTable, entering, leaving
 
 
 def version_changes(table: KeyedTable, versions: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def version_changes(table: KeyedTable, versions: DataFrame) -> DataFrame:
     ``versions`` has at least the table's columns, one of which is ``ingested_at``.
     """
     arriving = entering(newest(versions, table.keys).select(*table.columns))
-    if not table.rows.has_data():
+    if not table.is_stored():
         return arriving
     rivals = leaving(table.rows_with_keys_of(versions)).unionByName(arriving)
 
@@ -38,7 +38,7 @@ def total_changes(table: KeyedTable, contributions: DataFrame, count: str) -> Da
     sums = [name for name in contributions.columns if name not in (*table.keys, SIGN)]
     signed = {count: F.col(SIGN), **{name: F.col(name) * F.col(SIGN) for name in sums}}
     parts = [project(contributions, *table.keys, **signed, is_stored=F.lit(False))]
-    if table.rows.has_data():
+    if table.is_stored():
         parts.append(table.rows_with_keys_of(contributions).withColumn("is_stored", F.lit(True)))
 
     def totals(sign: int, counted: Column) -> Column:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import month_of
 from tallyhouse.functions.money import to_units
 from tallyhouse.maintenance.changes import version_changes
+from tallyhouse.maintenance.keyed_table import KeyedTable
 from tallyhouse.operators.frames import project
 from tallyhouse.silver.snapshot import transaction_facts
 from tallyhouse.silver.versions import with_ingest_time
 from tallyhouse.storage.files import Location
-from tallyhouse.storage.keyed_table import KeyedTable
 
 TRANSACTION_KEY = ("budget_id", "transaction_id")
 

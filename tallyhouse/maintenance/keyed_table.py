@@ -1,5 +1,6 @@
 """A partitioned Parquet table that is updated by key, one batch of changes at a time."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -48,9 +49,13 @@ class KeyedTable:
         """The names in the schema."""
         return StructType.fromDDL(self.schema).names
 
+    def is_stored(self) -> bool:
+        """Whether the table's first write has been completed."""
+        return self._created.exists()
+
     def read(self) -> DataFrame:
-        """The stored rows; none before the first update."""
-        if not self.rows.has_data():
+        """The stored rows; none before the first write."""
+        if not self.is_stored():
             return literal_frame(self.folder.spark, [], self.schema)
         return self.rows.read(self.schema)
 
@@ -71,6 +76,7 @@ class KeyedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         self._write(rows, "static")
+        self._created.touch()
 
     def update(self, changes: DataFrame, batch: int | str | None = None) -> DataFrame:
         """Apply signed ``changes`` and return them, for tables that depend on this one.
@@ -81,27 +87,28 @@ class KeyedTable:
         and ``changes`` is never evaluated, so each batch takes effect exactly once. Changes that
         are safe to work out again need no name. What is returned holds until the next update.
         """
-        if batch is None and not self.rows.has_data():
-            self._apply(changes)
+        name = uuid.uuid4().hex if batch is None else batch
+        if not self.is_stored():
+            (self.folder / f"_first_batch_{name}").touch()
+            self.overwrite(changes.drop(SIGN))
+        if (self.folder / f"_first_batch_{name}").exists():
+            # The changes of the first batch are the table itself, and need no copy.
             return entering(self.read())
 
         saved = self.folder / "last_changes"
-        marker = saved / f"_batch_{batch}"
-        if batch is None:
-            saved.replace(changes)
-        elif not marker.exists():
+        if not (saved / f"_batch_{name}").exists():
             saved.replace(changes)
-            marker.touch()
+            (saved / f"_batch_{name}").touch()
         changes = saved.read(changes.schema)
         self._apply(changes)
         return changes
 
+    @property
+    def _created(self) -> Location:
+        return self.folder / "_created"
+
     def _apply(self, changes: DataFrame) -> None:
         new_rows = changes.where(F.col(SIGN) > 0).drop(SIGN)
-        if not self.rows.has_data():
-            self._write(new_rows, "dynamic")
-            return
-
         gains_rows = dict(summarize(changes, [self.partition], gains=F.max(SIGN) > 0).collect())
         if not gains_rows:
             return

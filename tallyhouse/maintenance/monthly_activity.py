@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import month_of
 from tallyhouse.functions.money import exact, to_units, total
 from tallyhouse.maintenance.changes import total_changes
+from tallyhouse.maintenance.keyed_table import SIGN, KeyedTable, entering, leaving
 from tallyhouse.operators.frames import project, summarize
 from tallyhouse.operators.joins import join_nulls_equal
 from tallyhouse.silver.budget import RECORD_KEY
@@ -13,7 +14,6 @@ from tallyhouse.silver.snapshot import transaction_facts
 from tallyhouse.silver.versions import current
 from tallyhouse.sources.schemas import STAMP
 from tallyhouse.storage.files import Location
-from tallyhouse.storage.keyed_table import SIGN, KeyedTable, entering, leaving
 from tallyhouse.storage.scratch import materialize
 
 _GROUP = ("budget_id", "account_id", "month")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import clock_seconds
 from tallyhouse.functions.money import total
 from tallyhouse.functions.parsing import first_stamp_of, read_stamp, stamp_month
+from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.operators.frames import literal_frame, project, summarize, union_all
 from tallyhouse.silver.budget import RECORD_KEY
 from tallyhouse.silver.sensors import REPORT_KEY
@@ -22,9 +23,6 @@ WATCHED_KEYS = {
     "sensor_states": REPORT_KEY,
 }
 
-# Key counts use 2^14 registers, for a standard error of 0.8%.
-SKETCH_PRECISION = 14
-
 
 def freshness(logs: Mapping[str, DataFrame], checked_on: date) -> DataFrame:
     """Each log's runs, its longest pause between two, and its age when ``checked_on`` begins."""
@@ -66,7 +64,7 @@ def key_growth(logs: Mapping[str, DataFrame]) -> DataFrame:
         keys,
         ["table_name", "ingest_month"],
         row_count=F.count("*"),
-        sketch=F.hll_sketch_agg("key", SKETCH_PRECISION),
+        sketch=distinct_sketch("key"),
     )
     to_date = Window.partitionBy("table_name").orderBy("ingest_month")
     return project(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import to_units
 from tallyhouse.functions.parsing import fold_name
+from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.operators.frames import project, summarize
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize
@@ -12,9 +13,6 @@ from tallyhouse.storage.scratch import materialize
 # A quantile's rank is off by at most one in this many values.
 QUANTILE_ACCURACY = 2_000
 
-# Distinct counts use 2^14 registers, for a standard error of 0.8%.
-SKETCH_PRECISION = 14
-
 
 def spend_quantiles(expenses: DataFrame) -> DataFrame:
     """The typical and the unusually large expense of each category name. Refunds are left out."""
@@ -48,9 +46,7 @@ def frequent_merchants(live: DataFrame, payees: DataFrame, min_share: float) ->
             lookup(counts, names.where("merchant <> ''"), payee),
             ["merchant"],
             transaction_estimate=F.sum("transactions"),
-            budget_estimate=F.hll_sketch_estimate(
-                F.hll_sketch_agg(F.xxhash64("budget_id"), SKETCH_PRECISION)
-            ),
+            budget_estimate=F.hll_sketch_estimate(distinct_sketch("budget_id")),
         )
     )
     purchases = merchants.select(F.sum("transaction_estimate")).scalar()

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import month_of
-from tallyhouse.functions.json_text import read_each
 from tallyhouse.functions.money import to_cents, total
 from tallyhouse.functions.parsing import read_number
 from tallyhouse.operators.frames import compute_once, project, summarize, union_all
 from tallyhouse.operators.series import fill_gaps, running_total
-from tallyhouse.sources.schemas import RECORDS, record
 
 
 def aging(invoices: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
@@ -139,12 +137,10 @@ def balance_audit(invoices: DataFrame, payments: DataFrame) -> DataFrame:
 
 def _invoice_lines(payments: DataFrame) -> DataFrame:
     """The positive lines of dated payments, each paying the first invoice that it links."""
-    listed = project(payments, "payment_id", paid_on="txn_date", text=F.explode("lines"))
-    lines = compute_once(listed, line=F.from_json("text", record("Amount", LinkedTxn=RECORDS)))
-    links = read_each("line.LinkedTxn", record("TxnId", "TxnType"))
-    paying = compute_once(
-        lines,
-        invoice_id=F.get(F.filter(links, lambda link: link["TxnType"] == "Invoice"), 0)["TxnId"],
+    invoice_links = F.filter("line.LinkedTxn", lambda link: link["TxnType"] == "Invoice")
+    lines = compute_once(
+        project(payments, "payment_id", paid_on="txn_date", line=F.explode("lines")),
+        invoice_id=F.get(invoice_links, 0)["TxnId"],
         amount=to_cents(read_number("line.Amount")),
     )
-    return paying.where("amount > 0 AND paid_on IS NOT NULL")
+    return lines.where("amount > 0 AND paid_on IS NOT NULL")

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.clock import SECONDS_PER_DAY, clock_seconds
-from tallyhouse.functions.json_text import read_each, read_json
+from tallyhouse.functions.json_text import read_json
 from tallyhouse.functions.money import ratio
 from tallyhouse.functions.parsing import fold_name
 from tallyhouse.operators.frames import compute_once, project, summarize
 from tallyhouse.operators.joins import join_nulls_equal, lookup
 from tallyhouse.operators.series import split_at_midnight
-from tallyhouse.sources.schemas import RECORDS, record
+from tallyhouse.sources.schemas import record
 from tallyhouse.storage.scratch import materialize
 
 
@@ -56,7 +57,7 @@ def time_by_tag(entries: DataFrame) -> DataFrame:
     of a week may add up to more than 1.
     """
     week = ["folder_id", "week_start"]
-    listed = read_each(read_json("note", record(tags=RECORDS))["tags"], record("label"))
+    listed = read_json("note", record(tags=ArrayType(record("label"))))["tags"]
     labels = F.transform(listed["label"], fold_name)
     tags = F.array_remove(F.array_distinct(F.array_compact(labels)), "")
     tagged = entries.select(

@@ -4,6 +4,7 @@ Every run dumps the whole history. A record that later dumps no longer list keep
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import VariantType
 
 from tallyhouse.functions.clock import minute_boundaries
 from tallyhouse.functions.json_text import member_as_json, read_json
@@ -12,10 +13,10 @@ from tallyhouse.operators.frames import compute_once, project
 from tallyhouse.silver.versions import current
 from tallyhouse.sources.schemas import record
 
-# The members of an entry's JSON columns. ``tags`` is left as JSON text.
+# The members of an entry's JSON columns.
 ACTIVITY = record("id", "name", "folderId")
 DURATION = record("startedAt", "stoppedAt")
-NOTE = record("text", "tags")
+NOTE = record("text", tags=VariantType())
 
 
 def activities(log: DataFrame) -> DataFrame:

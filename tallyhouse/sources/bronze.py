@@ -75,9 +75,10 @@ def ledger_table_rows(records: DataFrame, table: BronzeTable) -> DataFrame:
 
 @dataclass(frozen=True)
 class Bronze:
-    """Reads each table as its history in the data folder plus what the warehouse has landed.
+    """Reads each table as its history in the data folder plus whatever has been landed since.
 
-    The history is read where it lies and never copied.
+    The history is read where it lies and never copied. Landed rows are those in ``warehouse``,
+    and those under the data folder if that has served as a warehouse too.
     """
 
     data: DataFolder
@@ -95,7 +96,7 @@ class Bronze:
 
     def read(self, table: BronzeTable) -> DataFrame:
         """All versions in a table. Raises :class:`MissingSourceError` if it has no files."""
-        new_rows = [landed(self.warehouse, table)] if self._has_landed(table) else []
+        new_rows = self._landed(table)
         if table == schemas.ACTIVITIES and new_rows:
             # Their only history is the captured responses, and those have now been landed.
             return self._cut_off(new_rows)
@@ -104,14 +105,19 @@ class Bronze:
     def log(self, name: str) -> DataFrame:
         """A log of the data folder, continued by the records of its kind landed since."""
         new_rows = [
-            _as_log_rows(landed(self.warehouse, table), table)
+            _as_log_rows(rows, table)
             for table, log in _HISTORY_LOGS.items()
-            if log == name and table != schemas.CATEGORY_MONTHS and self._has_landed(table)
+            if log == name and table != schemas.CATEGORY_MONTHS
+            for rows in self._landed(table)
         ]
         return self._combine(lambda: self.data.log(name), new_rows)
 
-    def _has_landed(self, table: BronzeTable) -> bool:
-        return self.warehouse.bronze(table.source, table.entity).has_data()
+    def _landed(self, table: BronzeTable) -> list[DataFrame]:
+        return [
+            landed(warehouse, table)
+            for warehouse in {self.warehouse, Warehouse.open(self.data.spark, self.data.path)}
+            if warehouse.bronze(table.source, table.entity).has_data()
+        ]
 
     def _combine(self, history: Callable[[], DataFrame], new_rows: list[DataFrame]) -> DataFrame:
         try:

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DataType,
     DoubleType,
@@ -16,9 +15,6 @@ from pyspark.sql.types import (
 
 TEXT, WHOLE, REAL, FLAG = StringType(), LongType(), DoubleType(), BooleanType()
 
-# A JSON array whose elements are left as text, so that an odd one cannot spoil the others.
-RECORDS = ArrayType(TEXT)
-
 # Columns that landing adds: the stamp of the run, and where in the run the record stood.
 STAMP = "_ingested_at"
 RESPONSE_ID = "_response_id"

@@ -22,6 +22,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_mounted(self) -> bool:
+        """Whether this lies on a local disk or a mounted share, not in HDFS or an object store."""
+        file_system, _ = self._resolve()
+        return file_system.getScheme() == "file"
+
     def has_data(self) -> bool:
         """Whether this is a data file, or a folder with one in it or in its partitions."""
         file_system, path = self._resolve()

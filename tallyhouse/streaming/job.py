@@ -19,6 +19,14 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local or mounted folder, the default way to write checkpoints starts a process per rename.
+_MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class StreamJob(ABC):
     """A job that follows the files of one of the landed logs.
@@ -42,7 +50,8 @@ class StreamJob(ABC):
     def start(self, arrivals: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Take a batch at an interval such as ``1 minute``, or without one, take all and stop."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        with _state_on_disk(arrivals.sparkSession):
+        settings = _STATE_SETTINGS | (_MOUNTED_FOLDER_SETTINGS if self.folder.is_mounted() else {})
+        with _defaults(arrivals.sparkSession, settings):
             return [
                 writer.trigger(**trigger).start(
                     checkpointLocation=(self.folder / "progress" / name).path
@@ -70,11 +79,11 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session lacks. A query copies them when it starts."""
-    missing = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session lacks. A query copies them when it starts."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

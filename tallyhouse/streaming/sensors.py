@@ -8,12 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.clock import slot_number, utc_day, utc_hour
 from tallyhouse.functions.parsing import is_finite, read_instant, read_number
+from tallyhouse.maintenance.keyed_table import KeyedTable, entering, leaving
 from tallyhouse.operators.frames import compute_once, project, summarize, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.silver.sensors import REPORT_KEY, domain_of
 from tallyhouse.sources.data_folder import LANDED_LOGS
 from tallyhouse.storage.files import Location
-from tallyhouse.storage.keyed_table import KeyedTable, entering, leaving
 from tallyhouse.streaming.job import StreamJob
 
 # A motion detection later than this after the one before starts a new session.

@@ -18,12 +18,12 @@ from tallyhouse.maintenance.current_transactions import (
     CurrentTransactions,
     storage_month,
 )
+from tallyhouse.maintenance.keyed_table import SIGN, KeyedTable
 from tallyhouse.operators.frames import project
 from tallyhouse.operators.joins import lookup
 from tallyhouse.silver.snapshot import Snapshot, transaction_facts
 from tallyhouse.silver.versions import with_ingest_time
 from tallyhouse.storage.files import Location
-from tallyhouse.storage.keyed_table import SIGN, KeyedTable
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.streaming.job import StreamJob
 

@@ -15,11 +15,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyhouse.maintenance.keyed_table import KeyedTable
 from tallyhouse.operators.frames import literal_frame
 from tallyhouse.sources.data_folder import LANDED_LOGS, RESPONSES
 from tallyhouse.sources.schemas import WHOLE, record
 from tallyhouse.storage.files import Location
-from tallyhouse.storage.keyed_table import KeyedTable
 
 PLAN = record("budget_id", "category_id", **{f"m2026_{month:02}": WHOLE for month in range(1, 13)})
 TABLES = {**LANDED_LOGS, "api_responses": RESPONSES, "budget_plan": PLAN}

@@ -1,5 +1,6 @@
 """Every query that has a SQL definition returns what that definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,33 +11,46 @@ from tallyhouse.defaults import AS_OF
 from tallyhouse.plans.build import Build, Checking
 from tallyhouse.plans.models import MODELS
 from tallyhouse.sql_definitions import definition
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, run_sql, to_arrow
 
 DEFINED = {path.stem for path in Path(tallyhouse.__file__).parent.glob("*/sql/*.sql")}
 TABLES = [name for name in MODELS if name in DEFINED]
-NAMED_QUERIES = [name for name in QUERIES if name in DEFINED]
+ODD_FOLDERS = ["awkward", "empty"]
 
+# On odd data the tables are compared after one build, and not built again by each one's query.
+CASES = [
+    (name, folder)
+    for folder in ["sample", *ODD_FOLDERS]
+    for name in QUERIES
+    if name in DEFINED and (folder == "sample" or name not in TABLES)
+]
 
-@pytest.fixture(scope="module", params=["awkward", "empty"])
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The future result of each selected case. Jobs this small mostly wait, so they overlap."""
+
+    def run(name, folder):
+        return to_arrow(QUERIES[name](spark, folders[folder]))
+
+    selected = [item.callspec.params for item in request.session.items if item.obj is test_query]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["folder"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module", params=ODD_FOLDERS)
 def built(request, spark, folders):
     data_dir = folders[request.param]
     return data_dir, Build.open(spark, data_dir, None, AS_OF, Checking.OFF).run_or_raise()
 
 
-@pytest.mark.parametrize("name", NAMED_QUERIES)
-def test_query_on_sample_data(spark, folders, name):
-    data_dir = folders["sample"]
-    assert_same(QUERIES[name](spark, data_dir), run_sql(data_dir, definition(name)))
+@pytest.mark.parametrize(("name", "folder"), CASES)
+def test_query(results, folders, name, folder):
+    assert_same(results[name, folder].result(), run_sql(folders[folder], definition(name)))
 
 
 @pytest.mark.parametrize("name", TABLES)
-def test_built_table_on_odd_data(built, name):
+def test_built_table(built, name):
     data_dir, outcomes = built
     assert_same(outcomes[name].table, run_sql(data_dir, definition(name)))
-
-
-@pytest.mark.parametrize("folder", ["awkward", "empty"])
-@pytest.mark.parametrize("name", [name for name in NAMED_QUERIES if name not in TABLES])
-def test_other_query_on_odd_data(spark, folders, name, folder):
-    data_dir = folders[folder]
-    assert_same(QUERIES[name](spark, data_dir), run_sql(data_dir, definition(name)))

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from tallyhouse.functions import clock, money, parsing
 from tallyhouse.functions.json_text import is_json, member_as_json, read_json
@@ -26,7 +27,7 @@ READINGS = {
         "2026-03-09": date(2026, 3, 9),
         "2024/02/29": date(2024, 2, 29),
         **dict.fromkeys(["2026-02-30", "2026-13-01", "0000-01-01", "2026-03/09", "2026"]),
-        **dict.fromkeys(["2026-3-9", " 2026-03-09", "2026-03-09\n", "2026-03-09T10:00:00", "", None]),
+        **dict.fromkeys(["2026-3-9", " 2026-03-09", "2026-03-09\n", "2026-03-09T10:00", "", None]),
     },
     parsing.read_instant: {
         "2026-03-08T02:30:00": datetime(2026, 3, 8, 2, 30),
@@ -121,7 +122,7 @@ def test_member_as_json_is_compact_and_unescaped(spark):
     } | dict.fromkeys(['{"tags": null}', "{}", '{"tags": "cut"} off'])
 
     def tags(text):
-        return member_as_json(text, "tags", read_json(text, record("tags"))["tags"])
+        return member_as_json(text, "tags", read_json(text, record(tags=VariantType()))["tags"])
 
     assert evaluate(spark, tags, expected) == expected
 

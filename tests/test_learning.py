@@ -83,7 +83,7 @@ def test_forecasts_are_finite(spark, folders, folder):
 
 def test_forecast_shrugs_off_a_one_off_and_cannot_see_ahead(spark):
     spend = {month: 100 for month in range(1, 9)} | {4: 1_000_000, 9: 777}
-    rows = [("steady", date(2026, month, 1), Decimal(units * 1000)) for month, units in spend.items()]
+    rows = [("steady", date(2026, month, 1), Decimal(n * 1000)) for month, n in spend.items()]
     rows.append(("young", date(2026, 4, 1), Decimal(5)))
     expenses = literal_frame(spark, rows, "budget_id string, month date, spend decimal(38,0)")
     assert rows_of(forecast.forecast_spend(expenses, date(2026, 9, 1), 1)) == [
@@ -155,8 +155,8 @@ def test_budgets_fall_into_clusters_around_their_means(spark, folders, folder):
 
 
 def profile_frame(spark, shares):
-    rows = ((budget, list(profile.items())) for budget, profile in shares.items())
-    return literal_frame(spark, rows, "budget_id string, shares map<string,double>")
+    rows = ((budget, *entry) for budget, profile in shares.items() for entry in profile.items())
+    return literal_frame(spark, rows, "budget_id string, name string, share double")
 
 
 def test_names_beyond_the_seeding_still_shape_the_clusters(spark):

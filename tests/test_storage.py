@@ -5,8 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from tallyhouse.maintenance.keyed_table import SIGN, KeyedTable
 from tallyhouse.operators.frames import literal_frame
-from tallyhouse.storage.keyed_table import SIGN, KeyedTable
 from tallyhouse.storage.scratch import materialize, new_folder, shared_folder
 from tests.support import data_files, rows_of
 

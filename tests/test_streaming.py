@@ -200,7 +200,7 @@ def test_a_running_job_picks_up_files_and_leaves_the_session_as_it_was(spark, pl
     try:
         arrive(job, [{"id": "t", "_budget_id": "b", "_ingested_at": stamp(1)}])
         deadline = time.monotonic() + 120
-        while not job.transactions.table.rows.has_data() and time.monotonic() < deadline:
+        while not job.transactions.table.is_stored() and time.monotonic() < deadline:
             query.processAllAvailable()
     finally:
         query.stop()
