@@ -14,6 +14,7 @@ from tallyhouse.ingest.sources import SOURCES
 from tallyhouse.maintenance.current_transactions import CurrentTransactions
 from tallyhouse.plans.build import Build, Checking, Outcome, Status
 from tallyhouse.plans.refresh import ingest_all, refresh
+from tallyhouse.plans.selection import select
 from tallyhouse.session import start_session
 from tallyhouse.silver.snapshot import Snapshot
 from tallyhouse.sources import legacy
@@ -23,7 +24,7 @@ from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.landing import LedgerLanding
-from tallyhouse.streaming.sensors import HourlyStatistics, MotionSessions, ReportsOnce
+from tallyhouse.streaming.sensors import HourlyStatistics, MotionSessions, ReportsOnce, SensorJob
 from tallyhouse.streaming.transactions import AccountBalances, LatestTransactions, PlanOverruns
 
 STREAM_JOBS = {
@@ -84,6 +85,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     job_class, folder = STREAM_JOBS[options.job], Location(spark, options.job_dir)
     if job_class is PlanOverruns:
         job = PlanOverruns(folder, Snapshot.open(spark, options.data_dir))
+    elif issubclass(job_class, SensorJob):
+        job = job_class(folder, options.horizon)
     else:
         job = job_class(folder)
     arrivals = job.arrivals(options.inbox, options.files_per_batch)
@@ -140,7 +143,11 @@ def _parser() -> argparse.ArgumentParser:
     build = command("build", _build)
     _add_build_options(build)
     build.add_argument(
-        "--select", nargs="+", default=["*"], help="like gold_*, +gold_income or silver_payees+"
+        "--select",
+        nargs="+",
+        type=_selector,
+        default=["*"],
+        help="like gold_*, +gold_income (with what it needs) or silver_payees+ (and what needs it)",
     )
 
     ingest = command("ingest", _ingest)
@@ -162,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job_dir", help="where the job keeps its progress and its tables")
     stream.add_argument("--every", help="keep running, like '1 minute' (default: catch up and end)")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--horizon", help="for sensor jobs: refuse older reports, like '45 days'")
     stream.add_argument("--data-dir", help="the plan and the dimensions, for plan-overruns")
 
     names = command("query", _query).add_subparsers(dest="name", metavar="NAME", required=True)
@@ -206,6 +214,14 @@ def _settings_of(query: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(query).parameters.values())[2:]
 
 
+def _selector(text: str) -> str:
+    try:
+        select([text])
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from error
+    return text
+
+
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)

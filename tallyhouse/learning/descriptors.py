@@ -10,7 +10,7 @@ spell in their own ways. Each is evidence about the other:
 3. A payee stands for the longest stem that its name begins with, which makes differently cut
    stems and differently embellished payee names meet. That stem identifies the *merchant*.
 4. Each stem goes to the merchant that most budgets file it under. If all have renamed the payee,
-   it goes to the only merchant that it is the beginning of, or else it is a merchant of its own.
+   it goes to the only longer stem that it can be cut from, or else it is a merchant of its own.
 
 No word list is built in. All matching is by equi-joins on the beginnings and endings of a text,
 so texts are never compared pair by pair.
@@ -53,7 +53,7 @@ def resolve(live: DataFrame, payees: DataFrame) -> DataFrame:
     )
     names = _most_backed(votes, "merchant_key", "payee_name").drop("confidence")
     by_payees = _most_backed(votes, "stem", "merchant_key")
-    matches = by_payees.join(_sole_completions(names), "stem", "full")
+    matches = by_payees.join(_sole_completions(stemmed), "stem", "full")
     matched = lookup(descriptors, matches, ["stem"], "left").withColumns(
         {
             "matched_by": F.when(F.isnotnull("merchant_key"), "payees")
@@ -180,12 +180,18 @@ def _most_backed(votes: DataFrame, subject: str, choice: str) -> DataFrame:
     )
 
 
-def _sole_completions(merchants: DataFrame) -> DataFrame:
-    """Each ``stem`` that exactly one merchant begins with, and that merchant as ``completion``."""
+def _sole_completions(stemmed: DataFrame) -> DataFrame:
+    """Each ``stem`` that can be cut from exactly one whole stem, with that as its ``completion``.
+
+    A stem is whole if it cannot itself be cut from another.
+    """
+    longer = project(stemmed, completion="stem").distinct()
+    cuts = _with_beginnings(longer, "completion").where("stem <> completion")
+    cut_off = project(cuts, completion="stem").distinct()
     completions = summarize(
-        _with_beginnings(merchants, "merchant_key"),
+        lookup(cuts, cut_off, ["completion"], "left_anti"),
         ["stem"],
-        completion=F.min("merchant_key"),
+        completion=F.min("completion"),
         candidates=F.count("*"),
     )
     return completions.where("candidates = 1").drop("candidates")

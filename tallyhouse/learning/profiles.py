@@ -17,7 +17,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize, materialize_and_measure
 
 SEEDING_NAMES = 64
-SEEDS = (1, 2, 3)
+SEEDS = (1, 2, 3, 4, 5)
 
 # The clusters stand when at most this share of the budgets is nearer to another cluster's mean.
 SETTLED_SHARE = 0.005
@@ -82,12 +82,12 @@ def _first_clusters(profiles: DataFrame, axes: list[str], clusters: int) -> Data
     )
 
     def fit(seed: int) -> KMeansModel:
-        estimator = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster")
-        return estimator.fit(vectors)
+        # The default solver fails on dense data that has fewer distinct points than clusters.
+        return KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, solver="row").fit(vectors)
 
     fits = map_concurrently(profiles.sparkSession, fit, SEEDS)
     best = min(fits, key=lambda model: model.summary.trainingCost)
-    return best.transform(vectors).drop("features")
+    return project(best.transform(vectors), "budget_id", cluster="prediction")
 
 
 def _distances_to_means(profiles: DataFrame, assigned: DataFrame) -> tuple[DataFrame, int]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import literal_frame, project, summarize
-from tallyhouse.operators.joins import join_nulls_equal
+from tallyhouse.operators.joins import having_keys_of, join_nulls_equal
 from tallyhouse.storage.files import Location
 
 # In a set of changes: 1 for a row that enters the table, -1 for a stored row that leaves it.
@@ -69,9 +69,9 @@ class KeyedTable:
         if self.partition not in self.keys:
             key_hash = F.xxhash64(*self.keys)
             stored = project(self.read(), self.partition, key_hash=key_hash)
-            holders = stored.join(project(other, key_hash=key_hash), "key_hash", "left_semi")
+            holders = having_keys_of(stored, project(other, key_hash=key_hash), ["key_hash"])
         candidates = self._within(self.read(), self._partitions_of(holders))
-        return join_nulls_equal(candidates, other.select(*self.keys), self.keys, "left_semi")
+        return having_keys_of(candidates, other, self.keys)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""

@@ -8,7 +8,7 @@ from tallyhouse.functions.money import exact, to_units, total
 from tallyhouse.maintenance.changes import total_changes
 from tallyhouse.maintenance.keyed_table import SIGN, KeyedTable, entering, leaving
 from tallyhouse.operators.frames import project, summarize
-from tallyhouse.operators.joins import join_nulls_equal
+from tallyhouse.operators.joins import having_keys_of, join_nulls_equal
 from tallyhouse.silver.budget import RECORD_KEY
 from tallyhouse.silver.snapshot import transaction_facts
 from tallyhouse.silver.versions import current
@@ -80,9 +80,7 @@ class MonthlyActivity:
         """Swap the old version of each changed transaction for its new one in the totals."""
         known, stamp = self._known_through(), F.col(STAMP)
         arrived = log.where((stamp > known) & (stamp <= through))
-        superseded = join_nulls_equal(
-            log.where(stamp <= known), arrived.select(*RECORD_KEY), RECORD_KEY, "left_semi"
-        )
+        superseded = having_keys_of(log.where(stamp <= known), arrived, RECORD_KEY)
         swaps = leaving(current(superseded, RECORD_KEY)).unionByName(
             entering(current(arrived, RECORD_KEY))
         )

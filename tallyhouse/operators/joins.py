@@ -28,3 +28,11 @@ def join_nulls_equal(
     renamed = {key: f"_right_{key}" for key in keys}
     same_key = [F.equal_null(key, other) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def having_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``other``, nulls equal.
+
+    Spark cannot split a hot key on that side of a semi join, so its repeats are dropped first.
+    """
+    return join_nulls_equal(rows, other.select(*keys).distinct(), keys, "left_semi")

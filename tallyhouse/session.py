@@ -27,3 +27,8 @@ def start_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether the session's tasks all run in its own process, not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -8,6 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.session import runs_locally
 from tallyhouse.sources.data_folder import LANDED_LOGS
 from tallyhouse.storage.files import Location
 
@@ -50,8 +51,7 @@ class StreamJob(ABC):
     def start(self, arrivals: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Take a batch at an interval such as ``1 minute``, or without one, take all and stop."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        settings = _STATE_SETTINGS | (_MOUNTED_FOLDER_SETTINGS if self.folder.is_mounted() else {})
-        with _defaults(arrivals.sparkSession, settings):
+        with _defaults(arrivals.sparkSession, _settings_for(self.folder)):
             return [
                 writer.trigger(**trigger).start(
                     checkpointLocation=(self.folder / "progress" / name).path
@@ -78,6 +78,14 @@ class StreamJob(ABC):
         """The job's streams, each under a name for its checkpoint."""
 
 
+def _settings_for(folder: Location) -> dict[str, str]:
+    settings = _STATE_SETTINGS | (_MOUNTED_FOLDER_SETTINGS if folder.is_mounted() else {})
+    if runs_locally(folder.spark):
+        # Each partition is a state store of its own, and Spark's 200 are too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(folder.spark.sparkContext.defaultParallelism)
+    return settings
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Fill in the settings that the session lacks. A query copies them when it starts."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.clock import slot_number, utc_day, utc_hour
+from tallyhouse.functions.clock import slot_number, utc_day
 from tallyhouse.functions.parsing import is_finite, read_instant, read_number
 from tallyhouse.maintenance.keyed_table import KeyedTable, entering, leaving
 from tallyhouse.operators.frames import compute_once, project, summarize, union_all
@@ -22,16 +22,11 @@ SESSION_GAP = timedelta(minutes=10)
 _GAP_MICROS = SESSION_GAP // timedelta(microseconds=1)
 
 
-def _timed(arrivals: DataFrame) -> DataFrame:
-    """The rows whose ``last_updated`` is readable, with it as the instant ``at``."""
-    return compute_once(arrivals, at=read_instant("last_updated")).where("at IS NOT NULL")
+class SensorJob(StreamJob):
+    """A job that remembers the reports it has seen, to know their copies.
 
-
-class ReportsOnce(StreamJob):
-    """Appends each sensor report to a table once, as it first arrived.
-
-    Rows without a readable time are set aside. By default a copy is recognised however late it
-    comes. A ``horizon`` such as ``45 days`` bounds the state instead, and drops older reports.
+    By default it remembers for ever, and no report is too late. A ``horizon`` such as ``45 days``
+    bounds the state instead: reports that much older than the newest are forgotten and refused.
     """
 
     log = "sensor_states"
@@ -40,6 +35,17 @@ class ReportsOnce(StreamJob):
         super().__init__(folder)
         self.horizon = horizon
 
+    def _first_copies(self, arrivals: DataFrame, *identity: str) -> DataFrame:
+        """The first row of each entity, instant ``at`` and ``identity`` with a readable time."""
+        timed = compute_once(arrivals, at=read_instant("last_updated")).where("at IS NOT NULL")
+        if self.horizon is not None:
+            timed = timed.withWatermark("at", self.horizon)
+        return timed.dropDuplicates(["entity_id", "at", *identity])
+
+
+class ReportsOnce(SensorJob):
+    """Appends each report to a table once, as it first arrived. Rows without a time go aside."""
+
     def result(self) -> DataFrame:
         """One row per entity and ``last_updated`` text."""
         return (self.folder / "reports").read(
@@ -52,15 +58,9 @@ class ReportsOnce(StreamJob):
         return (self.folder / "set_aside").read(LANDED_LOGS[self.log])
 
     def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        timed = _timed(arrivals)
-        if self.horizon is None:
-            firsts = timed.dropDuplicates(list(REPORT_KEY))
-        else:
-            recent = timed.withWatermark("at", self.horizon)
-            firsts = recent.dropDuplicatesWithinWatermark(list(REPORT_KEY))
         streams = {
             "reports": project(
-                firsts,
+                self._first_copies(arrivals, "last_updated"),
                 *REPORT_KEY,
                 last_updated_at="at",
                 domain=domain_of("entity_id"),
@@ -75,17 +75,15 @@ class ReportsOnce(StreamJob):
         }
 
 
-class HourlyStatistics(StreamJob):
+class HourlyStatistics(SensorJob):
     """Each entity's observations per UTC hour of event time, with statistics of the numeric ones.
 
-    An observation is a distinct instant and state. An hour is never closed: a late report
-    updates its row, and rewrites only its day.
+    An observation is a distinct instant and state. A late report updates its hour's row, and
+    rewrites only its day.
     """
 
-    log = "sensor_states"
-
-    def __init__(self, folder: Location) -> None:
-        super().__init__(folder)
+    def __init__(self, folder: Location, horizon: str | None = None) -> None:
+        super().__init__(folder, horizon)
         self.hours = KeyedTable(
             folder / "hours",
             "entity_id string, hour_start timestamp, observation_count bigint,"
@@ -100,19 +98,22 @@ class HourlyStatistics(StreamJob):
         return self.hours.read().drop("day")
 
     def _store(self, changed_hours: DataFrame, batch_id: int) -> None:
-        self.hours.update(entering(changed_hours.withColumn("day", utc_day("hour_start"))))
+        """Upsert hours by their full figures, which is harmless to do twice."""
+        placed = {"hour_start": F.col("hour.start"), "day": utc_day("hour.start")}
+        self.hours.update(entering(changed_hours.withColumns(placed).drop("hour")))
 
     def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        observations = _timed(arrivals).select("entity_id", "at", "state").dropDuplicates()
+        rows = arrivals.select("entity_id", "last_updated", "state")
+        observations = self._first_copies(rows, "state")
         valued = project(
             compute_once(observations, number=read_number("state")),
             "entity_id",
-            hour_start=utc_hour("at"),
+            hour=F.window("at", "1 hour"),
             value=F.when(is_finite("number"), F.col("number")),
         )
         hours = summarize(
             valued,
-            ["entity_id", "hour_start"],
+            ["entity_id", "hour"],
             observation_count=F.count("*"),
             numeric_count=F.count("value"),
             min_value=F.min("value"),
@@ -122,7 +123,7 @@ class HourlyStatistics(StreamJob):
         return {"hours": hours.writeStream.outputMode("update").foreachBatch(self._store)}
 
 
-class MotionSessions(StreamJob):
+class MotionSessions(SensorJob):
     """Groups each motion detector's detections into sessions of occupancy.
 
     Spark's session windows either drop late rows or emit every session anew in each batch. Here
@@ -130,10 +131,8 @@ class MotionSessions(StreamJob):
     it. A late detection can thus lengthen an old session, or join two into one.
     """
 
-    log = "sensor_states"
-
-    def __init__(self, folder: Location) -> None:
-        super().__init__(folder)
+    def __init__(self, folder: Location, horizon: str | None = None) -> None:
+        super().__init__(folder, horizon)
         self.sessions = KeyedTable(
             folder / "sessions",
             "entity_id string, session_start timestamp, session_end timestamp,"
@@ -197,6 +196,6 @@ class MotionSessions(StreamJob):
     def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         entity = F.col("entity_id")
         is_detector = entity.startswith("binary_sensor.") & entity.endswith("_motion")
-        detections = _timed(arrivals.where(is_detector & (F.col("state") == "on")))
-        new_detections = detections.select("entity_id", "at").dropDuplicates()
+        detections = arrivals.where(is_detector & (F.col("state") == "on"))
+        new_detections = self._first_copies(detections.select(*REPORT_KEY))
         return {"sessions": new_detections.writeStream.foreachBatch(self.take_batch)}

@@ -165,6 +165,13 @@ def test_names_beyond_the_seeding_still_shape_the_clusters(spark):
     assert_sound_clusters(segments, shares, 3)
 
 
+@pytest.mark.parametrize("distinct", [1, 4, 5])
+def test_few_distinct_profiles_each_get_a_cluster(spark, distinct):
+    mixes = [{"rent": (n + 1) / 8, "food": (7 - n) / 8} for n in range(distinct)]
+    shares = {f"b{n:02}": mixes[n % distinct] for n in range(10)}
+    assert_sound_clusters(profiles.segment(profile_frame(spark, shares), 5), shares, distinct)
+
+
 def test_no_budgets_give_no_clusters(spark, folders):
     assert queries.cluster_budget_profiles(spark, folders["empty"]).isEmpty()
 
@@ -214,6 +221,10 @@ def test_lead_ins_and_towns_are_learned_and_lookalikes_kept_apart(spark):
         ("ALDER BAK #9 WESTHEIM", " alder bakery & co", "Alder Bakery"),
         ("KAUF/BRAMBLE TO OSTHEIM", "Birthday", "Bramble Toys"),
         ("KAUF/DUNE SURF #4", None, "Dune Surf"),
+        ("DUNE SU", None, "Dune Surf"),
+        ("DUNE S #5", None, "Dune Surf"),
+        ("DUNE TAXIS", None, "Dune Taxis"),
+        ("DUNE", None, "Dune"),
     ]
     live = literal_frame(
         spark,
@@ -227,7 +238,7 @@ def test_lead_ins_and_towns_are_learned_and_lookalikes_kept_apart(spark):
     )
     resolved = to_arrow(descriptors.resolve(live, payees))
     assert rows_of(resolved, "descriptor", "merchant") == sorted((t, m) for t, _, m in filings)
-    assert Counter(resolved["matched_by"].to_pylist()) == {"payees": 5, "spelling": 1, "none": 1}
+    assert Counter(resolved["matched_by"].to_pylist()) == {"payees": 5, "spelling": 3, "none": 3}
 
 
 @on_odd_folders

@@ -135,12 +135,19 @@ def detections(*minutes):
     return [{"entity_id": DETECTOR, "state": "on", "last_updated": t.isoformat()} for t in times]
 
 
-def test_a_horizon_drops_reports_older_than_itself(place):
-    job = ReportsOnce(place, horizon="1 hour")
-    for minutes in ([0, 0], [500], [490, 500, 5]):
-        deliver(job, detections(*minutes))
-    expected = [(row["last_updated"],) for row in detections(0, 490, 500)]
-    assert rows_of(job.result(), "last_updated") == expected
+@pytest.mark.parametrize(
+    ("job_class", "column", "expected"),
+    [
+        (ReportsOnce, "last_updated", [row["last_updated"] for row in detections(0, 496, 500)]),
+        (HourlyStatistics, "observation_count", [1, 2]),
+        (MotionSessions, "detection_count", [1, 2]),
+    ],
+)
+def test_a_horizon_refuses_reports_older_than_itself(place, job_class, column, expected):
+    files = detections(0, 0), detections(500), [], detections(496, 500, 5)
+    job = deliver(job_class(place, horizon="1 hour"), *files[:2])
+    deliver(job, *files[2:])
+    assert rows_of(job.result(), column) == [(value,) for value in expected]
 
 
 def test_hourly_statistics(place):
