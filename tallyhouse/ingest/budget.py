@@ -12,6 +12,7 @@ from tallyhouse.silver.budget import RECORD_KEY
 from tallyhouse.silver.versions import current
 from tallyhouse.sources.documents import BronzeRows, budget_documents, budget_rows
 from tallyhouse.sources.schemas import STAMP
+from tallyhouse.storage.scratch import materialize
 
 # The members of a transaction in which a difference counts as an update.
 _COMPARED = ("date", "amount", "account_id", "payee_id", "category_id", "cleared")
@@ -101,7 +102,8 @@ def pending_changes(landed: DataFrame, pending: DataFrame) -> DataFrame:
         )
         return project(current(log, RECORD_KEY), *RECORD_KEY, **{name: version})
 
-    new = versions(pending.dropna(subset=list(RECORD_KEY)), "new")
+    new = materialize(versions(pending.dropna(subset=list(RECORD_KEY)), "new"))
+    old = versions(lookup(landed, new, RECORD_KEY, "left_semi"), "old")
     change = (
         F.when(F.isnull("old"), "insert")
         .when(F.expr("new.deleted AND NOT old.deleted"), "delete")
@@ -110,7 +112,7 @@ def pending_changes(landed: DataFrame, pending: DataFrame) -> DataFrame:
         .otherwise("unchanged")
     )
     return project(
-        lookup(new, versions(landed, "old"), RECORD_KEY, "left"),
+        lookup(new, old, RECORD_KEY, "left"),
         budget_id="_budget_id",
         transaction_id="id",
         change=change,

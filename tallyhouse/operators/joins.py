@@ -1,33 +1,53 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+No side is ever forced to be broadcast, as dimensions grow with the data. Spark broadcasts one
+that it finds small, and otherwise splits the partitions of hot keys. It only splits a join whose
+shuffles serve nothing else, which is not so next to an aggregation on the same keys. These joins
+therefore also match on a hash of the keys. That gives them shuffles of their own, and a first
+sort column that is quick to compare.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_KEY_HASH = "_key_hash"
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join facts to a dimension that has few rows per key. Null keys match nothing.
+    """Join facts to a dimension that has few rows per key. Null keys match nothing."""
+    joined = _hashed(facts, keys).join(_hashed(dimension, keys), [_KEY_HASH, *keys], how)
+    return joined.drop(_KEY_HASH)
+
+
+def lookup_each(
+    facts: DataFrame, dimensions: Sequence[tuple[DataFrame, Sequence[str]]], key_source: DataFrame
+) -> DataFrame:
+    """Left join wide facts to several dimensions, each given with its keys.
 
-    No side is forced to be broadcast, as dimensions grow with the data. Spark broadcasts one
-    that it finds small, and otherwise splits the partitions of hot keys. It only splits a join
-    whose shuffles serve nothing else, which is not so next to an aggregation on the same keys.
-    Joining on a hash of the keys as well gives the join shuffles of its own.
+    Every dimension too large to broadcast costs a shuffle of the facts. If that is more than one,
+    the distinct combinations of keys are looked up instead, and the facts join those once.
+    ``key_source`` is a frame that is cheaper than ``facts`` and has at least their combinations.
     """
-    key_hash = F.xxhash64(*keys)
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (facts, dimension))
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    large = sum(not _fits_broadcast(dimension) for dimension, _ in dimensions)
+    all_keys = list(dict.fromkeys(key for _, keys in dimensions for key in keys))
+    rows = facts if large <= 1 else key_source.select(*all_keys).distinct()
+    for dimension, keys in dimensions:
+        rows = lookup(rows, dimension, keys, "left")
+    return rows if large <= 1 else join_nulls_equal(facts, rows, all_keys)
 
 
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join on ``keys`` with null matching null, keeping the left side's key columns."""
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: f"_right_{key}" for key in (_KEY_HASH, *keys)}
     same_key = [F.equal_null(key, other) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    others = _hashed(right, keys).withColumnsRenamed(renamed)
+    return _hashed(left, keys).join(others, same_key, how).drop(_KEY_HASH, *renamed.values())
 
 
 def having_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,3 +56,14 @@ def having_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Da
     Spark cannot split a hot key on that side of a semi join, so its repeats are dropped first.
     """
     return join_nulls_equal(rows, other.select(*keys).distinct(), keys, "left_semi")
+
+
+def _hashed(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return frame.withColumn(_KEY_HASH, F.xxhash64(*keys))
+
+
+def _fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the size that ``explain("cost")`` shows is within the session's broadcast limit."""
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(estimate)) <= limit

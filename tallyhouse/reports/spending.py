@@ -98,13 +98,14 @@ def daily_spend(expenses: DataFrame, as_of: date) -> DataFrame:
     Comes with the month to date and with the trailing 30 days, the day itself included.
     """
     spent = summarize(expenses, ["budget_id", "date"], spend=F.sum("spend"))
-    last_30_days = Window.partitionBy("budget_id").orderBy("date").rowsBetween(-29, 0)
+    days = fill_gaps(spent, ["budget_id"], "date", "day", as_of)
+    thirty_days_ago = F.lag("ever", 30, 0).over(Window.partitionBy("budget_id").orderBy("date"))
     return project(
-        fill_gaps(spent, ["budget_id"], "date", "day", as_of),
+        days.withColumn("ever", running_total("spend", ["budget_id"], "date")),
         "budget_id",
         "date",
         is_weekend=is_weekend("date"),
         spend=to_units("spend"),
         month_to_date=to_units(running_total("spend", ["budget_id", month_of("date")], "date")),
-        trailing_30=to_units(F.sum("spend").over(last_30_days)),
+        trailing_30=to_units(F.col("ever") - thirty_days_ago),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import to_units
 from tallyhouse.functions.parsing import read_date, read_instant
 from tallyhouse.operators.frames import project
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, lookup_each
 from tallyhouse.silver.versions import current
 from tallyhouse.sources.plan_sheet import PLAN_IDS, plan_cells
 
@@ -71,7 +71,7 @@ def category_groups(log: DataFrame) -> DataFrame:
 def categories(log: DataFrame, groups: DataFrame) -> DataFrame:
     """The current row of each category, with its group's name. Halves of a percent go to even."""
     return project(
-        _with_name_of(current(log, RECORD_KEY), "category_group", groups),
+        lookup(current(log, RECORD_KEY), *_names_of("category_group", groups), "left"),
         category_id="id",
         budget_id="_budget_id",
         category_group_id="category_group_id",
@@ -109,13 +109,16 @@ def transactions(
 ) -> DataFrame:
     """The current row of each transaction, with the names of its account, payee and category.
 
-    The source's detail documents don't carry ``flag_name``; the column is kept for its readers.
+    A null or unknown id gives a null name. The source's detail documents don't carry
+    ``flag_name``; the column is kept for its readers.
     """
-    named = _with_name_of(current(log, RECORD_KEY), "account", account_rows)
-    named = _with_name_of(named, "payee", payee_rows)
-    named = _with_name_of(named, "category", category_rows)
+    names = [
+        _names_of("account", account_rows),
+        _names_of("payee", payee_rows),
+        _names_of("category", category_rows),
+    ]
     return project(
-        named,
+        lookup_each(current(log, RECORD_KEY), names, key_source=log),
         transaction_id="id",
         budget_id="_budget_id",
         transaction_date=read_date("date"),
@@ -165,7 +168,7 @@ def category_months(log: DataFrame, groups: DataFrame) -> DataFrame:
     Later versions of a month list only the categories that changed; the others keep theirs.
     """
     return project(
-        _with_name_of(current(log, CATEGORY_MONTH_KEY), "category_group", groups),
+        lookup(current(log, CATEGORY_MONTH_KEY), *_names_of("category_group", groups), "left"),
         category_id="id",
         budget_id="_budget_id",
         month=read_date("_month"),
@@ -194,7 +197,7 @@ def budget_targets(sheet: DataFrame) -> DataFrame:
     )
 
 
-def _with_name_of(records: DataFrame, kind: str, silver_table: DataFrame) -> DataFrame:
-    """Add ``<kind>_name`` by ``<kind>_id``; a null or unknown id gives a null name."""
+def _names_of(kind: str, silver_table: DataFrame) -> tuple[DataFrame, list[str]]:
+    """A silver table's ``<kind>_name`` column, and the keys that bronze rows look it up by."""
     names = project(silver_table, f"{kind}_id", f"{kind}_name", _budget_id="budget_id")
-    return lookup(records, names, ["_budget_id", f"{kind}_id"], "left")
+    return names, ["_budget_id", f"{kind}_id"]

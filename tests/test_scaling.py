@@ -10,9 +10,11 @@ from tallyhouse.operators.frames import project, summarize
 from tallyhouse.operators.joins import lookup
 from tallyhouse.reports import queries as reports
 from tallyhouse.silver import ledger
+from tallyhouse.silver.queries import silver_transactions
 from tallyhouse.silver.snapshot import Snapshot
 from tallyhouse.sources import schemas
-from tests.support import session_settings
+from tallyhouse.sql_definitions import definition
+from tests.support import assert_same, run_sql, session_settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -62,6 +64,12 @@ def test_a_payload_is_parsed_once_however_it_is_filtered(snapshot, plan_of):
     assert plan_of(invoices.where("balance > 0 AND due_date IS NOT NULL")).count("from_json(") == 1
 
 
+def test_transactions_get_the_same_names_when_no_dimension_fits_a_broadcast(spark, folders):
+    with session_settings(spark, NO_BROADCASTS):
+        transactions = silver_transactions(spark, folders["awkward"])
+    assert_same(transactions, run_sql(folders["awkward"], definition("silver_transactions")))
+
+
 def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, plan_of):
     numbers = spark.range(90_000, numPartitions=8)
     facts = project(numbers, key=F.expr("IF(id % 2 = 0, 0, id)"), filler=F.expr("md5(string(id))"))
