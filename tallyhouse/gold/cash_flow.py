@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import project
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import fits_broadcast, lookup
 
 # Bookkeeping conventions: the first day reported on, the word that marks a category as income,
 # and the flag that marks a transaction as a reimbursement or transfer.
@@ -40,12 +40,17 @@ def booked_to(
     """The reported transactions that have a budget header, a payee and one of ``categories``.
 
     Adds ``budget_name`` and the matching rows as the structs ``category`` and ``payee``. Headers
-    are joined to the categories, so transactions are never gathered by budget alone.
+    too many to broadcast join the categories, so transactions are never shuffled by budget alone.
     """
+    reported = transactions.where(is_reported())
+    headers = budgets.select("budget_id", "budget_name")
     category_rows = project(categories, "budget_id", "category_id", category=F.struct("*"))
-    labels = lookup(category_rows, budgets.select("budget_id", "budget_name"), ["budget_id"])
     payee_rows = project(payees, "budget_id", "payee_id", payee=F.struct("*"))
-    categorised = lookup(transactions.where(is_reported()), labels, ["budget_id", "category_id"])
+    if fits_broadcast(headers):
+        reported = lookup(reported, headers, ["budget_id"])
+    else:
+        category_rows = lookup(category_rows, headers, ["budget_id"])
+    categorised = lookup(reported, category_rows, ["budget_id", "category_id"])
     return lookup(categorised, payee_rows, ["budget_id", "payee_id"])
 
 

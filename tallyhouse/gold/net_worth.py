@@ -54,20 +54,12 @@ def _monthly_activity(
         ["budget_id", "account_id", "year_month"],
         activity=exact_total(to_milliunits("amount")),
     )
-    open_accounts = project(
-        lookup(accounts.where("is_closed IS NOT TRUE"), budgets, ["budget_id"]),
-        "budget_id",
-        "account_id",
-        "account_type",
-        account="account_name",
-        account_note="note",
-        budget="budget_name",
-    )
-    monthly = summarize(
-        lookup(by_account, open_accounts, ["budget_id", "account_id"]),
-        [*_SERIES, "year_month"],
-        activity=F.sum("activity"),
+    open_accounts = accounts.where("is_closed IS NOT TRUE").drop("ingested_at")
+    of_open = lookup(by_account, open_accounts, ["budget_id", "account_id"])
+    named = lookup(of_open, budgets, ["budget_id"]).withColumnsRenamed(
+        {"account_name": "account", "note": "account_note", "budget_name": "budget"}
     )
+    monthly = summarize(named, [*_SERIES, "year_month"], activity=F.sum("activity"))
     first_month = F.min("year_month").over(per_key(_SERIES))
     return monthly.withColumn("is_first", F.col("year_month") == first_month)
 

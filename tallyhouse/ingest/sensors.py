@@ -2,13 +2,14 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.clock import utc_hour
+from tallyhouse.functions.money import total
 from tallyhouse.functions.parsing import read_instant
 from tallyhouse.ingest.job import Runs, Source
 from tallyhouse.operators.frames import compute_once, project, summarize, union_all
-from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.documents import labelled_entities, sensor_documents, sensor_rows
 from tallyhouse.sources.schemas import SENSOR_STATES, STAMP
 
@@ -61,17 +62,29 @@ def catch_up_windows(states: DataFrame, paused_at: str, now: datetime) -> DataFr
     The window starts at the newest report landed before the pause, or at the end of the
     look-back if that is later, and includes both its ends. An idle entity's next mark is the
     start of its window, so that marks keep up with the look-back.
+
+    The log is read once. Each hour is counted as if the mark were its own newest report from
+    before the pause, and the hours from the true mark's on are then added up.
     """
-    timed = compute_once(states, at=read_instant("last_updated"))
-    marks = summarize(
-        timed, ["entity_id"], old_mark=F.max(F.when(F.col(STAMP) < paused_at, F.col("at")))
+    instants = summarize(
+        compute_once(states, at=read_instant("last_updated")),
+        ["entity_id", "at"],
+        landed_early=F.max(F.when(F.col(STAMP) < paused_at, F.col("at"))),
+    ).withColumn("hour", utc_hour("at"))
+    floor, mark = F.lit(now - LOOK_BACK), F.max("landed_early")
+    is_due = F.col("at").between(F.greatest("hour_mark", floor), F.lit(now))
+    hours = summarize(
+        instants.withColumn("hour_mark", mark.over(Window.partitionBy("hour", "entity_id"))),
+        ["hour", "entity_id"],
+        landed_early=mark,
+        due=F.count_if(is_due),
+        newest_due=F.max(F.when(is_due, F.col("at"))),
     )
-    windows = marks.withColumn("start_at", F.greatest("old_mark", F.lit(now - LOOK_BACK)))
-    due = F.when(F.col("at").between(F.col("start_at"), F.lit(now)), F.col("at"))
-    instants = lookup(timed, windows, ["entity_id"]).select(*windows.columns, due.alias("at"))
+    start_at = F.greatest("old_mark", floor)
     return summarize(
-        instants.distinct(),
-        windows.columns,
-        report_count=F.count("at"),
-        next_mark=F.coalesce(F.max("at"), "start_at"),
+        hours.withColumn("old_mark", mark.over(Window.partitionBy("entity_id"))),
+        ["entity_id", "old_mark"],
+        start_at=F.max(start_at),
+        report_count=total(F.when(F.col("hour") >= utc_hour(start_at), F.col("due"))),
+        next_mark=F.max(F.greatest("newest_due", start_at)),
     )

@@ -14,7 +14,7 @@ from tallyhouse.functions.clock import MICROS_PER_DAY, MICROS_PER_HOUR, slot_num
 from tallyhouse.functions.parsing import is_finite, read_number
 from tallyhouse.operators.frames import compute_once, project, summarize
 from tallyhouse.operators.joins import lookup
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, materialize_as_table
 
 # A sensor needs readings in this many of the day's hours for its cycle to be pinned down.
 MIN_HOURS_COVERED = 12
@@ -30,7 +30,7 @@ def fit_daily_cycle(reports: DataFrame) -> DataFrame:
     residual = F.expr("value - a - b * sin - c * cos")
     limit = F.greatest(OUTLIER_ERRORS * F.col("error"), F.lit(OUTLIER_FLOOR))
     return summarize(
-        lookup(readings, _fits(readings), ["entity_id"]),
+        lookup(readings, materialize_as_table(_fits(readings)), ["entity_id"]),
         ["entity_id"],
         reading_count=F.count("*"),
         baseline=F.max("a"),

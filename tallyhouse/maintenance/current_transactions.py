@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import month_of
@@ -19,9 +19,13 @@ TRANSACTION_KEY = ("budget_id", "transaction_id")
 _UNDATED = date(1970, 1, 1)
 
 
-def storage_month() -> Column:
-    """The partition of a transaction: its month, as edits seldom reach far into the past."""
-    return F.coalesce(month_of("transaction_date"), F.lit(_UNDATED))
+def storable_versions(bronze_rows: DataFrame) -> DataFrame:
+    """Typed bronze transactions with the ``month`` to store each under.
+
+    Edits seldom reach far into the past, so a batch falls into few months.
+    """
+    month = F.coalesce(month_of("transaction_date"), F.lit(_UNDATED))
+    return transaction_facts(with_ingest_time(bronze_rows)).withColumn("month", month)
 
 
 class CurrentTransactions:
@@ -43,9 +47,7 @@ class CurrentTransactions:
         Batches may come in any order and any number of times. Name the ``batch`` if the changes
         feed other tables: a retry then returns the same changes, not none.
         """
-        facts = transaction_facts(with_ingest_time(bronze_rows))
-        versions = facts.withColumn("month", storage_month())
-        return self.table.update(version_changes(self.table, versions), batch)
+        return self.table.update(version_changes(self.table, storable_versions(bronze_rows)), batch)
 
     def read(self) -> DataFrame:
         """The stored transactions, with amounts in currency units."""

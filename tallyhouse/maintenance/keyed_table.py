@@ -4,11 +4,11 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.frames import literal_frame, project, summarize
+from tallyhouse.operators.frames import literal_frame, project
 from tallyhouse.operators.joins import having_keys_of, join_nulls_equal
 from tallyhouse.storage.files import Location
 
@@ -59,6 +59,10 @@ class KeyedTable:
             return literal_frame(self.folder.spark, [], self.schema)
         return self.rows.read(self.schema)
 
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partitions that some rows belong in."""
+        return [value for (value,) in rows.select(self.partition).distinct().collect()]
+
     def rows_with_keys_of(self, other: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``other``.
 
@@ -70,7 +74,7 @@ class KeyedTable:
             key_hash = F.xxhash64(*self.keys)
             stored = project(self.read(), self.partition, key_hash=key_hash)
             holders = having_keys_of(stored, project(other, key_hash=key_hash), ["key_hash"])
-        candidates = self._within(self.read(), self._partitions_of(holders))
+        candidates = self._within(self.read(), self.partitions_of(holders))
         return having_keys_of(candidates, other, self.keys)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -78,6 +82,16 @@ class KeyedTable:
         self._write(rows, "static")
         self._created.touch()
 
+    def replace_partitions(self, rows: DataFrame, partitions: list) -> None:
+        """Give some partitions their share of ``rows`` as content, and leave the others alone."""
+        if not partitions:
+            return
+        written = self._write(self._within(rows, partitions), "dynamic")
+        # A dynamic overwrite passes over a partition if it has no rows to write there.
+        for value in set(partitions) - written:
+            no_rows = literal_frame(self.folder.spark, [], self.schema).drop(self.partition)
+            (self.rows / f"{self.partition}={value}").replace(no_rows)
+
     def update(self, changes: DataFrame, batch: int | str | None = None) -> DataFrame:
         """Apply signed ``changes`` and return them, for tables that depend on this one.
 
@@ -100,36 +114,24 @@ class KeyedTable:
             saved.replace(changes)
             (saved / f"_batch_{name}").touch()
         changes = saved.read(changes.schema)
-        self._apply(changes)
+
+        kept = join_nulls_equal(self.read(), changes.select(*self.keys), self.keys, "left_anti")
+        new_rows = changes.where(F.col(SIGN) > 0).drop(SIGN)
+        self.replace_partitions(kept.unionByName(new_rows), self.partitions_of(changes))
         return changes
 
     @property
     def _created(self) -> Location:
         return self.folder / "_created"
 
-    def _apply(self, changes: DataFrame) -> None:
-        new_rows = changes.where(F.col(SIGN) > 0).drop(SIGN)
-        gains_rows = dict(summarize(changes, [self.partition], gains=F.max(SIGN) > 0).collect())
-        if not gains_rows:
-            return
-        stored = self._within(self.read(), list(gains_rows))
-        kept = join_nulls_equal(stored, changes.select(*self.keys), self.keys, "left_anti")
-        emptied = {value for value, gains in gains_rows.items() if not gains}
-        if emptied:
-            emptied -= set(self._partitions_of(self._within(kept, list(emptied))))
-        self._write(kept.unionByName(new_rows), "dynamic")
-
-        # A dynamic overwrite leaves a partition alone if it has no rows to write there.
-        no_rows = new_rows.drop(self.partition).where("false")
-        for value in emptied:
-            (self.rows / f"{self.partition}={value}").replace(no_rows)
-
-    def _partitions_of(self, rows: DataFrame) -> list:
-        return [value for (value,) in rows.select(self.partition).distinct().collect()]
-
     def _within(self, rows: DataFrame, partitions: list) -> DataFrame:
         return rows.where(F.col(self.partition).isin(partitions))
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> set:
+        """Write rows in files of a good size, and return the partitions that got any."""
+        seen = Observation()
+        partitions = F.collect_set(self.partition).alias("partitions")
+        watched = rows.hint("rebalance", self.partition).observe(seen, partitions)
+        writer = watched.write.partitionBy(self.partition)
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.rows.path, "overwrite")
+        return set(seen.get["partitions"])

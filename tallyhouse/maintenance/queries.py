@@ -11,6 +11,7 @@ from tallyhouse.defaults import ACTIVITY_STORED_BEFORE, BOOKS_CLOSED_ON
 from tallyhouse.maintenance import dumps, history
 from tallyhouse.maintenance.monthly_activity import MonthlyActivity
 from tallyhouse.sources.bronze import Bronze
+from tallyhouse.sources.data_folder import DataFolder
 from tallyhouse.sources.schemas import TIME_ENTRIES, TRANSACTIONS
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -25,9 +26,8 @@ def refresh_monthly_activity(
 
     A warehouse that has no such table first gets it as it stood before ``stored_before``.
     """
-    bronze = Bronze.open(spark, data_dir)
-    folder = Warehouse.open(spark, warehouse_dir).table("maintained", "monthly_activity")
-    activity = MonthlyActivity(folder)
+    bronze = Bronze(DataFolder(spark, data_dir), Warehouse.open(spark, warehouse_dir))
+    activity = MonthlyActivity(bronze.warehouse.table("maintained", "monthly_activity"))
     if not activity.is_stored():
         activity.rebuild(bronze.before(stored_before).read(TRANSACTIONS))
     return activity.refresh(bronze.read(TRANSACTIONS))
@@ -37,9 +37,9 @@ def compact_time_entry_bronze(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Write the repeated dumps of time entries as one row per unchanged stretch, beside bronze."""
-    stretches = dumps.compact(Bronze.open(spark, data_dir).read(TIME_ENTRIES))
-    folder = Warehouse.open(spark, warehouse_dir).table("compacted", "time_entries")
-    return folder.replace(stretches)
+    bronze = Bronze(DataFolder(spark, data_dir), Warehouse.open(spark, warehouse_dir))
+    stretches = dumps.compact(bronze.read(TIME_ENTRIES))
+    return bronze.warehouse.table("compacted", "time_entries").replace(stretches)
 
 
 def vanished_time_entries(spark: SparkSession, data_dir: str) -> DataFrame:

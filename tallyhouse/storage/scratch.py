@@ -40,6 +40,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so that joins are planned with its true size."""
+    return new_folder(frame.sparkSession, "table").replace(frame)
+
+
 def materialize_and_measure(
     frame: DataFrame, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -7,9 +7,9 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallyhouse.session import runs_locally
-from tallyhouse.sources.data_folder import LANDED_LOGS
 from tallyhouse.storage.files import Location
 
 # No row is dropped for being late, so state grows with the data and must not live on the heap.
@@ -37,13 +37,14 @@ class StreamJob(ABC):
     """
 
     log: ClassVar[str]
+    schema: ClassVar[StructType]
 
     def __init__(self, folder: Location) -> None:
         self.folder = folder
 
     def arrivals(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files that appear under ``inbox``, as a stream of the declared schema."""
-        reader = self.folder.spark.readStream.schema(LANDED_LOGS[self.log])
+        reader = self.folder.spark.readStream.schema(self.schema)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(inbox, recursiveFileLookup=True)

@@ -19,10 +19,11 @@ class LedgerLanding(StreamJob):
     """
 
     log = "ledger_records"
+    schema = LANDED_LOGS[log]
 
     def result(self) -> DataFrame:
         """The landed records, each with its ``start_number``."""
-        schema = extended(LANDED_LOGS[self.log], start_number=IntegerType())
+        schema = extended(self.schema, start_number=IntegerType())
         return (self.folder / "bronze").read(schema)
 
     def start_count(self) -> int:

@@ -30,6 +30,7 @@ class SensorJob(StreamJob):
     """
 
     log = "sensor_states"
+    schema = LANDED_LOGS[log]
 
     def __init__(self, folder: Location, horizon: str | None = None) -> None:
         super().__init__(folder)
@@ -55,7 +56,7 @@ class ReportsOnce(SensorJob):
 
     def set_aside(self) -> DataFrame:
         """The rows that had no readable time, as they arrived."""
-        return (self.folder / "set_aside").read(LANDED_LOGS[self.log])
+        return (self.folder / "set_aside").read(self.schema)
 
     def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         streams = {

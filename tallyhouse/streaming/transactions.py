@@ -2,9 +2,11 @@
 
 Any version may be superseded at any time, so the state is a stored table of current versions.
 Merging a batch into it tells which rows left and which entered, and totals follow from those
-changes alone. Those tables are updated under the batch's id, so a replayed batch counts once.
+changes alone. Such tables are updated under the batch's id, so a replayed batch counts once.
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,50 +18,59 @@ from tallyhouse.maintenance.changes import total_changes, version_changes
 from tallyhouse.maintenance.current_transactions import (
     TRANSACTION_KEY,
     CurrentTransactions,
-    storage_month,
+    storable_versions,
 )
 from tallyhouse.maintenance.keyed_table import SIGN, KeyedTable
 from tallyhouse.operators.frames import project
 from tallyhouse.operators.joins import lookup
-from tallyhouse.silver.snapshot import Snapshot, transaction_facts
-from tallyhouse.silver.versions import with_ingest_time
+from tallyhouse.silver.snapshot import Snapshot
+from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.storage.files import Location
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize_as_table
 from tallyhouse.streaming.job import StreamJob
 
 _ACCOUNT = ("budget_id", "account_id")
-_PLAN_CELL = ("budget_id", "category_id", "month")
+_CATEGORY = ("budget_id", "category_id")
+_PAYEE = ("budget_id", "payee_id")
+_PLAN_CELL = (*_CATEGORY, "month")
 
 # Balances have no date to be divided by. Spark splits a large bucket over many tasks and files.
 _BALANCE_BUCKETS = 8
 
 
-class LatestTransactions(StreamJob):
-    """The current version of every transaction. An older one that arrives later is ignored."""
+class TransactionJob(StreamJob):
+    """A job that takes each batch of bronze transactions into tables of its own."""
 
     log = "budget_transactions"
+    schema = TRANSACTIONS.stored
+
+    @abstractmethod
+    def take_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date with a batch, which may be a retry of the last one."""
+
+    def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"transactions": arrivals.writeStream.foreachBatch(self.take_batch)}
+
+
+class LatestTransactions(TransactionJob):
+    """The current version of every transaction. An older one that arrives later is ignored."""
 
     def __init__(self, folder: Location) -> None:
         super().__init__(folder)
         self.transactions = CurrentTransactions(folder / "transactions")
 
     def take_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Upsert the keys that a batch of bronze rows changes. Doing so twice is harmless."""
-        self.transactions.merge(rows)
+        """Upsert the keys that the batch changes."""
+        self.transactions.merge(rows, batch_id)
 
     def result(self) -> DataFrame:
         """One row per transaction, deleted ones included."""
         return self.transactions.read().drop("payee_id")
 
-    def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"transactions": arrivals.writeStream.foreachBatch(self.take_batch)}
 
-
-class AccountBalances(StreamJob):
+class AccountBalances(TransactionJob):
     """Each account's balance, undoing the versions that are edited, moved or deleted."""
 
-    log = "budget_transactions"
-
     def __init__(self, folder: Location) -> None:
         super().__init__(folder)
         self.transactions = CurrentTransactions(folder / "transactions")
@@ -72,14 +83,14 @@ class AccountBalances(StreamJob):
         )
 
     def take_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Move the balances by what a batch of bronze rows changes."""
+        """Move the balances by what the batch changes."""
         changes = self.transactions.merge(rows, batch_id)
         is_uncleared = F.col("cleared_status") == "uncleared"
         contributions = project(
             changes.where("is_deleted IS NOT TRUE"),
             *_ACCOUNT,
             SIGN,
-            bucket=F.pmod(F.hash(*_ACCOUNT), F.lit(_BALANCE_BUCKETS)),
+            bucket=F.pmod(F.xxhash64(*_ACCOUNT), F.lit(_BALANCE_BUCKETS)).cast("int"),
             milliunits=exact("milliunits"),
             uncleared_milliunits=F.when(is_uncleared, exact("milliunits")),
         )
@@ -96,31 +107,32 @@ class AccountBalances(StreamJob):
             uncleared_balance=to_units("uncleared_milliunits"),
         )
 
-    def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"balances": arrivals.writeStream.foreachBatch(self.take_batch)}
-
 
-class PlanOverruns(StreamJob):
+class PlanOverruns(TransactionJob):
     """The categories whose spend in a month has passed their plan, withdrawn when it no longer has.
 
     The plan, headers, categories and payees are taken from ``snapshot`` once, when the job is
-    made. Each version is stored with what it counted for, so that undoing it takes off exactly
-    that, even if a later job sees other categories.
+    made. Its first batch checks all months against that plan, and later ones only the months
+    they touch. Whether a version is an expense is decided when it arrives and stored with it, so
+    that undoing it takes off exactly what it added, even if a later job sees other categories.
     """
 
-    log = "budget_transactions"
-
     def __init__(self, folder: Location, snapshot: Snapshot) -> None:
         super().__init__(folder)
-        spending = snapshot.categories.where(is_expense_category())
-        headed = lookup(spending, snapshot.budgets, ["budget_id"], "left_semi")
-        plan = lookup(snapshot.plan, headed, ["budget_id", "category_id"], "left_semi")
-        payees = project(snapshot.payees, "budget_id", "payee_id", has_payee=F.lit(True))
-        self.plan, self.payees = map_concurrently(folder.spark, materialize, [plan, payees])
+        headed = lookup(snapshot.categories, snapshot.budgets, ["budget_id"], "left_semi")
+        standing_still = [
+            snapshot.plan,
+            project(headed, *_CATEGORY, is_spending=is_expense_category()),
+            project(snapshot.payees, *_PAYEE, has_payee=F.lit(True)),
+        ]
+        self.plan, self.categories, self.payees = map_concurrently(
+            folder.spark, materialize_as_table, standing_still
+        )
+        self._plan_is_applied = False
         self.versions = KeyedTable(
             folder / "versions",
             "budget_id string, transaction_id string, ingested_at timestamp_ntz,"
-            " category_id string, milliunits bigint, month date",
+            " category_id string, milliunits bigint, is_expense boolean, month date",
             TRANSACTION_KEY,
             partition="month",
         )
@@ -140,37 +152,34 @@ class PlanOverruns(StreamJob):
         )
 
     def take_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add, update and withdraw overruns by what a batch of bronze rows changes."""
-        newer = version_changes(self.versions, self._as_counted(rows))
-        expenses = self.versions.update(newer, batch_id).where("category_id IS NOT NULL")
+        """Add, update and withdraw overruns by what the batch changes."""
+        newer = version_changes(self.versions, self._classified(rows))
+        expenses = self.versions.update(newer, batch_id).where("is_expense")
         contributions = project(expenses, *_PLAN_CELL, SIGN, spend=-exact("milliunits"))
         moves = total_changes(self.spend, contributions, "expense_count")
-        totals = self.spend.update(moves, batch_id)
-
-        # A total above plan that leaves withdraws its overrun, and one that enters makes one.
-        overruns = project(
-            lookup(totals, self.plan, _PLAN_CELL).where("spend > planned"),
-            *_PLAN_CELL,
-            SIGN,
-            planned=to_units("planned"),
-            spend=to_units("spend"),
-            expense_count="expense_count",
-            overrun=to_units(F.col("spend") - F.col("planned")),
-        )
-        self.overruns.update(overruns, batch_id)
+        moved = self.spend.update(moves, batch_id)
+        if self._plan_is_applied:
+            self.overruns.replace_partitions(self._above_plan(), self.spend.partitions_of(moved))
+        else:
+            self.overruns.overwrite(self._above_plan())
+            self._plan_is_applied = True
 
     def result(self) -> DataFrame:
         """One row per budget, category and month that stands above its plan."""
         figures = ("planned", "spend", "expense_count", "overrun")
         return self.overruns.read().select(*_PLAN_CELL, *figures)
 
-    def _as_counted(self, rows: DataFrame) -> DataFrame:
-        """The versions, with a ``category_id`` only where they are a planned expense."""
-        facts = transaction_facts(with_ingest_time(rows)).withColumn("month", storage_month())
-        facts = lookup(facts, self.plan, _PLAN_CELL, "left")
-        facts = lookup(facts, self.payees, ["budget_id", "payee_id"], "left")
-        counts = is_reported() & F.isnotnull("planned") & F.col("has_payee")
-        return facts.withColumn("category_id", F.when(counts, F.col("category_id")))
+    def _classified(self, rows: DataFrame) -> DataFrame:
+        versions = lookup(storable_versions(rows), self.categories, _CATEGORY, "left")
+        is_expense = is_reported() & F.col("is_spending") & F.col("has_payee")
+        return lookup(versions, self.payees, _PAYEE, "left").withColumn("is_expense", is_expense)
 
-    def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"overruns": arrivals.writeStream.foreachBatch(self.take_batch)}
+    def _above_plan(self) -> DataFrame:
+        return project(
+            lookup(self.spend.read(), self.plan, _PLAN_CELL).where("spend > planned"),
+            *_PLAN_CELL,
+            planned=to_units("planned"),
+            spend=to_units("spend"),
+            expense_count="expense_count",
+            overrun=to_units(F.col("spend") - F.col("planned")),
+        )

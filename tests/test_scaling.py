@@ -5,12 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import queries_in
+from tallyhouse.catalog import QUERIES, queries_in
 from tallyhouse.operators.frames import project, summarize
 from tallyhouse.operators.joins import lookup
 from tallyhouse.reports import queries as reports
 from tallyhouse.silver import ledger
-from tallyhouse.silver.queries import silver_transactions
 from tallyhouse.silver.snapshot import Snapshot
 from tallyhouse.sources import schemas
 from tallyhouse.sql_definitions import definition
@@ -64,10 +63,11 @@ def test_a_payload_is_parsed_once_however_it_is_filtered(snapshot, plan_of):
     assert plan_of(invoices.where("balance > 0 AND due_date IS NOT NULL")).count("from_json(") == 1
 
 
-def test_transactions_get_the_same_names_when_no_dimension_fits_a_broadcast(spark, folders):
+@pytest.mark.parametrize("name", ["silver_transactions", "gold_expenses"])
+def test_results_are_the_same_when_no_dimension_fits_a_broadcast(spark, folders, name):
     with session_settings(spark, NO_BROADCASTS):
-        transactions = silver_transactions(spark, folders["awkward"])
-    assert_same(transactions, run_sql(folders["awkward"], definition("silver_transactions")))
+        table = QUERIES[name](spark, folders["awkward"])
+    assert_same(table, run_sql(folders["awkward"], definition(name)))
 
 
 def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, plan_of):

@@ -118,6 +118,40 @@ def test_plan_overruns_are_added_and_withdrawn(spark, place, tmp_path):
     assert rows_of(job.result().drop("planned", "spend")) == expected
 
 
+def test_an_overrun_goes_with_a_refund_or_a_raised_plan(spark, place, tmp_path):
+    landed = {"_budget_id": "b", "_ingested_at": stamp(1)}
+
+    def job_with_plan(amount):
+        data_dir = write_folder(
+            tmp_path / f"plan-{amount}",
+            budget_headers=[{"id": "b", **landed}],
+            budget_payees=[{"id": "p", **landed}],
+            budget_categories=[{"id": "c", "name": "Food", **landed}],
+            budget_plan=[{"budget_id": "b", "category_id": "c", "m2026_01": amount, "m2026_02": 5}],
+        )
+        return PlanOverruns(place, Snapshot.open(spark, data_dir))
+
+    def booked(day, amount):
+        ids = {"id": day, "payee_id": "p", "category_id": "c"}
+        return {**ids, "date": day, "amount": amount, **landed}
+
+    job = deliver(job_with_plan(5), [booked("2026-01-02", -6_000), booked("2026-02-02", -7_000)])
+    assert rows_of(job.result(), "overrun") == [(1.0,), (2.0,)]
+    assert rows_of(deliver(job, [booked("2026-02-09", 2_000)]).result(), "overrun") == [(1.0,)]
+    assert deliver(job_with_plan(6), []).result().isEmpty()
+
+
+def test_batches_run_with_adaptive_execution_which_splits_hot_keys(place):
+    seen = []
+
+    class Watched(LatestTransactions):
+        def take_batch(self, rows, batch_id):
+            seen.append(rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    deliver(Watched(place), [{"id": "t"}])
+    assert seen == ["true"]
+
+
 def test_each_report_is_passed_on_once(place):
     job = stream_in_parts(lambda: ReportsOnce(place))
     columns = ("entity_id", "last_updated", "state", "attributes")
