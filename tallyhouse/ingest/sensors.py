@@ -66,12 +66,15 @@ def catch_up_windows(states: DataFrame, paused_at: str, now: datetime) -> DataFr
     The log is read once. Each hour is counted as if the mark were its own newest report from
     before the pause, and the hours from the true mark's on are then added up.
     """
-    instants = summarize(
-        compute_once(states, at=read_instant("last_updated")),
-        ["entity_id", "at"],
-        landed_early=F.max(F.when(F.col(STAMP) < paused_at, F.col("at"))),
-    ).withColumn("hour", utc_hour("at"))
     floor, mark = F.lit(now - LOOK_BACK), F.max("landed_early")
+    # Times before the look-back matter only for the mark, so they all fold into one row.
+    timed = compute_once(states, at=read_instant("last_updated")).withColumns(
+        {
+            "landed_early": F.when(F.col(STAMP) < paused_at, F.col("at")),
+            "at": F.when(F.col("at") >= floor, F.col("at")),
+        }
+    )
+    instants = summarize(timed, ["entity_id", "at"], landed_early=mark, hour=utc_hour("at"))
     is_due = F.col("at").between(F.greatest("hour_mark", floor), F.lit(now))
     hours = summarize(
         instants.withColumn("hour_mark", mark.over(Window.partitionBy("hour", "entity_id"))),

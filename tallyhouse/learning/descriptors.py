@@ -23,7 +23,7 @@ from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.functions.parsing import non_empty
 from tallyhouse.operators.frames import project, summarize
 from tallyhouse.operators.joins import lookup
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, materialize_and_measure
 
 # Words count as a lead-in or a town once they are seen with this many different merchants.
 MIN_MERCHANTS = 3
@@ -31,8 +31,8 @@ MIN_MERCHANTS = 3
 # The confidence in a match that rests on spelling alone.
 SPELLING_CONFIDENCE = 0.5
 
-# A branch number, such as "#12" or "0417", and whatever follows it.
-_BRANCH = r" (?:# \d+|\d{3,})(?: (.*))?$"
+# A branch number, such as "#12", "0417" or a cut-off "#", and whatever follows it.
+_BRANCH = r" (?:#(?: \d+)?|\d{3,})( .*)?$"
 
 
 def resolve(live: DataFrame, payees: DataFrame) -> DataFrame:
@@ -102,13 +102,13 @@ def _filings(live: DataFrame, payees: DataFrame) -> DataFrame:
 
 
 def _decorations(filings: DataFrame) -> DataFrame:
-    """The learned lead-ins and towns, as ``side`` and ``words``."""
-    first_word = F.substring_index("name", " ", 1)
-    name_starts = F.position(F.concat(F.lit(" "), first_word), F.concat(F.lit(" "), "text"))
+    """The learned lead-ins and towns as ``side`` and ``words``, with the space that joins them."""
+    space, first_word = F.lit(" "), F.substring_index("name", " ", 1)
+    name_starts = F.position(F.concat(space, first_word), F.concat(space, "text"))
     seen = project(
         filings,
         first_word=first_word,
-        lead_in=F.left("text", name_starts - 2),
+        lead_in=F.left("text", name_starts - 1),
         town=F.regexp_extract("text", _BRANCH, 1),
     ).unpivot("first_word", ["lead_in", "town"], "side", "words")
     counts = summarize(
@@ -117,25 +117,40 @@ def _decorations(filings: DataFrame) -> DataFrame:
     return counts.where(F.col("merchants") >= MIN_MERCHANTS)
 
 
+def _with_lengths(known: DataFrame, column: str) -> tuple[DataFrame, list[int]]:
+    """Materialize known texts and list their distinct lengths, the only ones worth cutting at."""
+    known, found = materialize_and_measure(known, lengths=F.collect_set(F.length(column)))
+    return known, sorted(found["lengths"])
+
+
+def _cut_points(texts: DataFrame, column: str, lengths: list[int]) -> DataFrame:
+    """Each text once for 0 and for each of the lengths that it reaches, as ``letters``."""
+    reached = F.filter(F.lit([0, *lengths]), lambda length: length <= F.length(column))
+    return project(texts, column, letters=F.explode(reached))
+
+
+def _beginnings(texts: DataFrame, column: str, lengths: list[int]) -> DataFrame:
+    """Each text with every ``stem`` of the given lengths that it begins with."""
+    cuts = _cut_points(texts, column, lengths).where("letters > 0")
+    return project(cuts, column, stem=F.left(column, "letters"))
+
+
 def _stems(filings: DataFrame) -> DataFrame:
     """Each distinct ``text`` with its ``stem``: the longest known lead-in and town taken off."""
-    texts = filings.select("text").distinct()
-    cuts = texts.withColumn("spaces", F.regexp_count("text", F.lit(" "))).withColumn(
-        "count", F.explode_outer(F.expr("IF(spaces > 0, sequence(1, spaces), NULL)"))
-    )
+    decorations, lengths = _with_lengths(_decorations(filings), "words")
     ends = project(
-        cuts,
+        _cut_points(filings.select("text").distinct(), "text", lengths),
         "text",
-        lead_in=F.expr("substring_index(text, ' ', count)"),
-        town=F.expr("substring_index(text, ' ', -count)"),
+        lead_in=F.left("text", "letters"),
+        town=F.right("text", "letters"),
     ).unpivot("text", ["lead_in", "town"], "side", "words")
 
     def longest_known(side: str) -> Column:
         is_known = (F.col("side") == side) & F.isnotnull("merchants")
-        return F.zeroifnull(F.max(F.when(is_known, F.length("words") + 1)))
+        return F.zeroifnull(F.max(F.when(is_known, F.length("words"))))
 
     trimmed = summarize(
-        lookup(ends, _decorations(filings), ["side", "words"], "left"),
+        lookup(ends, decorations, ["side", "words"], "left"),
         ["text"],
         front=longest_known("lead_in"),
         back=longest_known("town"),
@@ -146,12 +161,6 @@ def _stems(filings: DataFrame) -> DataFrame:
     return project(trimmed, "text", stem=F.regexp_replace(kept, _BRANCH, ""))
 
 
-def _with_beginnings(rows: DataFrame, column: str) -> DataFrame:
-    """One row per ``stem`` that a text begins with, from its first letter to the whole of it."""
-    lengths = rows.withColumn("letters", F.explode(F.sequence(F.lit(1), F.length(column))))
-    return project(lengths, column, stem=F.left(column, "letters"))
-
-
 def _votes(stemmed: DataFrame) -> DataFrame:
     """The filings whose payee's name agrees with their stem, with that payee's ``merchant_key``.
 
@@ -160,8 +169,10 @@ def _votes(stemmed: DataFrame) -> DataFrame:
     stem, name = F.col("stem"), F.col("name")
     runs_on = stem.startswith(F.concat(name, F.lit(" ")))
     agreeing = stemmed.where(name.startswith(stem) | runs_on)
-    known_stems = project(agreeing, stem=F.when(runs_on, name).otherwise(stem)).distinct()
-    beginnings = _with_beginnings(agreeing.select("name").distinct(), "name")
+    known_stems, lengths = _with_lengths(
+        project(agreeing, stem=F.when(runs_on, name).otherwise(stem)).distinct(), "stem"
+    )
+    beginnings = _beginnings(agreeing.select("name").distinct(), "name", lengths)
     merchants = summarize(
         lookup(beginnings, known_stems, ["stem"]), ["name"], merchant_key=F.max("stem")
     )
@@ -185,8 +196,8 @@ def _sole_completions(stemmed: DataFrame) -> DataFrame:
 
     A stem is whole if it cannot itself be cut from another.
     """
-    longer = project(stemmed, completion="stem").distinct()
-    cuts = _with_beginnings(longer, "completion").where("stem <> completion")
+    stems, lengths = _with_lengths(project(stemmed, completion="stem").distinct(), "completion")
+    cuts = _beginnings(stems, "completion", lengths).where("stem <> completion")
     cut_off = project(cuts, completion="stem").distinct()
     completions = summarize(
         lookup(cuts, cut_off, ["completion"], "left_anti"),

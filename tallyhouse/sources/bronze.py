@@ -1,5 +1,6 @@
 """The bronze layer: fifteen append-only logs of record versions."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -16,6 +17,8 @@ from tallyhouse.sources.documents import BronzeRows, activity_rows, time_documen
 from tallyhouse.sources.schemas import POSITION, STAMP, BronzeTable
 from tallyhouse.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 INGEST_MONTH = "ingest_month"
 
 # The log in the data folder that holds each table's history. Activities have none.
@@ -122,9 +125,10 @@ class Bronze:
     def _combine(self, history: Callable[[], DataFrame], new_rows: list[DataFrame]) -> DataFrame:
         try:
             return self._cut_off([history(), *new_rows])
-        except MissingSourceError:
+        except MissingSourceError as missing:
             if not new_rows:
                 raise
+            logger.info("%s; reading only what has been landed", missing)
             return self._cut_off(new_rows)
 
     def _cut_off(self, parts: list[DataFrame]) -> DataFrame:

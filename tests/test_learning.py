@@ -211,6 +211,16 @@ def test_descriptors_group_like_the_clean_names_that_were_held_out(spark):
     assert agreed / pairs(truth.values()) > 0.99
 
 
+def resolve(spark, filings):
+    """Resolve bank texts that are each filed under a payee name in a budget of their own."""
+    rows = literal_frame(
+        spark,
+        ((f"b{number}", "p", *filing[:2]) for number, filing in enumerate(filings)),
+        "budget_id string, payee_id string, import_payee_name_original string, payee_name string",
+    )
+    return to_arrow(descriptors.resolve(rows, rows.drop("import_payee_name_original")))
+
+
 def test_lead_ins_and_towns_are_learned_and_lookalikes_kept_apart(spark):
     # All merchants and bank texts here are made up.
     filings = [
@@ -222,25 +232,23 @@ def test_lead_ins_and_towns_are_learned_and_lookalikes_kept_apart(spark):
         ("KAUF/BRAMBLE TO OSTHEIM", "Birthday", "Bramble Toys"),
         ("KAUF/DUNE SURF #4", None, "Dune Surf"),
         ("DUNE SU", None, "Dune Surf"),
-        ("DUNE S #5", None, "Dune Surf"),
+        ("DUNE S #", None, "Dune Surf"),
         ("DUNE TAXIS", None, "Dune Taxis"),
         ("DUNE", None, "Dune"),
     ]
-    live = literal_frame(
-        spark,
-        ((f"b{n}", "p", text) for n, (text, _, _) in enumerate(filings)),
-        "budget_id string, payee_id string, import_payee_name_original string",
-    )
-    payees = literal_frame(
-        spark,
-        ((f"b{n}", "p", name) for n, (_, name, _) in enumerate(filings)),
-        "budget_id string, payee_id string, payee_name string",
-    )
-    resolved = to_arrow(descriptors.resolve(live, payees))
+    resolved = resolve(spark, filings)
     assert rows_of(resolved, "descriptor", "merchant") == sorted((t, m) for t, _, m in filings)
     assert Counter(resolved["matched_by"].to_pylist()) == {"payees": 5, "spelling": 3, "none": 3}
 
 
+def test_very_long_texts_are_matched_whole(spark):
+    name = "Long Name " * 20_000
+    filings = [(f"{name}{end} #1", f"{name}{end}ern") for end in ("North", "South")]
+    resolved = resolve(spark, [*filings, (f"{name}Sou", None)])
+    merchants = [merchant[-8:] for _, merchant in rows_of(resolved, "descriptor", "merchant")]
+    assert merchants == ["Northern", "Southern", "Southern"]
+
+
 @on_odd_folders
 def test_every_descriptor_is_resolved_once(spark, folders, folder):
     live = run_sql(folders[folder], definition("live_transactions"))
