@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import literal_frame, project
-from tallyhouse.operators.joins import having_keys_of, join_nulls_equal
+from tallyhouse.operators.joins import fits_broadcast, having_keys_of, join_nulls_equal
 from tallyhouse.storage.files import Location
 
 # In a set of changes: 1 for a row that enters the table, -1 for a stored row that leaves it.
@@ -66,16 +66,18 @@ class KeyedTable:
     def rows_with_keys_of(self, other: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``other``.
 
-        Whole rows are read only from the partitions that hold such keys. Unless the keys name
-        their partition, those are found by a join on nothing but a 64-bit hash of the key.
+        A large table's whole rows are read only from the partitions that hold such keys. Unless
+        the keys name their partition, those are found by a join on nothing but a hash of the key.
         """
-        holders = other
-        if self.partition not in self.keys:
-            key_hash = F.xxhash64(*self.keys)
-            stored = project(self.read(), self.partition, key_hash=key_hash)
-            holders = having_keys_of(stored, project(other, key_hash=key_hash), ["key_hash"])
-        candidates = self._within(self.read(), self.partitions_of(holders))
-        return having_keys_of(candidates, other, self.keys)
+        stored = self.read()
+        if not fits_broadcast(stored):
+            holders = other
+            if self.partition not in self.keys:
+                key_hash = F.xxhash64(*self.keys)
+                hashes = project(stored, self.partition, key_hash=key_hash)
+                holders = having_keys_of(hashes, project(other, key_hash=key_hash), ["key_hash"])
+            stored = self._within(stored, self.partitions_of(holders))
+        return having_keys_of(stored, other, self.keys)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""

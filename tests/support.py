@@ -24,6 +24,9 @@ from tallyhouse.storage.files import Location
 PLAN = record("budget_id", "category_id", **{f"m2026_{month:02}": WHOLE for month in range(1, 13)})
 TABLES = {**LANDED_LOGS, "api_responses": RESPONSES, "budget_plan": PLAN}
 
+# Settings under which no table counts as small, so that jobs take the ways meant for large ones.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 Row = dict[str, object]
 
 

@@ -14,12 +14,14 @@ from tallyhouse.sources.schemas import STAMP
 from tallyhouse.sql_definitions import definition
 from tests.awkward_data import STAMPS
 from tests.support import (
+    NO_BROADCASTS,
     StoppedOnPurpose,
     as_frame,
     assert_same,
     data_files,
     rows_of,
     run_sql,
+    session_settings,
     stamp,
     stop_after_update,
     to_arrow,
@@ -35,7 +37,8 @@ def test_merging_late_and_replayed_batches_gives_the_current_rows(spark, folders
     log = DataFolder(spark, folders["awkward"]).log("budget_transactions")
     stored = CurrentTransactions(place)
     for stamps in (STAMPS[2:4], [], STAMPS[5:], [*STAMPS[:2], STAMPS[4]]):
-        stored.merge(log.where(F.col(STAMP).isin(stamps)))
+        with session_settings(spark, NO_BROADCASTS):
+            stored.merge(log.where(F.col(STAMP).isin(stamps)))
 
     before = data_files(stored.table.rows)
     assert stored.merge(log).isEmpty()

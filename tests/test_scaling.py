@@ -13,9 +13,7 @@ from tallyhouse.silver import ledger
 from tallyhouse.silver.snapshot import Snapshot
 from tallyhouse.sources import schemas
 from tallyhouse.sql_definitions import definition
-from tests.support import assert_same, run_sql, session_settings
-
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tests.support import NO_BROADCASTS, assert_same, run_sql, session_settings
 
 
 @pytest.fixture

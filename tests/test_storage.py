@@ -1,5 +1,6 @@
 """Keyed tables and the shared scratch folder."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ import pytest
 from tallyhouse.maintenance.keyed_table import SIGN, KeyedTable
 from tallyhouse.operators.frames import literal_frame
 from tallyhouse.storage.scratch import materialize, new_folder, shared_folder
-from tests.support import data_files, rows_of
+from tests.support import NO_BROADCASTS, data_files, rows_of, session_settings
 
 SCHEMA = "key string, value int, part int"
 
@@ -43,9 +44,13 @@ def test_a_batch_tried_again_keeps_its_first_changes(spark, table):
     assert ("a", 11, 1) in rows_of(table.read())
 
 
-def test_rows_are_found_by_key_in_any_partition(spark, table):
-    keys = literal_frame(spark, [("c",), (None,), ("unknown",)], "key string")
-    assert rows_of(table.rows_with_keys_of(keys)) == [(None, 2, 1), ("c", 3, 2)]
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["small", "large"])
+@pytest.mark.parametrize("keys", [["key"], ["key", "part"]])
+def test_rows_are_found_by_key_in_any_partition(spark, table, keys, settings):
+    wanted = literal_frame(spark, [("c", 2), (None, 1), ("unknown", 9)], "key string, part int")
+    with session_settings(spark, settings):
+        found = replace(table, keys=keys).rows_with_keys_of(wanted.select(keys))
+    assert rows_of(found) == [(None, 2, 1), ("c", 3, 2)]
 
 
 def test_only_files_that_spark_reads_count_as_data(place):
