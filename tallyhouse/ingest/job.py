@@ -8,6 +8,7 @@ responses failed. The job works in this order:
 3. Note the runs as finished, so that later starts pass over them.
 
 A stop at any point loses nothing: the unfinished runs land again, and silver drops the repeats.
+A run's responses must be captured together, as any that come after step 3 are passed over too.
 """
 
 import logging

@@ -58,9 +58,7 @@ def _double(state: DataFrame) -> DataFrame:
     ``least`` is the least node jumped over. It ends up the same all around a cycle, and so names
     the cycle for every node that jumps onto it.
     """
-    jumps = project(
-        state, via="node", onward=F.struct("ancestor", "root", "depth", "least")
-    )
+    jumps = project(state, via="node", onward=F.struct("ancestor", "root", "depth", "least"))
     climbing = F.isnotnull("ancestor")
     # Nodes that have arrived look themselves up, so that they don't pile up under a null key.
     joined = lookup(state.withColumn("via", F.coalesce("ancestor", "node")), jumps, ["via"], "left")

@@ -1,11 +1,15 @@
 """The command line, from arguments to tables and exit codes."""
 
+from collections import defaultdict
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from tallyhouse.cli import main
-from tests.support import rows_of, stamp, write_folder
+from tallyhouse.plans.selection import select
+from tallyhouse.sql_definitions import definition
+from tests.support import assert_same, rows_of, run_sql, sample_folder, stamp, write_folder
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -64,6 +68,41 @@ def test_exit_code_tells_of_a_blocking_test(data_dir, tmp_path, tests, code, bui
     assert Path(data_dir, "silver", "silver_budget_targets").exists() == built
 
 
+def write_legacy_files(folder, name, rows):
+    """A file per ingest month, each with whatever types pandas infers for that batch."""
+    folder.mkdir(exist_ok=True)
+    batches = defaultdict(list)
+    for row in rows:
+        batches[row["_ingested_at"][:6]].append(row)
+    for month, batch in batches.items():
+        pd.DataFrame(batch).to_parquet(folder / f"{name}_{month}.parquet", index=False)
+
+
+def test_a_warehouse_is_built_from_migrated_legacy_files_alone(spark, tmp_path):
+    sample, warehouse_dir = sample_folder("sf0.001"), str(tmp_path / "warehouse")
+    exports = {
+        ("budget", "b_budgets"): "budget_headers",
+        ("budget", "b_accounts"): "budget_accounts",
+        ("budget", "b_category_groups"): "budget_groups",
+        ("budget", "b_categories"): "budget_categories",
+        ("budget", "b_payees"): "budget_payees",
+        ("budget", "b_transactions"): "budget_transactions",
+        ("time", "time_entries"): "time_entries",
+        ("sensor", "sensor_any_name"): "sensor_states",
+    }
+    for (source, name), log in exports.items():
+        write_legacy_files(tmp_path / source, name, run_sql(sample, f"FROM {log}").to_pylist())
+    for source in ("budget", "time", "sensor"):
+        assert main(["migrate", source, str(tmp_path / source), warehouse_dir]) == 0
+
+    selectors = ["+gold_expenses", "gold_net_worth", "silver_time_entries", "silver_sensor_states"]
+    options = ["--as-of", "2026-09-03", "--tests", "report", "--select", *selectors]
+    assert main(["build", warehouse_dir, *options]) == 0
+    for model in select(selectors):
+        built = spark.read.parquet(f"{warehouse_dir}/{model.layer}/{model.name}")
+        assert_same(built, run_sql(sample, definition(model.name)))
+
+
 def test_help_lists_the_queries(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
