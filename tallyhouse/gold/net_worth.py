@@ -54,11 +54,16 @@ def _monthly_activity(
         ["budget_id", "account_id", "year_month"],
         activity=exact_total(to_milliunits("amount")),
     )
-    open_accounts = accounts.where("is_closed IS NOT TRUE").drop("ingested_at")
-    of_open = lookup(by_account, open_accounts, ["budget_id", "account_id"])
-    named = lookup(of_open, budgets, ["budget_id"]).withColumnsRenamed(
-        {"account_name": "account", "note": "account_note", "budget_name": "budget"}
+    open_accounts = project(
+        accounts.where("is_closed IS NOT TRUE"),
+        "budget_id",
+        "account_id",
+        "account_type",
+        account="account_name",
+        account_note="note",
     )
+    of_open = lookup(by_account, open_accounts, ["budget_id", "account_id"])
+    named = lookup(of_open, project(budgets, "budget_id", budget="budget_name"), ["budget_id"])
     monthly = summarize(named, [*_SERIES, "year_month"], activity=F.sum("activity"))
     first_month = F.min("year_month").over(per_key(_SERIES))
     return monthly.withColumn("is_first", F.col("year_month") == first_month)
