@@ -5,6 +5,7 @@ a task and a crowded one is spread over many. Each query travels to the shards o
 it probes, where :mod:`~tallyhouse.llm.dimension_scan` reads no more of a candidate than it must.
 """
 
+import math
 from functools import partial
 from itertools import pairwise
 
@@ -41,7 +42,7 @@ def nearest_neighbours(
     recall: float = 0.97,
     significance: float = 0.002,
     trial_queries: int = 256,
-    shard_size: int = 8192,
+    max_shard_size: int = 8192,
 ) -> DataFrame:
     """The ``k`` indexed rows with the largest inner product found for each query.
 
@@ -49,7 +50,7 @@ def nearest_neighbours(
     take part, and none finds the row with its own id. At most ``trial_queries`` of them are first
     answered by brute force over all rows. All then probe as many lists as it takes to reach a share
     ``recall`` of those true neighbours. ``significance`` bounds the chance that one test of a
-    partial distance abandons a true neighbour.
+    partial distance abandons a true neighbour. A task holds about ``max_shard_size`` rows at most.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, which is exact in double
     precision on the original vectors. Ties go to the smaller id. A query always probes enough
@@ -61,6 +62,8 @@ def nearest_neighbours(
     if count := asked.count():
         probes = _lists_needed(index, draw(asked, count, trial_queries), k, recall)
 
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    shard_size = min(max_shard_size, max(_TILE, math.ceil(offsets[-1] / cores)))
     route = partial(_route, geometry, offsets, shard_size, probes, k)
     start, end = (F.get(F.lit(offsets.tolist()), F.col("list") + step) for step in (0, 1))
     slot = start + F.pmod(F.xxhash64("vec_id"), end - start)

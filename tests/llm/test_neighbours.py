@@ -38,7 +38,7 @@ def test_recall_and_scores_against_brute_force(spark, make):
     frame = embeddings(spark, enumerate(vectors.tolist()))
     index = build_index(frame, sample_size=1000)
     queries = frame.where("vec_id % 10 = 0")
-    found = nearest_neighbours(index, queries, trial_queries=60, shard_size=700)
+    found = nearest_neighbours(index, queries, trial_queries=60, max_shard_size=400)
     rows, hits = rows_of(found), 0
     for number, query in enumerate(range(0, 3000, 10)):
         scores = (vectors * vectors[query]).sum(axis=1)
