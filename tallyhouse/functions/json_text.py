@@ -1,9 +1,9 @@
 """Read JSON text strictly: text that is not one valid JSON value has no members.
 
 None of Spark's parsers does that alone. All stop after the first value, so the text is parsed
-inside an array, in front of a known last element. ``from_json`` recovers from errors, so the
-variant parser is used, which does not. That one refuses objects which repeat a key, though they
-are valid; only such texts take a slower way.
+inside an array, in front of a last element that it cannot know. ``from_json`` recovers from
+errors, so the variant parser is used, which does not. That one refuses some valid texts: very
+large ones, and objects that repeat a key. Only those take a slower way, which has no size limit.
 """
 
 from pyspark.sql import Column
@@ -12,14 +12,23 @@ from pyspark.sql.types import DataType
 
 from tallyhouse.functions.columns import ColumnOrName
 
-_END = "end of text"
+# The tokens of JSON. Nothing is ever given back, so matching takes linear time and no stack.
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_ONLY_TOKENS = rf"\A(?:[ \t\r\n\[\]{{}}:,]++|{_STRING}|{_NUMBER}|true|false|null)*+\z"
+
+_NO_LIMITS = {"maxStringLen": str(2**31 - 1)}
 _SURROGATE_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
 
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether the text is valid JSON as a whole. Null and empty text are not."""
-    enclosed = _enclose(text)
-    return _is_whole(F.try_parse_json(enclosed)) | _is_valid_with_any_keys(enclosed)
+    return _is_whole(text, _as_variant(text)) | _is_valid_at_any_size(text)
+
+
+def parse_json(text: ColumnOrName, schema: DataType | str) -> Column:
+    """A text that is known to be valid as a value of ``schema``, however long its strings are."""
+    return F.from_json(text, schema, _NO_LIMITS)
 
 
 def read_json(text: ColumnOrName, schema: DataType) -> Column:
@@ -28,14 +37,14 @@ def read_json(text: ColumnOrName, schema: DataType) -> Column:
     A member declared as a string takes any value; objects and arrays arrive as JSON text. Any
     other member is null if its value is of another kind.
     """
-    enclosed = _enclose(text)
 
     def value_in(parsed: Column) -> Column:
-        value = F.when(_is_whole(parsed), F.try_variant_get(parsed, "$[0]", schema.simpleString()))
-        return value.when(_is_valid_with_any_keys(enclosed), F.from_json(text, schema))
+        first = F.try_variant_get(parsed, "$[0]", schema.simpleString())
+        value = F.when(_is_whole(text, parsed), first)
+        return value.when(_is_valid_at_any_size(text), parse_json(text, schema))
 
     # Passing the parsed text through a one-element array lets it be used twice but made once.
-    return F.transform(F.array(F.try_parse_json(enclosed)), value_in)[0]
+    return F.transform(F.array(_as_variant(text)), value_in)[0]
 
 
 def member_as_json(text: ColumnOrName, name: str, value: ColumnOrName) -> Column:
@@ -48,18 +57,29 @@ def member_as_json(text: ColumnOrName, name: str, value: ColumnOrName) -> Column
     return F.when(compact.rlike(r"\A[\[{]"), in_order).when(compact != "null", compact)
 
 
-def _enclose(text: ColumnOrName) -> Column:
-    return F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
+def _end_mark(text: ColumnOrName) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _as_variant(text: ColumnOrName) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _end_mark(text), F.lit("]")))
 
 
-def _is_whole(parsed: Column) -> Column:
-    return F.equal_null(F.try_variant_get(parsed, "$[1]", "string"), F.lit(_END))
+def _is_whole(text: ColumnOrName, parsed: Column) -> Column:
+    return F.equal_null(F.try_variant_get(parsed, "$[1]", "string"), _end_mark(text))
+
+
+def _is_valid_at_any_size(text: ColumnOrName) -> Column:
+    """Check the structure with a lenient parser that keeps nothing, and the spelling by pattern.
+
+    A text that closed the array around it would have the same length whatever followed.
+    """
 
+    def has_length(ending: str, length: int) -> Column:
+        enclosed = F.concat(F.lit("["), text, F.lit(ending))
+        return F.equal_null(F.json_array_length(enclosed), F.lit(length))
 
-def _is_valid_with_any_keys(enclosed: Column) -> Column:
-    """Check the structure with a lenient parser, and the spelling with objects made arrays."""
-    is_well_formed = F.equal_null(F.json_array_length(enclosed), F.lit(2))
-    return is_well_formed & _is_whole(F.try_parse_json(F.translate(enclosed, "{:}", "[,]")))
+    return has_length(",0]", 2) & has_length("]", 1) & F.rlike(text, F.lit(_ONLY_TOKENS))
 
 
 def _unescape_surrogates(json: Column) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tallyhouse.functions.json_text import parse_json
 from tallyhouse.operators.frames import project
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources import schemas
@@ -57,7 +58,7 @@ def budget_detail_rows(documents: DataFrame, table: BronzeTable) -> DataFrame:
 def budget_rows(documents: DataFrame) -> BronzeRows:
     """Split budget documents into their eight tables."""
     headers = listed_records(documents, "budget_list.data.budgets")
-    own_id = F.from_json("record", record("id"))["id"]
+    own_id = parse_json("record", record("id"))["id"]
     return {
         schemas.BUDGETS: as_bronze_rows(headers, schemas.BUDGETS, _budget_id=own_id),
         **{table: budget_detail_rows(documents, table) for table in _DETAIL_TABLES},
@@ -72,7 +73,7 @@ def _category_month_rows(documents: DataFrame) -> DataFrame:
         "request_key",
         "run_stamp",
         month_position=POSITION,
-        parent=F.from_json("record", record("month", categories=RECORDS)),
+        parent=parse_json("record", record("month", categories=RECORDS)),
     )
     records = listed_records(months, "parent.categories").withColumn(
         POSITION, nested_position("month_position", POSITION)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField
 
 from tallyhouse.functions.columns import ColumnOrName
-from tallyhouse.functions.json_text import is_json
+from tallyhouse.functions.json_text import is_json, parse_json
 from tallyhouse.operators.frames import compute_once, project
 from tallyhouse.sources.schemas import POSITION, RESPONSE_ID, STAMP, UNDECLARED, WHOLE, BronzeTable
 
@@ -48,7 +48,7 @@ def open_envelopes(
     own = responses.where(F.col("source") == source)
     usable_endpoint = F.when(F.col("verdict") == "usable", F.col("endpoint"))
     parsed = {
-        endpoint: F.when(usable_endpoint == endpoint, F.from_json("body", envelope))
+        endpoint: F.when(usable_endpoint == endpoint, parse_json("body", envelope))
         for endpoint, envelope in envelopes.items()
     }
     return compute_once(with_verdict(own), **parsed).drop("body")
@@ -75,9 +75,9 @@ def as_bronze_rows(records: DataFrame, table: BronzeTable, **context: ColumnOrNa
         RESPONSE_ID: "response_id",
         POSITION: F.col(POSITION).cast("bigint"),
     }
-    members = F.from_json("record", "map<string, string>")
+    members = parse_json("record", "map<string, string>")
     rows = project(records, members=members, **context, **lineage)
-    declared = ", ".join(f"'{name}'" for name in table.members.names)
+    declared = ", ".join(f"'{name}'" for name in (*table.members.names, *table.split_off))
     return rows.selectExpr(
         *map(_typed_member, table.members),
         *table.context,

@@ -40,12 +40,14 @@ class BronzeTable:
     """An append-only log of the versions of one kind of record.
 
     ``context`` names the text columns that come from the request or the enclosing document.
+    ``split_off`` names the members that are left out because they land in a table of their own.
     """
 
     source: str
     entity: str
     members: StructType
     context: tuple[str, ...] = ()
+    split_off: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
@@ -64,8 +66,8 @@ class BronzeTable:
         return extended(self.stamped, **added)
 
 
-def _budget_table(entity: str, **members: DataType) -> BronzeTable:
-    return BronzeTable("budget", entity, record(**members), ("_budget_id",))
+def _budget_table(entity: str, split_off: tuple[str, ...] = (), **members: DataType) -> BronzeTable:
+    return BronzeTable("budget", entity, record(**members), ("_budget_id",), split_off)
 
 
 def _ledger_table(entity: str, *members: str) -> BronzeTable:
@@ -139,6 +141,7 @@ TRANSACTIONS = _budget_table(
 )
 MONTHS = _budget_table(
     "months",
+    split_off=("categories",),
     month=TEXT,
     note=TEXT,
     income=WHOLE,
