@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.functions.parsing import is_finite
 
 MILLIUNITS_PER_UNIT = 1000
 EXACT_WHOLE = "decimal(38,0)"
@@ -39,8 +40,13 @@ def to_milliunits(units: ColumnOrName) -> Column:
 
 
 def to_cents(number: ColumnOrName) -> Column:
-    """A double as a decimal rounded to cents, or null if it is not finite."""
-    return as_column(number).try_cast("decimal(28,2)")
+    """A double as a decimal rounded to cents, or null if it is not finite.
+
+    An amount of more than 36 digits cannot be summed exactly, and fails the job.
+    """
+    number = as_column(number)
+    too_large = F.raise_error(F.concat(F.lit("Amount too large: "), number.cast("string")))
+    return F.coalesce(number.try_cast("decimal(38,2)"), F.when(is_finite(number), too_large))
 
 
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:

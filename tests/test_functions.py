@@ -85,6 +85,7 @@ def mutations_of_json(count):
         end = start + chance.choice([0, 0, 1, 2, 100])
         yield whole[:start] + chance.choice(["", *" ,:{}[]\"'\\\n0a"]) + whole[end:]
     yield from ["", " ", "null", "5", '"x"', "1,2", "1],[2", "{'a': 1}", '{"a": "1", "a": "2"}']
+    yield from ['{"a":1},"end of text"] junk', "1,0] [1", "1] [1", "[01]", "[1.]", "[truefalse]"]
 
 
 def test_json_is_valid_exactly_when_python_agrees(spark):
@@ -114,6 +115,18 @@ def test_member_of_another_kind_spoils_no_other(spark):
     assert evaluate(spark, member, expected) == expected
 
 
+def test_json_beyond_the_limits_of_the_variant_parser_is_valid(spark):
+    long_string = F.expr("""'{"a": "' || repeat('x', 21000000 + id) || '"}'""")
+    text = project(spark.range(1), text=long_string)
+    length = F.length(read_json("text", record("a"))["a"])
+    cut_off = F.expr("left(text, 21000003)")
+    assert tuple(text.select(is_json("text"), is_json(cut_off), length).first()) == (
+        True,
+        False,
+        21_000_000,
+    )
+
+
 def test_member_as_json_is_compact_and_unescaped(spark):
     values = [[{"z": "é🎁", "a": "\\uD83C\\uDF81"}], [], "[text", 5, {"tags": "inner"}]
     expected = {
@@ -139,8 +152,10 @@ def test_totals_do_not_overflow(spark):
 
 
 def test_cents_are_rounded_and_finite(spark):
-    expected = {0.1: Decimal("0.10"), -2.675: Decimal("-2.68"), math.inf: None, 1e300: None}
+    expected = {0.1: Decimal("0.10"), -2.675: Decimal("-2.68"), math.inf: None, 1e27: 10**27}
     assert evaluate(spark, money.to_cents, expected, "double") == expected
+    with pytest.raises(Exception, match="Amount too large"):
+        evaluate(spark, money.to_cents, [1e300], "double")
 
 
 @pytest.mark.parametrize(
