@@ -1,7 +1,7 @@
 """Segment budgets by how their spending divides among category groups, with k-means.
 
 Users name their groups freely, so there may be more names than a dense vector can hold. MLlib
-clusters the profiles by their shares of the heaviest names. Lloyd's steps on the full, sparse
+clusters the profiles with all names hashed into a fixed width. Lloyd's steps on the full, sparse
 profiles then carry on from there, as joins and sums, until the clusters stand.
 """
 
@@ -16,7 +16,7 @@ from tallyhouse.operators.frames import literal_frame, project, summarize
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize, materialize_and_measure
 
-SEEDING_NAMES = 64
+HASHED_WIDTH = 256
 SEEDS = (1, 2, 3, 4, 5)
 
 # The clusters stand when at most this share of the budgets is nearer to another cluster's mean.
@@ -43,20 +43,18 @@ def spending_profiles(expenses: DataFrame, groups: DataFrame) -> DataFrame:
     return project(shares, "budget_id", "name", share=ratio("spend", "all_spend"))
 
 
-def segment(profiles: DataFrame, clusters: int, seeding_names: int = SEEDING_NAMES) -> DataFrame:
+def segment(profiles: DataFrame, clusters: int, hashed_width: int = HASHED_WIDTH) -> DataFrame:
     """Give each budget a ``cluster``, and its ``distance`` to that cluster's mean profile.
 
     No cluster is empty. There are fewer than asked for only if there are fewer distinct profiles.
     """
     profiles = materialize(profiles)
-    weights = summarize(profiles, ["name"], weight=F.sum("share"))
-    axes = [row.name for row in weights.orderBy(F.desc("weight"), "name").take(seeding_names)]
-    if not axes:
+    if profiles.isEmpty():
         return literal_frame(profiles.sparkSession, [], _SEGMENTS)
 
     own, least = F.get("squared", "cluster"), F.array_min("squared")
     is_misplaced = own > least + _ROUNDING
-    assigned = _first_clusters(profiles, axes, clusters)
+    assigned = _first_clusters(profiles, hashed_width, clusters)
     while True:
         measured, used = _distances_to_means(profiles, assigned)
         measured, found = materialize_and_measure(
@@ -74,12 +72,21 @@ def segment(profiles: DataFrame, clusters: int, seeding_names: int = SEEDING_NAM
         assigned = project(measured, "budget_id", cluster=F.coalesce(moved, "cluster"))
 
 
-def _first_clusters(profiles: DataFrame, axes: list[str], clusters: int) -> DataFrame:
-    """The best of a few k-means fits to the shares of the given names."""
-    shares = (total(F.when(F.col("name") == axis, F.col("share"))) for axis in axes)
-    vectors = materialize(
-        summarize(profiles, ["budget_id"], features=array_to_vector(F.array(*shares)))
-    )
+def hashed_vectors(profiles: DataFrame, width: int) -> DataFrame:
+    """Each budget's ``features``. Every name adds its share, with a sign, where it hashes."""
+    place = F.pmod(F.xxhash64("name"), F.lit(width)).cast("int")
+    sign = 1 - 2 * F.getbit(F.xxhash64("name"), F.lit(63))
+    placed = project(profiles, "budget_id", place=place, share=sign * F.col("share"))
+    sums = summarize(placed, ["budget_id", "place"], share=F.sum("share"))
+    shares = F.map_from_entries(F.collect_list(F.struct("place", "share")))
+    dense = F.expr(f"transform(sequence(0, {width - 1}), place -> nvl(shares[place], 0D))")
+    budgets = summarize(sums, ["budget_id"], shares=shares)
+    return project(budgets, "budget_id", features=array_to_vector(dense))
+
+
+def _first_clusters(profiles: DataFrame, width: int, clusters: int) -> DataFrame:
+    """The best of a few k-means fits to the :func:`hashed_vectors`."""
+    vectors = materialize(hashed_vectors(profiles, width))
 
     def fit(seed: int) -> KMeansModel:
         # The default solver fails on dense data that has fewer distinct points than clusters.

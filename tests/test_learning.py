@@ -159,9 +159,15 @@ def profile_frame(spark, shares):
     return literal_frame(spark, rows, "budget_id string, name string, share double")
 
 
-def test_names_beyond_the_seeding_still_shape_the_clusters(spark):
+def test_every_name_counts_in_the_seeding(spark):
+    shares = {f"b{n}": {"common": 0.75, f"rare {n}": 0.25} for n in range(300)}
+    vectors = profiles.hashed_vectors(profile_frame(spark, shares), 64).collect()
+    assert len(vectors) == 300 and all(row.features.norm(1) != 0.75 for row in vectors)
+
+
+def test_names_that_collide_in_the_seeding_still_shape_the_clusters(spark):
     shares = {f"b{n:02}": {"common": 0.5, f"rare {n % 3}": 0.5} for n in range(12)}
-    segments = profiles.segment(profile_frame(spark, shares), clusters=5, seeding_names=1)
+    segments = profiles.segment(profile_frame(spark, shares), clusters=5, hashed_width=1)
     assert_sound_clusters(segments, shares, 3)
 
 
