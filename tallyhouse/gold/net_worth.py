@@ -11,6 +11,7 @@ from tallyhouse.operators.frames import project, summarize
 from tallyhouse.operators.joins import join_nulls_equal, lookup
 from tallyhouse.operators.latest import per_key
 from tallyhouse.operators.series import fill_gaps, running_total
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.storage.scratch import materialize
 
 _SERIES = ("account", "account_type", "account_note", "budget")
@@ -37,9 +38,11 @@ def net_worth(
 
     is_named = F.isnotnull("account") & F.isnotnull("budget")
     copies = F.greatest(F.when(is_named, F.col("active_series")), F.lit(1))
-    repeated = rows.where("year_month >= first_month").withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), copies))
-    )
+    # The rows of a shared name multiply next. Spark cannot foresee that, so they are dealt out to
+    # a stated number of tasks, which it does not merge again.
+    tasks = shuffle_partitions(rows.sparkSession)
+    dealt = rows.where("year_month >= first_month").repartition(tasks, *_SERIES, "year_month")
+    repeated = dealt.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
     balance = F.when(is_named, to_units("balance")).otherwise(0.0)
     return project(repeated, *_SERIES, "year_month", balance=balance)
 

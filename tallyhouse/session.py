@@ -29,6 +29,14 @@ def start_session(
     return builder.config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The parallelism that the session asks of shuffles. A local one defaults to its cores."""
+    asked = spark.conf.get("spark.sql.shuffle.partitions", None)
+    if asked is None and runs_locally(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def runs_locally(spark: SparkSession) -> bool:
     """Whether the session's tasks all run in its own process, not on a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"
