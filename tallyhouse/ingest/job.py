@@ -5,10 +5,11 @@ responses failed. The job works in this order:
 
 1. Append the usable responses to bronze, also those of failed runs.
 2. Save the marks of the clean runs. A failed run moves none, so what it missed is fetched again.
-3. Note the runs as finished, so that later starts pass over them.
+3. Note the responses as taken, so that later starts pass over them.
 
-A stop at any point loses nothing: the unfinished runs land again, and silver drops the repeats.
-A run's responses must be captured together, as any that come after step 3 are passed over too.
+A stop at any point loses nothing: responses not yet noted land again, and silver drops the
+repeats. A response may come after its run was finished. It then lands alone, and the marks are
+worked out again from those that held before that run, since it may no longer be clean.
 """
 
 import logging
@@ -21,15 +22,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import read_stamp
 from tallyhouse.ingest.marks import MarkStore
-from tallyhouse.operators.frames import summarize
+from tallyhouse.operators.frames import literal_frame, project, summarize
+from tallyhouse.operators.joins import having_keys_of, join_nulls_equal
 from tallyhouse.sources import bronze
 from tallyhouse.sources.documents import BronzeRows
 from tallyhouse.sources.responses import has_failed
+from tallyhouse.sources.schemas import RESPONSE_ID, STAMP
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_RESPONSE = ("run_stamp", "response_id")
+_TAKEN = "run_stamp string, response_id bigint, failed boolean"
+
 
 @dataclass(frozen=True)
 class Runs:
@@ -76,7 +82,7 @@ class Ingest:
         return MarkStore(self.warehouse, self.source.name)
 
     def run(self, runs_per_commit: int = 100) -> dict[str, int]:
-        """Land all unfinished runs and return how many responses failed in each.
+        """Work through the :meth:`pending_stamps`, and return how many responses failed in each.
 
         A backlog is taken in stamp order, ``runs_per_commit`` at a time. That only sets how much
         work a stop can undo.
@@ -90,11 +96,23 @@ class Ingest:
         return failures
 
     def pending_stamps(self) -> list[str]:
-        """The stamps of the runs not finished yet, earliest first. A malformed one is an error."""
-        runs = self.responses.where(F.col("source") == self.source.name).select("run_stamp")
-        timed = runs.distinct().select(read_stamp("run_stamp"), "run_stamp").collect()
-        finished = set(self._finished_runs.child_names())
-        return [stamp for _, stamp in sorted(timed) if stamp not in finished]
+        """The runs with new responses, and all that the marks must take in, earliest first.
+
+        A malformed stamp is an error.
+        """
+        own = self.responses.where(F.col("source") == self.source.name).select(*_RESPONSE)
+        known = join_nulls_equal(own, self._taken(), _RESPONSE, "left")
+        runs = summarize(known, ["run_stamp"], has_grown=F.bool_or(F.isnull("failed")))
+        timed = sorted(runs.select(read_stamp("run_stamp"), "*").collect())
+        grown = [stamp for _, stamp, has_grown in timed if has_grown]
+        if self.source.advance is None:
+            return grown
+        settled = self.marks.last_run_before(min(grown, default=None))
+        return [stamp for _, stamp, _ in timed if stamp > settled]
+
+    def finished_runs(self) -> dict[str, int]:
+        """How many responses failed in each run that this or an earlier start has taken."""
+        return dict(summarize(self._taken(), ["run_stamp"], failed=F.count_if("failed")).collect())
 
     @contextmanager
     def opened(self, stamps: Sequence[str]) -> Iterator[Runs]:
@@ -108,18 +126,40 @@ class Ingest:
             documents.unpersist()
 
     def land(self, runs: Runs) -> None:
-        """Append the runs' records to bronze."""
-        bronze.append(self.warehouse, self.source.split(runs.documents))
+        """Append the runs' records to bronze, apart from those that an earlier start landed.
+
+        A response that landed nothing then may do so now, as a history does once a late list
+        labels its entity.
+        """
+        tables, earlier = self.source.split(runs.documents), self._taken(runs)
+        if not earlier.isEmpty():
+            origin = [STAMP, RESPONSE_ID]
+            landed = self.source.split(having_keys_of(runs.documents, earlier, _RESPONSE))
+            for table, rows in landed.items():
+                origins = rows.select(*origin).distinct()
+                tables[table] = join_nulls_equal(tables[table], origins, origin, "left_anti")
+        bronze.append(self.warehouse, tables)
 
     def commit(self, runs: Runs) -> None:
-        """Save the marks of the clean ones among landed runs, then note all as finished."""
-        if self.source.advance is not None and runs.clean_stamps:
-            self.marks.save(self.source.advance(self.marks.load(self.responses), runs))
+        """Save the marks of the clean ones among landed runs, then note their responses."""
+        if self.source.advance is not None:
+            marks = self.marks.as_before(min(runs.failures), self.responses)
+            marks = self.source.advance(marks, runs) if runs.clean_stamps else marks
+            self.marks.save(marks, runs.failures)
         for stamp, failed in sorted(runs.failures.items()):
             if failed:
                 logger.warning("%s run %s failed in %d responses", self.source.name, stamp, failed)
-            (self._finished_runs / stamp).touch()
+        judged = project(runs.documents, *_RESPONSE, failed=has_failed())
+        new = join_nulls_equal(judged, self._taken(runs).drop("failed"), _RESPONSE, "left_anti")
+        new.write.parquet(self._taken_folder.path, "append")
+
+    def _taken(self, runs: Runs | None = None) -> DataFrame:
+        """The responses that have been noted as taken, of all runs or of the given ones."""
+        if not self._taken_folder.has_data():
+            return literal_frame(self.warehouse.spark, [], _TAKEN)
+        taken = self._taken_folder.read(_TAKEN)
+        return taken if runs is None else taken.where(F.col("run_stamp").isin(list(runs.failures)))
 
     @property
-    def _finished_runs(self) -> Location:
-        return self.warehouse.state(self.source.name) / "finished_runs"
+    def _taken_folder(self) -> Location:
+        return self.warehouse.state(self.source.name) / "taken"

@@ -6,6 +6,7 @@ never an error. It asks for a full load, which is safe because silver drops repe
 """
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -67,12 +68,23 @@ def captured_marks(responses: DataFrame, sources: tuple[str, ...] = MARKED_SOURC
     )
 
 
+@dataclass(frozen=True)
+class _Version:
+    """Saved marks, and the first and last run that they took in; empty texts if not known."""
+
+    folder: Location
+    first_run: str = ""
+    last_run: str = ""
+
+
 @dataclass(frozen=True)
 class MarkStore:
     """One source's marks in a warehouse.
 
     Each save writes a new numbered version and then marks it complete. A job that stops halfway
     thus leaves the version before in force, and nothing is overwritten while it is being read.
+    Earlier versions also let runs be judged again. A ``dormant`` mark is not in force, and is only
+    carried along in case its key comes back.
     """
 
     warehouse: Warehouse
@@ -80,29 +92,48 @@ class MarkStore:
 
     def saved(self) -> DataFrame | None:
         """The marks saved last, if any have been. Corrupt ones are logged and read as empty."""
-        for name in reversed(self._folder.child_names()):
-            if (self._folder / name / _COMPLETE).exists():
-                return self._read(self._folder / name)
-        return None
+        version = self._version()
+        return None if version is None else _in_force(self._read(version.folder))
 
     def load(self, responses: DataFrame) -> DataFrame:
         """The marks in force: the last saved, or else those captured with ``responses``."""
-        saved = self.saved()
-        if saved is None:
-            return captured_marks(responses, (self.source,)).drop("source", "full_load")
-        return saved
-
-    def save(self, marks: DataFrame) -> None:
-        """Put ``marks`` in force, in place of all stored ones. An absent column is null."""
+        return _in_force(self.as_before(None, responses))
+
+    def as_before(self, stamp: str | None, responses: DataFrame) -> DataFrame:
+        """The newest marks, dormant ones included, on which no run from ``stamp`` on has acted."""
+        version = self._version(stamp)
+        if version is None:
+            return captured_marks(responses, (self.source,)).to(self._no_marks().schema)
+        return self._read(version.folder)
+
+    def last_run_before(self, stamp: str | None) -> str:
+        """The last run that the marks :meth:`as_before` that stamp took in; else empty text."""
+        version = self._version(stamp)
+        return "" if version is None else version.last_run
+
+    def save(self, marks: DataFrame, runs: Collection[str] = ()) -> None:
+        """Put ``marks``, which follow from some ``runs``, in force. An absent column is null."""
         numbers = [int(name) for name in self._folder.child_names() if name.isdecimal()]
         version = self._folder / f"{max(numbers, default=0) + 1:09d}"
         version.replace(union_all([self._no_marks(), marks]))
-        (version / _COMPLETE).touch()
+        span = [min(runs), max(runs)] if runs else []
+        (version / "-".join([_COMPLETE, *span])).touch()
 
     @property
     def _folder(self) -> Location:
         return self.warehouse.state(self.source) / "marks"
 
+    def _version(self, before: str | None = None) -> _Version | None:
+        for name in reversed(self._folder.child_names()):
+            for marker in (self._folder / name).child_names():
+                if marker.startswith(_COMPLETE):
+                    version = _Version(self._folder / name, *marker.split("-")[1:])
+                    if before is None or version.last_run < before:
+                        return version
+                    # Older versions that took in the same runs were overruled by this one.
+                    before = min(before, version.first_run)
+        return None
+
     def _read(self, version: Location) -> DataFrame:
         try:
             stored = self.warehouse.spark.read.parquet(version.path, mergeSchema=True)
@@ -112,4 +143,8 @@ class MarkStore:
             return self._no_marks()
 
     def _no_marks(self) -> DataFrame:
-        return literal_frame(self.warehouse.spark, [], MARKS_SCHEMA)
+        return literal_frame(self.warehouse.spark, [], f"{MARKS_SCHEMA}, dormant boolean")
+
+
+def _in_force(marks: DataFrame) -> DataFrame:
+    return marks.where("dormant IS NOT TRUE").drop("dormant")

@@ -37,8 +37,9 @@ def ingest_ledger(
 ) -> DataFrame:
     """Land pages of accounting objects and advance one high-water mark per entity."""
     ingest = _ingest(ledger.LEDGER, spark, data_dir, warehouse_dir)
-    marks_before = ingest.marks.load(ingest.responses)
-    failures = ingest.run()
+    ingest.run()
+    failures = ingest.finished_runs()
+    marks_before = ingest.marks.as_before(min(failures, default=None), ingest.responses)
     return ledger.landing_report(_landed(ingest, schemas.LEDGER_TABLES), failures, marks_before)
 
 
@@ -84,9 +85,11 @@ def validate_responses(
     return validation.validate(DataFolder(spark, data_dir).responses(), quarantine)
 
 
-def budget_delta_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_delta_changes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Preview what the captured budget documents would change in the landed transactions."""
-    layer = Bronze.open(spark, data_dir)
+    layer = Bronze.open(spark, data_dir, warehouse_dir)
     pending = budget_detail_rows(budget_documents(layer.data.responses()), schemas.TRANSACTIONS)
     return budget.pending_changes(layer.read(schemas.TRANSACTIONS), pending)
 
@@ -133,9 +136,10 @@ def sensor_catch_up_window(
     data_dir: str,
     paused_at: str = defaults.SENSORS_PAUSED_AT,
     now: datetime = defaults.SENSORS_RESUME_AT,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Each sensor entity's catch-up window after a pause, and its next resume mark."""
-    states = Bronze.open(spark, data_dir).read(schemas.SENSOR_STATES)
+    states = Bronze.open(spark, data_dir, warehouse_dir).read(schemas.SENSOR_STATES)
     return sensors.catch_up_windows(states, paused_at, now)
 
 

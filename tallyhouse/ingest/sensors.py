@@ -18,7 +18,7 @@ LOOK_BACK = timedelta(days=30)
 
 
 def _advance(stored: DataFrame, runs: Runs) -> DataFrame:
-    """Marks for the entities that the last clean run labels; all others are dropped."""
+    """Marks for the entities that the last clean run labels. Those of all others go dormant."""
     last_run = runs.clean_stamps[-1]
     documents = runs.clean_documents()
     reported = project(
@@ -38,7 +38,7 @@ def _advance(stored: DataFrame, runs: Runs) -> DataFrame:
         mark_at=F.max("mark_at"),
         is_labelled=F.bool_or("is_labelled"),
     )
-    return marks.where("is_labelled").drop("is_labelled")
+    return project(marks, "mark_key", "mark_at", dormant=F.isnull("is_labelled"))
 
 
 SENSOR = Source("sensor", sensor_documents, sensor_rows, _advance)

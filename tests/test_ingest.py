@@ -13,8 +13,11 @@ from tallyhouse.ingest.marks import MARKS_SCHEMA, MarkStore
 from tallyhouse.ingest.sources import SOURCES
 from tallyhouse.operators.frames import literal_frame
 from tallyhouse.sources import bronze, schemas
+from tallyhouse.storage.scratch import materialize_as_table
 from tests.support import as_frame, data_files, rows_of, stamp
 
+NOON = "2026-01-01T12:00:00Z"
+
 
 def responses(spark, *rows):
     names = ("source", "endpoint", "request_key", "run_stamp", "status", "body")
@@ -154,3 +157,60 @@ def test_a_second_ledger_extract_finds_nothing(spark, folders, warehouse):
     extracted = queries.ledger_delta_extract(spark, folders["awkward"], warehouse.root.path).count()
     assert sum(bronze.landed(warehouse, t).count() for t in schemas.LEDGER_TABLES) == extracted > 0
     assert queries.ledger_delta_extract(spark, folders["awkward"], warehouse.root.path).isEmpty()
+
+
+def test_a_late_response_lands_once_and_its_run_is_judged_again(spark, warehouse):
+    def start(*rows):
+        ingest = Ingest(SOURCES["budget"], responses(spark, *rows), warehouse)
+        ingest.run(runs_per_commit=1)
+        landed = rows_of(bronze.landed(warehouse, schemas.TRANSACTIONS), "id")
+        return [key for (key,) in landed], ingest.marks.saved().first().cursor
+
+    rows = [detail(1, 10, {"id": "t1"}), detail(2, 20, {"id": "t2"})]
+    assert start(*rows) == (["t1", "t2"], 20)
+    rows.append(detail(1, 11, {"id": "late"}))
+    assert start(*rows) == (["late", "t1", "t2"], 20)
+    rows.append(detail(2, 21, status=500))
+    assert start(*rows) == start(*rows) == (["late", "t1", "t2"], 11)
+
+
+def labels(day, *entities):
+    return "sensor", "entity_list", None, stamp(day), 200, list(entities)
+
+
+def history(day, entity):
+    return "sensor", "state_history", entity, stamp(day), 200, [[{"last_updated": NOON}]]
+
+
+def test_a_history_lands_when_a_late_list_labels_its_entity(spark, warehouse):
+    rows = [labels(1, "a"), history(1, "a"), history(1, "b")]
+    for captured in (rows, [*rows, labels(1, "b")]):
+        Ingest(SOURCES["sensor"], responses(spark, *captured), warehouse).run()
+    landed = bronze.landed(warehouse, schemas.SENSOR_STATES)
+    assert rows_of(landed, "_requested_entity") == [("a",), ("b",)]
+
+
+@pytest.mark.parametrize("runs_per_commit", [1, 2, 100])
+def test_a_mark_outlasts_a_run_that_does_not_label_it(spark, warehouse, runs_per_commit):
+    captured = responses(spark, labels(1, "a"), history(1, "a"), labels(2, "b"), labels(3, "a"))
+    ingest = Ingest(SOURCES["sensor"], captured, warehouse)
+    ingest.run(runs_per_commit)
+    assert rows_of(ingest.marks.saved()) == [("a", None, datetime(2026, 1, 1, 12))]
+
+
+def test_the_ledger_report_covers_the_runs_of_earlier_starts(spark, folders, warehouse):
+    first, second = (
+        rows_of(queries.ingest_ledger(spark, folders["awkward"], warehouse.root.path))
+        for _ in range(2)
+    )
+    assert first == second != []
+
+
+def test_months_land_without_their_categories_and_long_texts_land_whole(spark, warehouse):
+    month = {"month": "2026-01-01", "note": "x" * 21_000_000, "categories": [{"id": "c"}], "new": 1}
+    body = {"data": {"budget": {"months": [month]}}}
+    captured = responses(spark, ("budget", "budget_detail", "b1", stamp(1), 200, body))
+    assert Ingest(SOURCES["budget"], materialize_as_table(captured), warehouse).run()[stamp(1)] == 0
+    landed = bronze.landed(warehouse, schemas.MONTHS).selectExpr("length(note)", "_undeclared")
+    assert tuple(landed.first()) == (21_000_000, {"new": "1"})
+    assert bronze.landed(warehouse, schemas.CATEGORY_MONTHS).count() == 1
