@@ -37,6 +37,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def fingerprint(frame: DataFrame) -> str:
+    """A digest of a frame's columns and rows, whatever the order of the rows."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
+    described = F.concat_ws(",", F.lit(frame.schema.simpleString()), F.sum(row_hash).cast("string"))
+    return frame.agg(F.md5(described)).first()[0]
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, such as a job's status lines, as a DataFrame that needs no Python worker."""
     struct = StructType.fromDDL(schema)

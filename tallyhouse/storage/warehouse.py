@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from tallyhouse.storage.files import Location
+from tallyhouse.storage.published import PublishedTable
 from tallyhouse.storage.scratch import new_folder
 
 
@@ -32,6 +33,11 @@ class Warehouse:
         """A derived table."""
         return self.root / layer / name
 
+    def published(self, layer: str, name: str, dated_by: str | None = None) -> PublishedTable:
+        """A derived table that is replaced as a whole."""
+        staging = self.root / "staging" / layer / name
+        return PublishedTable(self.table(layer, name), staging, dated_by)
+
     def state(self, source: str) -> Location:
         """What a source's ingest remembers between runs."""
         return self.root / "state" / source
