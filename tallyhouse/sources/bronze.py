@@ -2,7 +2,9 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +14,9 @@ from tallyhouse.functions.json_text import read_json
 from tallyhouse.functions.parsing import stamp_month
 from tallyhouse.operators.frames import literal_frame, project, union_all
 from tallyhouse.sources import schemas
-from tallyhouse.sources.data_folder import DataFolder, MissingSourceError
+from tallyhouse.sources.data_folder import LANDED_LOGS, DataFolder
 from tallyhouse.sources.documents import BronzeRows, activity_rows, time_documents
+from tallyhouse.sources.drift import FILE_COLUMNS, MissingSourceError, list_files, read_files
 from tallyhouse.sources.schemas import POSITION, STAMP, BronzeTable
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -55,12 +58,16 @@ def append(warehouse: Warehouse, batch: BronzeRows, regroup: bool = False) -> No
     map_concurrently(warehouse.spark, append_table, batch)
 
 
-def landed(warehouse: Warehouse, table: BronzeTable) -> DataFrame:
-    """The rows appended to a table in this warehouse; none if nothing has been."""
+def landed(warehouse: Warehouse, table: BronzeTable, before: str | None = None) -> DataFrame:
+    """The rows appended to a table in this warehouse, or only those stamped ``before`` a stamp."""
     folder = warehouse.bronze(table.source, table.entity)
     if not folder.has_data():
         return literal_frame(warehouse.spark, [], table.stored.toDDL())
-    return folder.read(table.stored).drop(INGEST_MONTH)
+    rows = folder.read(table.stored)
+    if before is not None:
+        last_month = date.fromisoformat(before[:8]).replace(day=1)
+        rows = rows.where((F.col(INGEST_MONTH) <= last_month) & (F.col(STAMP) < before))
+    return rows.drop(INGEST_MONTH)
 
 
 def ledger_table_rows(records: DataFrame, table: BronzeTable) -> DataFrame:
@@ -89,9 +96,9 @@ class Bronze:
     cutoff: str | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> "Bronze":
-        """Bronze of a data folder that is also the root of its warehouse, if it has one."""
-        return cls(DataFolder(spark, data_dir), Warehouse.open(spark, data_dir))
+    def open(cls, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> "Bronze":
+        """Bronze of a data folder and its warehouse, which by default is that same folder."""
+        return cls(DataFolder(spark, data_dir), Warehouse.open(spark, warehouse_dir or data_dir))
 
     def before(self, stamp: str) -> "Bronze":
         """Bronze as it stood just before a stamp."""
@@ -115,12 +122,36 @@ class Bronze:
         ]
         return self._combine(lambda: self.data.log(name), new_rows)
 
+    def plan_sheet(self) -> DataFrame:
+        """The plan that was last loaded into the warehouse, or else that of the data folder."""
+        loaded = self.warehouse.published("seeds", "budget_plan")
+        return loaded.read() if loaded.folder.exists() else self.data.plan_sheet()
+
+    def files(self, table: BronzeTable) -> DataFrame:
+        """The listing of a table's files, with whether each ``is_history`` or has been landed."""
+        spark = self.data.spark
+        folders = (one.bronze(table.source, table.entity) for one in self._holders(table))
+        listings = [(list_files(spark, folder.path), False) for folder in folders]
+        if table in _HISTORY_LOGS:
+            with suppress(MissingSourceError):
+                listings.append((self.data.files(_HISTORY_LOGS[table]), True))
+        listings.append((literal_frame(spark, [], FILE_COLUMNS), False))
+        return union_all(files.withColumn("is_history", F.lit(flag)) for files, flag in listings)
+
+    def read_files(self, table: BronzeTable, files: DataFrame) -> DataFrame:
+        """The versions in some of a table's :meth:`files`."""
+        parts = [read_files(files.where("NOT is_history"), table.stored)]
+        if table in _HISTORY_LOGS:
+            log = read_files(files.where("is_history"), LANDED_LOGS[_HISTORY_LOGS[table]])
+            parts.append(_as_table_rows(log, table))
+        return self._cut_off(parts)
+
+    def _holders(self, table: BronzeTable) -> list[Warehouse]:
+        warehouses = {self.warehouse, Warehouse.open(self.data.spark, self.data.path)}
+        return [one for one in warehouses if one.bronze(table.source, table.entity).has_data()]
+
     def _landed(self, table: BronzeTable) -> list[DataFrame]:
-        return [
-            landed(warehouse, table)
-            for warehouse in {self.warehouse, Warehouse.open(self.data.spark, self.data.path)}
-            if warehouse.bronze(table.source, table.entity).has_data()
-        ]
+        return [landed(warehouse, table, self.cutoff) for warehouse in self._holders(table)]
 
     def _combine(self, history: Callable[[], DataFrame], new_rows: list[DataFrame]) -> DataFrame:
         try:
@@ -139,12 +170,15 @@ class Bronze:
         if table == schemas.ACTIVITIES:
             lists = self.data.responses().where("endpoint = 'activities'")
             return activity_rows(time_documents(lists))
-        log = self.data.log(_HISTORY_LOGS[table])
-        if table in schemas.LEDGER_TABLES:
-            return ledger_table_rows(log, table)
-        if table == schemas.CATEGORY_MONTHS:
-            return _month_categories(log)
-        return log.drop("categories") if table == schemas.MONTHS else log
+        return _as_table_rows(self.data.log(_HISTORY_LOGS[table]), table)
+
+
+def _as_table_rows(log: DataFrame, table: BronzeTable) -> DataFrame:
+    if table in schemas.LEDGER_TABLES:
+        return ledger_table_rows(log, table)
+    if table == schemas.CATEGORY_MONTHS:
+        return _month_categories(log)
+    return log.drop(*table.split_off)
 
 
 def _as_log_rows(rows: DataFrame, table: BronzeTable) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType
 
 from tallyhouse.sources import schemas
+from tallyhouse.sources.drift import MissingSourceError, list_files, read_table
 from tallyhouse.sources.plan_sheet import with_date_headers
 from tallyhouse.sources.schemas import STAMP, TEXT, WHOLE, extended, record
 from tallyhouse.storage.files import Location
@@ -36,10 +37,6 @@ RESPONSES = record(
 )
 
 
-class MissingSourceError(FileNotFoundError):
-    """An input has no files at all. That is an error, never an empty table."""
-
-
 @dataclass(frozen=True)
 class DataFolder:
     """Tables stored as ``<path>/<name>.parquet``, each a file or a folder of files.
@@ -52,8 +49,12 @@ class DataFolder:
     relocated: Mapping[str, str] = field(default_factory=dict)
 
     def log(self, name: str) -> DataFrame:
-        """One of the :data:`LANDED_LOGS`, read with its declared schema."""
-        return self._locate(name).read(LANDED_LOGS[name])
+        """One of the :data:`LANDED_LOGS`, in its declared schema however its files drift."""
+        return read_table(self.spark, self._locate(name).path, LANDED_LOGS[name])
+
+    def files(self, name: str) -> DataFrame:
+        """The listing of a table's files."""
+        return list_files(self.spark, self._locate(name).path)
 
     def responses(self) -> DataFrame:
         """The captured answers of the sources, and the marks stored before they were fetched."""

@@ -1,14 +1,20 @@
 """Read Parquet files whose columns and physical types differ from batch to batch.
 
 Writers that infer a schema per batch store an all-null column as integers, a whole number with
-gaps as doubles, and leave out columns that no record had. Spark refuses to read such files
-together, even with ``mergeSchema``. Here the executors read each file's footer, files of one
-layout are scanned together, and each scan is brought to the declared schema.
+gaps as doubles, and leave out columns that no record had. Files are first tried together, with
+their footers merged. Where types conflict, the executors find each file's layout, and files of one
+layout are scanned together. Every scan is brought to the declared schema.
+
+Files are only ever opened through Spark. Their list stays a table, and is worked through in
+batches of bounded size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain, islice
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -21,76 +27,148 @@ from pyspark.sql.types import (
     IntegralType,
     MapType,
     StringType,
+    StructField,
     StructType,
 )
 
 from tallyhouse.functions.parsing import read_flag, read_number
-from tallyhouse.operators.frames import project, union_all
-from tallyhouse.sources.data_folder import MissingSourceError
+from tallyhouse.operators.frames import literal_frame, project, union_all
+from tallyhouse.sources.schemas import UNDECLARED
+from tallyhouse.storage.scratch import new_folder
 
+FILES_PER_BATCH = 10_000
 
-def read_drifted(
-    spark: SparkSession, folder: str, schema: StructType, pattern: str = "*.parquet"
-) -> DataFrame:
-    """All rows of the matching files under a folder, as one table of the declared schema."""
-    layouts = file_layouts(spark, folder, pattern)
-    if not layouts:
-        raise MissingSourceError(f"No files like {pattern} at {folder}")
-    return read_by_layout(spark, layouts, schema)
+# What a listing says of each file.
+FILE_COLUMNS = "path string, length bigint, modificationTime timestamp"
 
+_NESTED = (StructType, ArrayType, MapType)
 
-def file_layouts(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> dict[str, str]:
-    """The path of each matching file, with a digest of its column names and physical types.
 
-    Only footers are read. What comes back is a line per file, as in Spark's own file listing.
-    """
+class MissingSourceError(FileNotFoundError):
+    """An input has no files at all. That is an error, never an empty table."""
 
-    # Defined here so that it travels with the job and executors need not import this package.
-    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from urllib.parse import quote
 
-        from pyarrow import fs, parquet
+def read_drifted(
+    spark: SparkSession, folder: str, schema: StructType, pattern: str = "*.parquet"
+) -> DataFrame:
+    """All rows of the matching files anywhere under a folder, in the declared schema."""
+    files = list_files(spark, folder, pattern)
+    if files.isEmpty():
+        raise MissingSourceError(f"No files like {pattern} at {folder}")
+    return read_files(files, schema)
 
-        def layout(path: str) -> str:
-            uri = quote(path, safe=":/@").replace("s3a://", "s3://", 1)
-            file_system, inner_path = fs.FileSystem.from_uri(uri)
-            columns = parquet.read_metadata(inner_path, filesystem=file_system).schema
-            return repr(sorted((c.path, c.physical_type, str(c.logical_type)) for c in columns))
 
-        for batch in batches:
-            layouts = pa.array(map(layout, batch["path"].to_pylist()), pa.string())
-            yield batch.append_column("layout", layouts)
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet file or table, which may be partitioned and may drift, in the declared schema."""
+    rows = _read_together(spark, [path], schema)
+    return read_files(list_files(spark, path), schema, basePath=path) if rows is None else rows
+
 
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The :data:`FILE_COLUMNS` of the matching files anywhere under a folder."""
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    footers = files.select("path").mapInArrow(read_footers, "path string, layout string")
-    return dict(footers.select("path", F.md5("layout")).collect())
+    return files.select(*StructType.fromDDL(FILE_COLUMNS).names)
 
 
-def read_by_layout(spark: SparkSession, layouts: dict[str, str], schema: StructType) -> DataFrame:
-    """Read the files of :func:`file_layouts` with one scan per distinct layout."""
-    groups: dict[str, list[str]] = {}
-    for path, layout in sorted(layouts.items()):
-        groups.setdefault(layout, []).append(path)
-    return union_all(conform(spark.read.parquet(*paths), schema) for paths in groups.values())
+def read_files(
+    files: DataFrame, schema: StructType, files_per_batch: int = FILES_PER_BATCH, **options: str
+) -> DataFrame:
+    """All rows of the listed files. Several batches are gathered in the shared folder first."""
+    spark = files.sparkSession
+    paths = (path for (path,) in files.select("path").hint("rebalance").toLocalIterator())
+    batches = iter(lambda: list(islice(paths, files_per_batch)), [])
+    parts = (_read_batch(spark, batch, schema, **options) for batch in batches)
+    leading = list(islice(parts, 2))
+    if len(leading) < 2:
+        return leading[0] if leading else literal_frame(spark, [], schema.toDDL())
+    gathered = new_folder(spark, "conformed")
+    for part in chain(leading, parts):
+        part.write.parquet(gathered.path, "append")
+    return gathered.read(schema)
 
 
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     """Bring a frame to a schema by column name, in any case.
 
-    Absent columns and values that don't fit become null; undeclared columns are left out.
+    Absent columns and values that don't fit become null. Other columns go into the map of
+    undeclared members as text if the schema has that map, and are otherwise left out.
     """
-    found = {field.name.lower(): field for field in frame.schema}
-    columns = {}
-    for wanted in schema:
-        field = found.get(wanted.name.lower())
+    if frame.schema == schema:
+        return frame
+
+    def converted(field: StructField | None, wanted: DataType) -> Column:
         if field is None:
-            columns[wanted.name] = F.lit(None).cast(wanted.dataType)
-        else:
-            value = F.col(f"`{field.name}`")
-            columns[wanted.name] = _convert(value, field.dataType, wanted.dataType)
+            return F.lit(None).cast(wanted)
+        return _convert(F.col(f"`{field.name}`"), field.dataType, wanted)
+
+    found = {field.name.lower(): field for field in frame.schema}
+    columns = {
+        wanted.name: converted(found.pop(wanted.name.lower(), None), wanted.dataType)
+        for wanted in schema
+    }
+    if UNDECLARED in columns and found:
+        pairs = ((F.lit(field.name), converted(field, StringType())) for field in found.values())
+        extras = F.map_filter(F.create_map(*chain(*pairs)), lambda _, value: value.isNotNull())
+        columns[UNDECLARED] = F.coalesce(F.map_concat(columns[UNDECLARED], extras), extras)
     return project(frame, **columns)
 
 
+def _read_together(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, **options: str
+) -> DataFrame | None:
+    """One scan of all the paths, unless their types conflict."""
+    try:
+        rows = spark.read.options(**options).parquet(*paths, mergeSchema=True)
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        return None
+    # Spark's reader matches the fields within a column by name, where a cast goes by position.
+    declared = {field.name.lower(): field.dataType for field in schema}
+    as_read = StructType()
+    for field in rows.schema:
+        wanted = declared.get(field.name.lower())
+        is_nested = isinstance(wanted, _NESTED) and isinstance(field.dataType, type(wanted))
+        as_read.add(field.name, wanted if is_nested else field.dataType)
+    if as_read != rows.schema:
+        rows = spark.read.options(**options).schema(as_read).parquet(*paths)
+    return conform(rows, schema)
+
+
+def _read_batch(
+    spark: SparkSession, paths: list[str], schema: StructType, **options: str
+) -> DataFrame:
+    rows = _read_together(spark, paths, schema, **options)
+    if rows is None:
+        groups = _by_layout(spark, paths)
+        rows = union_all(_read_together(spark, group, schema, **options) for group in groups)
+    return rows
+
+
+def _by_layout(spark: SparkSession, paths: list[str]) -> list[list[str]]:
+    """Group files by their column names and physical types. Spark takes files of up to 2 GB."""
+
+    # Defined here so that it travels with the job and executors need not import this package.
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import parquet
+
+        def layout(footer: bytes) -> str:
+            columns = parquet.read_metadata(pa.BufferReader(b"PAR1" + footer)).schema
+            return repr(sorted((c.path, c.physical_type, str(c.logical_type)) for c in columns))
+
+        for batch in batches:
+            layouts = pa.array(map(layout, batch["footer"].to_pylist()), pa.string())
+            yield pa.record_batch({"path": batch["path"], "layout": layouts})
+
+    # A file ends with its footer, the footer's length in four bytes from the lowest, and a mark.
+    length_bytes = F.concat(*(F.substring("content", -5 - place, 1) for place in range(4)))
+    length = F.conv(F.hex(length_bytes), 16, 10).cast("int") + 8
+    files = spark.read.load(paths, "binaryFile")
+    footers = project(files, "path", footer=F.substring("content", -length, length))
+    layouts = footers.mapInArrow(describe, "path string, layout string")
+    return [group for _, group in layouts.groupBy("layout").agg(F.collect_list("path")).collect()]
+
+
 def _convert(value: Column, found: DataType, wanted: DataType) -> Column:
     match found, wanted:
         case StringType(), IntegralType():

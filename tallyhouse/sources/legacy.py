@@ -1,11 +1,9 @@
 """Move a flat legacy bronze folder, where only file names tell entities apart, into a warehouse."""
 
 import logging
-import re
 from collections.abc import Iterable
-from posixpath import basename
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import map_concurrently
@@ -13,8 +11,9 @@ from tallyhouse.functions.json_text import is_json
 from tallyhouse.functions.parsing import stamp_month
 from tallyhouse.operators.frames import project, summarize, union_all
 from tallyhouse.sources import bronze, schemas
-from tallyhouse.sources.drift import file_layouts, read_by_layout
-from tallyhouse.sources.schemas import STAMP, BronzeTable
+from tallyhouse.sources.drift import list_files, read_files
+from tallyhouse.sources.schemas import STAMP, UNDECLARED, BronzeTable
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -51,25 +50,32 @@ _NESTED_MEMBERS = {
 def migrate(legacy_dir: str, source: str, warehouse: Warehouse) -> None:
     """Copy a source's legacy files into one table per entity, divided by ingest month.
 
-    Drifted columns are brought to their declared types. The legacy files stay as they are.
-    Tables that an earlier attempt finished are skipped, so a migration can be started again.
+    Drifted columns are brought to their declared types, and undeclared ones are kept as text in
+    the map of such members. The legacy files stay as they are. Tables that an earlier attempt
+    finished are skipped, so a migration can be started again.
     """
     spark = warehouse.spark
     tables = [table for table in FILE_NAMES if table.source == source]
-    files = _sort_by_table(file_layouts(spark, legacy_dir), tables)
+    listing = list_files(spark, legacy_dir, "*.parquet")
+    files = materialize(listing.withColumn("entity", _entity_of_file(tables)))
+    groups = summarize(files, ["entity"], files=F.count("*"), example=F.min("path"))
+    found = {group.entity: group for group in groups.collect()}
+    if strays := found.get(None):
+        message = "%s is named for no entity; %d such files are not migrated"
+        logger.warning(message, strays.example, strays.files)
 
     def migrate_table(table: BronzeTable) -> None:
         done = warehouse.state(source) / "migrated" / table.entity
         if done.exists():
             logger.warning("%s has been migrated before and is skipped", table.name)
             return
-        rows = read_by_layout(spark, files[table], table.stamped)
+        rows = read_files(files.where(F.col("entity") == table.entity), table.stored)
         if table in schemas.LEDGER_TABLES:
             rows = _with_payload(rows, table)
         bronze.append(warehouse, {table: rows}, regroup=True)
         done.touch()
 
-    map_concurrently(spark, migrate_table, files)
+    map_concurrently(spark, migrate_table, [table for table in tables if table.entity in found])
 
 
 def budget_inventory(warehouse: Warehouse) -> DataFrame:
@@ -91,18 +97,30 @@ def budget_inventory(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _sort_by_table(
-    layouts: dict[str, str], tables: Iterable[BronzeTable]
-) -> dict[BronzeTable, dict[str, str]]:
-    patterns = {table: re.compile(FILE_NAMES[table] + r"\.parquet") for table in tables}
-    files: dict[BronzeTable, dict[str, str]] = {}
-    for path, layout in layouts.items():
-        table = next((t for t, name in patterns.items() if name.fullmatch(basename(path))), None)
-        if table is None:
-            logger.warning("%s is named for no entity and is not migrated", path)
-        else:
-            files.setdefault(table, {})[path] = layout
-    return files
+def member_inventory(warehouse: Warehouse) -> DataFrame:
+    """For each member of the ledger tables, declared or not: how often and when it had a value."""
+
+    def values(table: BronzeTable) -> DataFrame:
+        names = table.members.names
+        declared = F.map_from_arrays(F.lit(names), F.array(*names))
+        members = F.coalesce(F.map_concat(declared, UNDECLARED), declared)
+        rows = bronze.landed(warehouse, table).withColumn("entity", F.lit(table.entity))
+        return rows.select("entity", "Id", STAMP, F.explode(members).alias("member", "value"))
+
+    return summarize(
+        union_all(map(values, schemas.LEDGER_TABLES)).where("value IS NOT NULL"),
+        ["entity", "member"],
+        filled_rows=F.count("*"),
+        record_count=F.count_distinct("Id"),
+        first_stamp=F.min(STAMP),
+        last_stamp=F.max(STAMP),
+    )
+
+
+def _entity_of_file(tables: Iterable[BronzeTable]) -> Column:
+    name = F.substring_index("path", "/", -1)
+    patterns = {table.entity: rf"\A{FILE_NAMES[table]}\.parquet\z" for table in tables}
+    return F.coalesce(*(F.when(name.rlike(fits), entity) for entity, fits in patterns.items()))
 
 
 def _with_payload(rows: DataFrame, table: BronzeTable) -> DataFrame:

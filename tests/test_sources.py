@@ -8,12 +8,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.plans.build import Status, load_plan_csv
+from tallyhouse.plans.build import Status, build_table, load_plan_csv
 from tallyhouse.silver import budget, ledger
 from tallyhouse.sources import bronze, legacy, schemas
 from tallyhouse.sources.bronze import Bronze
-from tallyhouse.sources.data_folder import MissingSourceError
-from tallyhouse.sources.drift import read_drifted
+from tallyhouse.sources.drift import MissingSourceError, list_files, read_drifted, read_files
 from tallyhouse.sources.plan_sheet import plan_overview, read_plan_csv
 from tallyhouse.sources.schemas import FLAG, REAL, WHOLE, record
 from tests.support import data_files, rows_of, stamp
@@ -117,3 +116,27 @@ def test_migrated_ledger_objects_reach_silver(warehouse, tmp_path):
         ("1", 'Ash "&" Oak', 12.5, '{"not": "nested"}'),
         ("2", None, None, None),
     ]
+
+
+def test_migration_keeps_undeclared_columns(warehouse, tmp_path):
+    landed = {"_ingested_at": [stamp(1)]}
+    write_parquet(tmp_path / "flat" / "b_payees_1.parquet", id=["1"], rank=[7], **landed)
+    write_parquet(tmp_path / "flat" / "b_payees_2.parquet", id=[2], where=[{"x": 1}], **landed)
+    legacy.migrate(str(tmp_path / "flat"), "budget", warehouse)
+    payees = bronze.landed(warehouse, schemas.PAYEES).select("id", "_undeclared")
+    assert dict(payees.collect()) == {"1": {"rank": "7"}, "2": {"where": '{"x":1}'}}
+
+
+def test_many_files_are_read_in_bounded_batches(spark, tmp_path):
+    for number in range(7):
+        write_parquet(tmp_path / f"{number}.parquet", n=[[int, float, str][number % 3](number)])
+    rows = read_files(list_files(spark, str(tmp_path)), record(n=WHOLE), files_per_batch=3)
+    assert rows_of(rows) == [(number,) for number in range(7)]
+
+
+def test_silver_is_built_from_drifted_history(spark, tmp_path):
+    landed, folder = {"_budget_id": ["b"], "_ingested_at": [stamp(1)]}, "budget_payees.parquet"
+    for key, account in {"1": pa.array([None], pa.int32()), "2": ["a"]}.items():
+        write_parquet(tmp_path / folder / key, id=[key], transfer_account_id=account, **landed)
+    payees = build_table(spark, str(tmp_path), None, "silver_payees")
+    assert rows_of(payees, "payee_id", "transfer_account_id") == [("1", None), ("2", "a")]
