@@ -1,34 +1,42 @@
 """Work out the signed changes that a batch makes to a stored table of versions or of totals."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
+from tallyhouse.maintenance.appended_table import AppendedTable
 from tallyhouse.maintenance.keyed_table import SIGN, KeyedTable, entering, leaving
 from tallyhouse.operators.frames import project, summarize, union_all
 from tallyhouse.operators.latest import per_key
-from tallyhouse.silver.versions import newest
+from tallyhouse.silver.versions import newest, precedence
 
 
-def version_changes(table: KeyedTable, versions: DataFrame) -> DataFrame:
+def version_changes(
+    table: AppendedTable, versions: DataFrame, ties: Sequence[str] = ()
+) -> DataFrame:
     """The newest of ``versions`` for each key enters if it is newer than the stored row.
 
     That row then leaves. Late and replayed versions are not newer and so change nothing.
-    ``versions`` has at least the table's columns, one of which is ``ingested_at``.
+    ``versions`` has at least the table's columns, among them ``ingested_at`` and the ``ties``.
     """
-    arriving = entering(newest(versions, table.keys).select(*table.columns))
+    arriving = entering(newest(versions, table.keys, ties).select(*table.columns))
     if not table.is_stored():
         return arriving
     rivals = leaving(table.rows_with_keys_of(versions)).unionByName(arriving)
 
-    def ingest_time(sign: int) -> Column:
-        return F.min(F.when(F.col(SIGN) == sign, F.col("ingested_at"))).over(per_key(table.keys))
+    def standing(sign: int) -> Column:
+        own = F.when(F.col(SIGN) == sign, F.struct(*precedence(rivals, ties)))
+        return F.min(own).over(per_key(table.keys))
 
-    is_newer = F.coalesce(ingest_time(1) > ingest_time(-1), F.lit(True))
+    is_newer = F.coalesce(standing(1) > standing(-1), F.lit(True))
     return rivals.withColumn("_is_newer", is_newer).where("_is_newer").drop("_is_newer")
 
 
-def total_changes(table: KeyedTable, contributions: DataFrame, count: str) -> DataFrame:
+def total_changes(
+    table: AppendedTable | KeyedTable, contributions: DataFrame, count: str
+) -> DataFrame:
     """Add entering ``contributions`` to the stored totals, and take leaving ones off.
 
     ``contributions`` has the table's keys, a sign and a column for each of its sums, and is read

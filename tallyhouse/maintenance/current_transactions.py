@@ -1,14 +1,11 @@
 """A stored table of current transactions that takes in new bronze without rereading the old."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import month_of
 from tallyhouse.functions.money import to_units
+from tallyhouse.maintenance.appended_table import AppendedTable
 from tallyhouse.maintenance.changes import version_changes
-from tallyhouse.maintenance.keyed_table import KeyedTable
 from tallyhouse.operators.frames import project
 from tallyhouse.silver.snapshot import transaction_facts
 from tallyhouse.silver.versions import with_ingest_time
@@ -16,29 +13,23 @@ from tallyhouse.storage.files import Location
 
 TRANSACTION_KEY = ("budget_id", "transaction_id")
 
-_UNDATED = date(1970, 1, 1)
-
 
 def storable_versions(bronze_rows: DataFrame) -> DataFrame:
-    """Typed bronze transactions with the ``month`` to store each under.
-
-    Edits seldom reach far into the past, so a batch falls into few months.
-    """
-    month = F.coalesce(month_of("transaction_date"), F.lit(_UNDATED))
-    return transaction_facts(with_ingest_time(bronze_rows)).withColumn("month", month)
+    """Typed bronze transactions, each with the ``month`` of its date."""
+    facts = transaction_facts(with_ingest_time(bronze_rows))
+    return facts.withColumn("month", month_of("transaction_date"))
 
 
 class CurrentTransactions:
     """The newest version of every transaction merged so far, deleted ones included."""
 
     def __init__(self, folder: Location) -> None:
-        self.table = KeyedTable(
+        self.table = AppendedTable(
             folder,
             "budget_id string, transaction_id string, transaction_date date, milliunits bigint,"
             " account_id string, payee_id string, category_id string, cleared_status string,"
             " is_deleted boolean, ingested_at timestamp_ntz, month date",
             TRANSACTION_KEY,
-            partition="month",
         )
 
     def merge(self, bronze_rows: DataFrame, batch: int | str | None = None) -> DataFrame:

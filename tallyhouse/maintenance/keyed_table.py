@@ -1,4 +1,8 @@
-"""A partitioned Parquet table that is updated by key, one batch of changes at a time."""
+"""A partitioned Parquet table that is updated by key, one batch of changes at a time.
+
+It suits totals by day or month, of which a batch touches few. For keys that are scattered over
+the whole table, see :mod:`~tallyhouse.maintenance.appended_table`.
+"""
 
 import uuid
 from collections.abc import Sequence
@@ -8,8 +12,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.frames import literal_frame, project
-from tallyhouse.operators.joins import fits_broadcast, having_keys_of, join_nulls_equal
+from tallyhouse.operators.frames import literal_frame
+from tallyhouse.operators.joins import having_keys_of, join_nulls_equal
 from tallyhouse.storage.files import Location
 
 # In a set of changes: 1 for a row that enters the table, -1 for a stored row that leaves it.
@@ -64,20 +68,9 @@ class KeyedTable:
         return [value for (value,) in rows.select(self.partition).distinct().collect()]
 
     def rows_with_keys_of(self, other: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``other``.
-
-        A large table's whole rows are read only from the partitions that hold such keys. Unless
-        the keys name their partition, those are found by a join on nothing but a hash of the key.
-        """
-        stored = self.read()
-        if not fits_broadcast(stored):
-            holders = other
-            if self.partition not in self.keys:
-                key_hash = F.xxhash64(*self.keys)
-                hashes = project(stored, self.partition, key_hash=key_hash)
-                holders = having_keys_of(hashes, project(other, key_hash=key_hash), ["key_hash"])
-            stored = self._within(stored, self.partitions_of(holders))
-        return having_keys_of(stored, other, self.keys)
+        """The stored rows whose key occurs in ``other``, which also names each key's partition."""
+        nearby = self._within(self.read(), self.partitions_of(other))
+        return having_keys_of(nearby, other, self.keys)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""

@@ -3,33 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import month_of
-from tallyhouse.functions.money import exact, to_units, total
+from tallyhouse.functions.money import exact, to_units
 from tallyhouse.maintenance.changes import total_changes
-from tallyhouse.maintenance.keyed_table import SIGN, KeyedTable, entering, leaving
-from tallyhouse.operators.frames import project, summarize
-from tallyhouse.operators.joins import having_keys_of, join_nulls_equal
-from tallyhouse.silver.budget import RECORD_KEY
-from tallyhouse.silver.snapshot import transaction_facts
-from tallyhouse.silver.versions import current
-from tallyhouse.sources.schemas import STAMP
+from tallyhouse.maintenance.current_transactions import CurrentTransactions
+from tallyhouse.maintenance.keyed_table import SIGN, KeyedTable
+from tallyhouse.operators.frames import project
+from tallyhouse.operators.joins import join_nulls_equal
 from tallyhouse.storage.files import Location
-from tallyhouse.storage.scratch import materialize
 
 _GROUP = ("budget_id", "account_id", "month")
 
-# Sorts before every stamp.
-_NO_STAMP = "0"
-
 
 class MonthlyActivity:
     """The count and sum of live, dated transactions per budget, account and month.
 
-    The table remembers the greatest stamp that it reflects, so runs must be landed whole and in
-    stamp order between refreshes. After a backfill of older stamps, :meth:`rebuild` it.
+    The totals follow the changes of a table of current transactions beside them. Bronze rows may
+    therefore come in any order and any number of times, and older ones are never needed again.
     """
 
     def __init__(self, folder: Location) -> None:
+        self.transactions = CurrentTransactions(folder / "transactions")
         self.table = KeyedTable(
             folder,
             "budget_id string, account_id string, transaction_count bigint,"
@@ -37,33 +30,22 @@ class MonthlyActivity:
             _GROUP,
             partition="month",
         )
-        self._begun = folder / "begun"
         self._finished = folder / "finished"
 
     def is_stored(self) -> bool:
-        """Whether the table has been built."""
+        """Whether any refresh has been finished."""
         return bool(self._finished.child_names())
 
-    def rebuild(self, log: DataFrame) -> None:
-        """Store the totals of a whole transaction log."""
-        totals = summarize(
-            _contributions(entering(current(log, RECORD_KEY))),
-            _GROUP,
-            transaction_count=F.count("*"),
-            milliunits=total("milliunits"),
-        )
-        self.table.overwrite(totals)
-        (self._finished / _newest_stamp(log)).touch()
-
-    def refresh(self, log: DataFrame) -> DataFrame:
-        """Take in the log's newer rows, and return the table with the ``changed`` groups flagged.
+    def refresh(self, bronze_rows: DataFrame) -> DataFrame:
+        """Take in a batch, and return the table with the groups that it ``changed`` flagged.
 
-        A refresh that was stopped is finished first, up to the stamp that it had aimed for.
+        A refresh that was stopped is finished first, from the changes that it had saved.
         """
-        begun = max(self._begun.child_names(), default=_NO_STAMP)
-        if begun > self._known_through():
-            self._advance(log, begun)
-        changes = self._advance(log, _newest_stamp(log))
+        batch = len(self._finished.child_names())
+        if self.transactions.table.last_batch() == str(batch):
+            self._take(bronze_rows.limit(0), batch)
+            batch += 1
+        changes = self._take(bronze_rows, batch)
         changed = project(changes.where(F.col(SIGN) > 0), *_GROUP, changed=F.lit(True))
         return project(
             join_nulls_equal(self.table.read(), changed, _GROUP, "left"),
@@ -73,36 +55,11 @@ class MonthlyActivity:
             changed=F.isnotnull("changed"),
         )
 
-    def _known_through(self) -> str:
-        return max(self._finished.child_names(), default=_NO_STAMP)
-
-    def _advance(self, log: DataFrame, through: str) -> DataFrame:
-        """Swap the old version of each changed transaction for its new one in the totals."""
-        known, stamp = self._known_through(), F.col(STAMP)
-        arrived = log.where((stamp > known) & (stamp <= through))
-        superseded = having_keys_of(log.where(stamp <= known), arrived, RECORD_KEY)
-        swaps = leaving(current(superseded, RECORD_KEY)).unionByName(
-            entering(current(arrived, RECORD_KEY))
-        )
-        changes = total_changes(self.table, materialize(_contributions(swaps)), "transaction_count")
-
-        (self._begun / through).touch()
-        applied = self.table.update(changes, batch=f"{known}-{through}")
-        (self._finished / through).touch()
+    def _take(self, bronze_rows: DataFrame, batch: int) -> DataFrame:
+        swaps = self.transactions.merge(bronze_rows, batch)
+        counted = swaps.where("is_deleted IS NOT TRUE AND month IS NOT NULL")
+        contributions = project(counted, *_GROUP, SIGN, milliunits=exact("milliunits"))
+        changes = total_changes(self.table, contributions, "transaction_count")
+        applied = self.table.update(changes, batch)
+        (self._finished / str(batch)).touch()
         return applied
-
-
-def _newest_stamp(log: DataFrame) -> str:
-    return log.agg(F.max(STAMP)).first()[0] or _NO_STAMP
-
-
-def _contributions(signed_versions: DataFrame) -> DataFrame:
-    facts = transaction_facts(signed_versions)
-    return project(
-        facts.where("is_deleted IS NOT TRUE AND transaction_date IS NOT NULL"),
-        "budget_id",
-        "account_id",
-        SIGN,
-        month=month_of("transaction_date"),
-        milliunits=exact("milliunits"),
-    )

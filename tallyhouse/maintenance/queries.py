@@ -6,13 +6,16 @@ Without ``warehouse_dir`` the jobs write to a new warehouse in the cluster's sha
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.defaults import ACTIVITY_STORED_BEFORE, BOOKS_CLOSED_ON
 from tallyhouse.maintenance import dumps, history
 from tallyhouse.maintenance.monthly_activity import MonthlyActivity
+from tallyhouse.operators.frames import literal_frame
+from tallyhouse.sources.arrivals import Arrivals
 from tallyhouse.sources.bronze import Bronze
 from tallyhouse.sources.data_folder import DataFolder
-from tallyhouse.sources.schemas import TIME_ENTRIES, TRANSACTIONS
+from tallyhouse.sources.schemas import STAMP, TIME_ENTRIES, TRANSACTIONS
 from tallyhouse.storage.warehouse import Warehouse
 
 
@@ -24,13 +27,20 @@ def refresh_monthly_activity(
 ) -> DataFrame:
     """Bring the stored monthly account totals up to date, and flag the groups that changed.
 
-    A warehouse that has no such table first gets it as it stood before ``stored_before``.
+    Only bronze files that no earlier refresh has taken are read, whatever their stamps. A warehouse
+    that has no such table first gets it as it stood before ``stored_before``.
     """
     bronze = Bronze(DataFolder(spark, data_dir), Warehouse.open(spark, warehouse_dir))
-    activity = MonthlyActivity(bronze.warehouse.table("maintained", "monthly_activity"))
-    if not activity.is_stored():
-        activity.rebuild(bronze.before(stored_before).read(TRANSACTIONS))
-    return activity.refresh(bronze.read(TRANSACTIONS))
+    folder = bronze.warehouse.table("maintained", "monthly_activity")
+    activity = MonthlyActivity(folder)
+    with Arrivals(bronze, TRANSACTIONS, folder / "taken").take() as rows:
+        if rows is None:
+            rows = literal_frame(spark, [], TRANSACTIONS.stamped.toDDL())
+        if not activity.is_stored():
+            is_earlier = F.equal_null(F.col(STAMP) < stored_before, F.lit(True))
+            activity.refresh(rows.where(is_earlier))
+            rows = rows.where(~is_earlier)
+        return activity.refresh(rows)
 
 
 def compact_time_entry_bronze(
@@ -39,21 +49,31 @@ def compact_time_entry_bronze(
     """Write the repeated dumps of time entries as one row per unchanged stretch, beside bronze."""
     bronze = Bronze(DataFolder(spark, data_dir), Warehouse.open(spark, warehouse_dir))
     stretches = dumps.compact(bronze.read(TIME_ENTRIES))
-    return bronze.warehouse.table("compacted", "time_entries").replace(stretches)
+    table = bronze.warehouse.published("compacted", "time_entries")
+    table.write(stretches)
+    return table.read(stretches.schema)
 
 
-def vanished_time_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def vanished_time_entries(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Time entries deleted at the source, which dumps stop listing but silver keeps."""
-    return dumps.vanished_entries(Bronze.open(spark, data_dir).read(TIME_ENTRIES))
+    return dumps.vanished_entries(Bronze.open(spark, data_dir, warehouse_dir).read(TIME_ENTRIES))
 
 
-def transaction_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_version_history(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The transaction log as versions with periods of validity, to look up any past state."""
-    return history.transaction_versions(Bronze.open(spark, data_dir).read(TRANSACTIONS))
+    bronze = Bronze.open(spark, data_dir, warehouse_dir)
+    return history.transaction_versions(bronze.read(TRANSACTIONS))
 
 
 def expense_restatements(
-    spark: SparkSession, data_dir: str, closed_on: date = BOOKS_CLOSED_ON
+    spark: SparkSession,
+    data_dir: str,
+    closed_on: date = BOOKS_CLOSED_ON,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Closed months' expenses as reported at the closing, where they differ from today's."""
-    return history.expense_restatements(Bronze.open(spark, data_dir), closed_on)
+    return history.expense_restatements(Bronze.open(spark, data_dir, warehouse_dir), closed_on)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import to_units, total
 from tallyhouse.operators.frames import project, summarize, union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.series import running_total
 from tallyhouse.sources.plan_sheet import PLAN_IDS, month_headers
 
@@ -35,6 +36,20 @@ def plan_versus_actual(plan: DataFrame, expenses: DataFrame, year: int) -> DataF
     )
 
 
+def overruns(plan: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Each budget, category and month whose expenses have passed its plan."""
+    spent = summarize(expenses, _CELL, spend=F.sum("spend"), expense_count=F.count("*"))
+    return above_plan(plan, spent).select(*_CELL, "planned", "spend", "expense_count", "overrun")
+
+
+def above_plan(plan: DataFrame, cells: DataFrame) -> DataFrame:
+    """The cells whose ``spend`` exceeds what is ``planned``, and their ``overrun``, in units."""
+    spend, planned = F.col("spend"), F.col("planned")
+    amounts = {"planned": planned, "spend": spend, "overrun": spend - planned}
+    above = lookup(cells, plan, _CELL).where(spend > planned)
+    return above.withColumns({name: to_units(amount) for name, amount in amounts.items()})
+
+
 def envelope_rollover(sheet: DataFrame, plan: DataFrame, expenses: DataFrame) -> DataFrame:
     """Carry each planned category's unspent money through the months of the sheet.
 

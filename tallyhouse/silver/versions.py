@@ -21,8 +21,13 @@ def newest(versions: DataFrame, keys: Sequence[str], ties: Sequence[str] = ()) -
     lineage, from the history, count as received first. Row order and repeats never matter, which
     is what makes it safe to land a batch twice.
     """
+    return latest(versions, keys, precedence(versions, ties))
+
+
+def precedence(versions: DataFrame, ties: Sequence[str] = ()) -> list[str]:
+    """The columns by which :func:`newest` compares versions, in turn."""
     received = [name for name in (RESPONSE_ID, POSITION) if name in versions.columns]
-    return latest(versions, keys, ["ingested_at", *ties, *received])
+    return ["ingested_at", *ties, *received]
 
 
 def current(log: DataFrame, keys: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:

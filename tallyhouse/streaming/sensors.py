@@ -25,22 +25,15 @@ _GAP_MICROS = SESSION_GAP // timedelta(microseconds=1)
 class SensorJob(StreamJob):
     """A job that remembers the reports it has seen, to know their copies.
 
-    By default it remembers for ever, and no report is too late. A ``horizon`` such as ``45 days``
-    bounds the state instead: reports that much older than the newest are forgotten and refused.
+    It remembers them for ever, on disk, so that no report is too late.
     """
 
     log = "sensor_states"
     schema = LANDED_LOGS[log]
 
-    def __init__(self, folder: Location, horizon: str | None = None) -> None:
-        super().__init__(folder)
-        self.horizon = horizon
-
     def _first_copies(self, arrivals: DataFrame, *identity: str) -> DataFrame:
         """The first row of each entity, instant ``at`` and ``identity`` with a readable time."""
         timed = compute_once(arrivals, at=read_instant("last_updated")).where("at IS NOT NULL")
-        if self.horizon is not None:
-            timed = timed.withWatermark("at", self.horizon)
         return timed.dropDuplicates(["entity_id", "at", *identity])
 
 
@@ -83,8 +76,8 @@ class HourlyStatistics(SensorJob):
     rewrites only its day.
     """
 
-    def __init__(self, folder: Location, horizon: str | None = None) -> None:
-        super().__init__(folder, horizon)
+    def __init__(self, folder: Location) -> None:
+        super().__init__(folder)
         self.hours = KeyedTable(
             folder / "hours",
             "entity_id string, hour_start timestamp, observation_count bigint,"
@@ -132,8 +125,8 @@ class MotionSessions(SensorJob):
     it. A late detection can thus lengthen an old session, or join two into one.
     """
 
-    def __init__(self, folder: Location, horizon: str | None = None) -> None:
-        super().__init__(folder, horizon)
+    def __init__(self, folder: Location) -> None:
+        super().__init__(folder)
         self.sessions = KeyedTable(
             folder / "sessions",
             "entity_id string, session_start timestamp, session_end timestamp,"

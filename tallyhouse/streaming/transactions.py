@@ -14,15 +14,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.concurrency import map_concurrently
 from tallyhouse.functions.money import exact, to_units
 from tallyhouse.gold.cash_flow import is_expense_category, is_reported
+from tallyhouse.maintenance.appended_table import AppendedTable
 from tallyhouse.maintenance.changes import total_changes, version_changes
 from tallyhouse.maintenance.current_transactions import (
     TRANSACTION_KEY,
     CurrentTransactions,
     storable_versions,
 )
-from tallyhouse.maintenance.keyed_table import SIGN, KeyedTable
-from tallyhouse.operators.frames import project
+from tallyhouse.maintenance.keyed_table import SIGN, entering, leaving
+from tallyhouse.operators.frames import fingerprint, project
 from tallyhouse.operators.joins import lookup
+from tallyhouse.reports.planning import above_plan
 from tallyhouse.silver.snapshot import Snapshot
 from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.storage.files import Location
@@ -34,9 +36,6 @@ _CATEGORY = ("budget_id", "category_id")
 _PAYEE = ("budget_id", "payee_id")
 _PLAN_CELL = (*_CATEGORY, "month")
 
-# Balances have no date to be divided by. Spark splits a large bucket over many tasks and files.
-_BALANCE_BUCKETS = 8
-
 
 class TransactionJob(StreamJob):
     """A job that takes each batch of bronze transactions into tables of its own."""
@@ -74,12 +73,11 @@ class AccountBalances(TransactionJob):
     def __init__(self, folder: Location) -> None:
         super().__init__(folder)
         self.transactions = CurrentTransactions(folder / "transactions")
-        self.balances = KeyedTable(
+        self.balances = AppendedTable(
             folder / "balances",
             "budget_id string, account_id string, transaction_count bigint,"
-            " milliunits decimal(38,0), uncleared_milliunits decimal(38,0), bucket int",
-            (*_ACCOUNT, "bucket"),
-            partition="bucket",
+            " milliunits decimal(38,0), uncleared_milliunits decimal(38,0)",
+            _ACCOUNT,
         )
 
     def take_batch(self, rows: DataFrame, batch_id: int) -> None:
@@ -90,7 +88,6 @@ class AccountBalances(TransactionJob):
             changes.where("is_deleted IS NOT TRUE"),
             *_ACCOUNT,
             SIGN,
-            bucket=F.pmod(F.xxhash64(*_ACCOUNT), F.lit(_BALANCE_BUCKETS)).cast("int"),
             milliunits=exact("milliunits"),
             uncleared_milliunits=F.when(is_uncleared, exact("milliunits")),
         )
@@ -112,8 +109,8 @@ class PlanOverruns(TransactionJob):
     """The categories whose spend in a month has passed their plan, withdrawn when it no longer has.
 
     The plan, headers, categories and payees are taken from ``snapshot`` once, when the job is
-    made. Its first batch checks all months against that plan, and later ones only the months
-    they touch. Whether a version is an expense is decided when it arrives and stored with it, so
+    made. A batch checks only the cells that it touches, unless the plan has changed since the batch
+    before. Whether a version is an expense is decided when it arrives and stored with it, so
     that undoing it takes off exactly what it added, even if a later job sees other categories.
     """
 
@@ -128,27 +125,24 @@ class PlanOverruns(TransactionJob):
         self.plan, self.categories, self.payees = map_concurrently(
             folder.spark, materialize_as_table, standing_still
         )
-        self._plan_is_applied = False
-        self.versions = KeyedTable(
+        self._plan_digest = fingerprint(self.plan)
+        self.versions = AppendedTable(
             folder / "versions",
             "budget_id string, transaction_id string, ingested_at timestamp_ntz,"
             " category_id string, milliunits bigint, is_expense boolean, month date",
             TRANSACTION_KEY,
-            partition="month",
         )
-        self.spend = KeyedTable(
+        self.spend = AppendedTable(
             folder / "spend",
             "budget_id string, category_id string, expense_count bigint, spend decimal(38,0),"
             " month date",
             _PLAN_CELL,
-            partition="month",
         )
-        self.overruns = KeyedTable(
+        self.overruns = AppendedTable(
             folder / "overruns",
             "budget_id string, category_id string, planned double, spend double,"
             " expense_count bigint, overrun double, month date",
             _PLAN_CELL,
-            partition="month",
         )
 
     def take_batch(self, rows: DataFrame, batch_id: int) -> None:
@@ -158,11 +152,13 @@ class PlanOverruns(TransactionJob):
         contributions = project(expenses, *_PLAN_CELL, SIGN, spend=-exact("milliunits"))
         moves = total_changes(self.spend, contributions, "expense_count")
         moved = self.spend.update(moves, batch_id)
-        if self._plan_is_applied:
-            self.overruns.replace_partitions(self._above_plan(), self.spend.partitions_of(moved))
+        last_batch = self.overruns.last_batch()
+        if last_batch is None or last_batch.endswith(self._plan_digest):
+            changes = above_plan(self.plan, moved)
         else:
-            self.overruns.overwrite(self._above_plan())
-            self._plan_is_applied = True
+            anew = entering(above_plan(self.plan, self.spend.read()))
+            changes = leaving(self.overruns.read()).unionByName(anew)
+        self.overruns.update(changes, f"{batch_id}-{self._plan_digest}")
 
     def result(self) -> DataFrame:
         """One row per budget, category and month that stands above its plan."""
@@ -173,13 +169,3 @@ class PlanOverruns(TransactionJob):
         versions = lookup(storable_versions(rows), self.categories, _CATEGORY, "left")
         is_expense = is_reported() & F.col("is_spending") & F.col("has_payee")
         return lookup(versions, self.payees, _PAYEE, "left").withColumn("is_expense", is_expense)
-
-    def _above_plan(self) -> DataFrame:
-        return project(
-            lookup(self.spend.read(), self.plan, _PLAN_CELL).where("spend > planned"),
-            *_PLAN_CELL,
-            planned=to_units("planned"),
-            spend=to_units("spend"),
-            expense_count="expense_count",
-            overrun=to_units(F.col("spend") - F.col("planned")),
-        )

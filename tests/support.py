@@ -4,7 +4,7 @@ import json
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyhouse.maintenance.appended_table import AppendedTable
 from tallyhouse.maintenance.keyed_table import KeyedTable
 from tallyhouse.operators.frames import literal_frame
 from tallyhouse.sources.data_folder import LANDED_LOGS, RESPONSES
@@ -32,6 +33,8 @@ Row = dict[str, object]
 
 def sample_folder(scale: str) -> str:
     """One of the sample data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -72,6 +75,13 @@ def data_files(folder: Location) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in Path(folder.path).rglob("*.parquet")}
 
 
+def make_unreadable(file: Path) -> None:
+    """Corrupt a file on purpose but keep its size and time, to prove that nothing opens it."""
+    before = file.stat()
+    file.write_bytes(bytes(before.st_size))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change settings of the shared session for a while."""
@@ -92,15 +102,20 @@ class StoppedOnPurpose(Exception):
 @contextmanager
 def stop_after_update(number: int) -> Iterator[None]:
     """Make a job die just after its n-th update of a keyed table has been applied."""
-    update, updates = KeyedTable.update, count(1)
+    updates = count(1)
+
+    def stopping(kind: type) -> AbstractContextManager:
+        update = kind.update
+
+        def update_then_stop(*arguments: object, **options: object) -> DataFrame:
+            applied = update(*arguments, **options)
+            if next(updates) == number:
+                raise StoppedOnPurpose
+            return applied
 
-    def update_then_stop(*arguments: object, **options: object) -> DataFrame:
-        applied = update(*arguments, **options)
-        if next(updates) == number:
-            raise StoppedOnPurpose
-        return applied
+        return mock.patch.object(kind, "update", update_then_stop)
 
-    with mock.patch.object(KeyedTable, "update", update_then_stop):
+    with stopping(KeyedTable), stopping(AppendedTable):
         yield
 
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.maintenance.current_transactions import CurrentTransactions
 from tallyhouse.maintenance.dumps import compact
 from tallyhouse.maintenance.monthly_activity import MonthlyActivity
+from tallyhouse.maintenance.queries import refresh_monthly_activity
 from tallyhouse.silver.time_tracking import time_entries
+from tallyhouse.sources import bronze
 from tallyhouse.sources.data_folder import DataFolder
-from tallyhouse.sources.schemas import STAMP
+from tallyhouse.sources.schemas import STAMP, TRANSACTIONS
 from tallyhouse.sql_definitions import definition
 from tests.awkward_data import STAMPS
 from tests.support import (
@@ -19,12 +21,14 @@ from tests.support import (
     as_frame,
     assert_same,
     data_files,
+    make_unreadable,
     rows_of,
     run_sql,
     session_settings,
     stamp,
     stop_after_update,
     to_arrow,
+    write_folder,
 )
 
 
@@ -40,9 +44,9 @@ def test_merging_late_and_replayed_batches_gives_the_current_rows(spark, folders
         with session_settings(spark, NO_BROADCASTS):
             stored.merge(log.where(F.col(STAMP).isin(stamps)))
 
-    before = data_files(stored.table.rows)
+    before = data_files(place)
     assert stored.merge(log).isEmpty()
-    assert data_files(stored.table.rows) == before
+    assert data_files(place) == before
     expected = run_sql(folders["awkward"], definition("silver_transactions"))
     assert_same(stored.read(), expected.select(stored.read().columns))
 
@@ -62,7 +66,7 @@ LATER_ROWS = [
 
 def test_a_refresh_rewrites_only_changed_months(spark, place):
     activity = MonthlyActivity(place)
-    activity.rebuild(as_frame(spark, "budget_transactions", FIRST_ROWS))
+    activity.refresh(as_frame(spark, "budget_transactions", FIRST_ROWS))
     january = data_files(activity.table.rows / "month=2026-01-01")
 
     log = as_frame(spark, "budget_transactions", FIRST_ROWS + LATER_ROWS)
@@ -77,7 +81,7 @@ def test_a_refresh_rewrites_only_changed_months(spark, place):
 
 def test_a_stopped_refresh_counts_once_though_more_has_arrived(spark, place):
     activity = MonthlyActivity(place)
-    activity.rebuild(as_frame(spark, "budget_transactions", FIRST_ROWS))
+    activity.refresh(as_frame(spark, "budget_transactions", FIRST_ROWS))
     with stop_after_update(1), pytest.raises(StoppedOnPurpose):
         activity.refresh(as_frame(spark, "budget_transactions", FIRST_ROWS + LATER_ROWS))
 
@@ -86,6 +90,19 @@ def test_a_stopped_refresh_counts_once_though_more_has_arrived(spark, place):
     assert rows_of(refreshed, "transaction_count", "activity") == [(1, 1.0), (1, 8.0), (2, 3.0)]
 
 
+def test_a_backfill_reaches_the_totals_and_old_bronze_is_not_read_again(spark, warehouse, tmp_path):
+    data_dir = write_folder(tmp_path / "data", budget_transactions=FIRST_ROWS + LATER_ROWS)
+    refresh_monthly_activity(spark, data_dir, warehouse.root.path)
+    make_unreadable(tmp_path / "data" / "budget_transactions.parquet")
+
+    backfill = [version("late", 1, "2026-01-09", 4_000), version("moves", 1, "2026-01-09", 9)]
+    bronze.append(warehouse, {TRANSACTIONS: as_frame(spark, "budget_transactions", backfill)})
+    for changed in (True, False):
+        refreshed = refresh_monthly_activity(spark, data_dir, warehouse.root.path)
+        totals = rows_of(refreshed, "transaction_count", "activity", "changed")
+        assert totals == [(1, 2.5, False), (1, 8.0, False), (2, 5.0, changed)]
+
+
 def test_compaction_keeps_the_silver_result(spark, folders):
     log = DataFolder(spark, folders["sample"]).log("time_entries")
     stretches = compact(log)

@@ -1,15 +1,18 @@
-"""Keyed tables and the shared scratch folder."""
+"""Keyed and published tables, and the shared scratch folder."""
 
-from dataclasses import replace
+import random
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
-from tallyhouse.maintenance.keyed_table import SIGN, KeyedTable
+from tallyhouse.maintenance.appended_table import AppendedTable
+from tallyhouse.maintenance.keyed_table import SIGN, KeyedTable, entering
 from tallyhouse.operators.frames import literal_frame
+from tallyhouse.storage.published import PublishedTable
 from tallyhouse.storage.scratch import materialize, new_folder, shared_folder
-from tests.support import NO_BROADCASTS, data_files, rows_of, session_settings
+from tests.support import StoppedOnPurpose, data_files, in_order, rows_of
 
 SCHEMA = "key string, value int, part int"
 
@@ -44,13 +47,67 @@ def test_a_batch_tried_again_keeps_its_first_changes(spark, table):
     assert ("a", 11, 1) in rows_of(table.read())
 
 
-@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["small", "large"])
-@pytest.mark.parametrize("keys", [["key"], ["key", "part"]])
-def test_rows_are_found_by_key_in_any_partition(spark, table, keys, settings):
+def test_rows_are_found_by_key(spark, table):
     wanted = literal_frame(spark, [("c", 2), (None, 1), ("unknown", 9)], "key string, part int")
-    with session_settings(spark, settings):
-        found = replace(table, keys=keys).rows_with_keys_of(wanted.select(keys))
-    assert rows_of(found) == [(None, 2, 1), ("c", 3, 2)]
+    assert rows_of(table.rows_with_keys_of(wanted)) == [(None, 2, 1), ("c", 3, 2)]
+
+
+def test_appended_changes_and_merged_segments_follow_a_dictionary(spark, place):
+    table = AppendedTable(place, SCHEMA, ["key"], rows_per_bucket=8, segments_per_merge=3)
+    chance, keys, expected = random.Random(1), [None, *map(str, range(30))], {}
+    for batch in range(7):
+        touched = chance.sample(keys, 5 if batch else 20)
+        rows = [(key, expected.pop(key), 0, -1) for key in touched if key in expected]
+        expected |= dict.fromkeys(touched[2:], batch)
+        rows += [(key, batch, 0, 1) for key in touched[2:]]
+        table.update(changes(spark, *rows), batch)
+        assert dict(rows_of(table.read(), "key", "value")) == expected
+
+    assert rows_of(table.update(changes(spark), batch)) == in_order(rows)
+    assert rows_of(table.rows_with_keys_of(table.read())) == rows_of(table.read())
+    assert len({Path(file).parts[-3] for file in table.read().inputFiles()}) < 4
+
+
+@pytest.mark.parametrize("size", [2_000, 20_000])
+def test_a_small_batch_costs_the_same_in_a_table_ten_times_as_large(spark, place, size):
+    table = AppendedTable(place, SCHEMA, ["key"], rows_per_bucket=400)
+    stored = spark.range(size).selectExpr("string(id) AS key", "0 AS value", "0 AS part")
+    table.update(entering(stored))
+    before = data_files(place)
+
+    batch = changes(spark, ("7", 1, 0, 1), ("1500", 1, 0, 1))
+    found = table.rows_with_keys_of(batch)
+    assert 0 < files_read(found) <= 2 == found.count()
+    table.update(batch)
+    (written,) = data_files(place).items() - before.items()
+    assert spark.read.parquet(written[0]).count() == 2
+
+
+def files_read(frame):
+    """How many files are left after partition pruning in the frame's scans."""
+    scans = frame._jdf.queryExecution().sparkPlan().collectLeaves()
+    leaves = (scans.apply(number) for number in range(scans.size()))
+    listings = (leaf.selectedPartitions() for leaf in leaves if "parquet" in leaf.nodeName())
+    return sum(listing.totalNumberOfFiles() for listing in listings)
+
+
+@pytest.mark.parametrize("dated_by", [None, "day"])
+def test_old_rows_outlast_a_failed_write_and_a_stopped_copy_is_finished(spark, warehouse, dated_by):
+    def days(value):
+        return spark.range(3).selectExpr(f"{value} AS value", "make_date(2026, id + 1, 9) AS day")
+
+    table = warehouse.published("gold", "trial", dated_by)
+    assert table.write(days("1L")) == {"row_count": 3}
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        table.write(days("1 div (id - 2)"))
+    assert rows_of(spark.read.parquet(table.folder.path), "value") == [(1,)] * 3
+
+    with mock.patch.object(PublishedTable, "_load", side_effect=StoppedOnPurpose):
+        with pytest.raises(StoppedOnPurpose):
+            table.write(days("2L"))
+    assert rows_of(table.read()) == rows_of(days("2L"))
+    table.write(days("3L").limit(0))
+    assert (table.read().columns, table.read().count()) == (["value", "day"], 0)
 
 
 def test_only_files_that_spark_reads_count_as_data(place):

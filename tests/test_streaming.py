@@ -172,15 +172,14 @@ def detections(*minutes):
 @pytest.mark.parametrize(
     ("job_class", "column", "expected"),
     [
-        (ReportsOnce, "last_updated", [row["last_updated"] for row in detections(0, 496, 500)]),
+        (ReportsOnce, "last_updated", [row["last_updated"] for row in detections(0, 5, 500_000)]),
         (HourlyStatistics, "observation_count", [1, 2]),
         (MotionSessions, "detection_count", [1, 2]),
     ],
 )
-def test_a_horizon_refuses_reports_older_than_itself(place, job_class, column, expected):
-    files = detections(0, 0), detections(500), [], detections(496, 500, 5)
-    job = deliver(job_class(place, horizon="1 hour"), *files[:2])
-    deliver(job, *files[2:])
+def test_a_report_that_is_a_year_late_counts_once(place, job_class, column, expected):
+    job = deliver(job_class(place), detections(0, 0, 500_000))
+    deliver(job, detections(0, 5))
     assert rows_of(job.result(), column) == [(value,) for value in expected]
 
 
