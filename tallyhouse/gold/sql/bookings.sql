@@ -1,6 +1,6 @@
 -- The transactions that either the income or the expense mart takes.
 SELECT budget_id, budget_name, category_group_id, category_group_name, category_id, category_name,
-       payee_id, payee_name, transaction_date AS date, milliunits,
+       payee_id, payee_name, transaction_id, transaction_date AS date, milliunits,
        date_trunc('month', transaction_date)::DATE AS month,
        contains(category_name, 'Inflow') AS is_income
 FROM live_transactions

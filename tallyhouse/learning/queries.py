@@ -18,10 +18,13 @@ from tallyhouse.silver.snapshot import Snapshot
 
 
 def learn_transaction_category(
-    spark: SparkSession, data_dir: str, predicted_from: date = defaults.CATEGORIES_PREDICTED_FROM
+    spark: SparkSession,
+    data_dir: str,
+    predicted_from: date = defaults.CATEGORIES_PREDICTED_FROM,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """A suggested category for each transaction from a day on, learned from those before it."""
-    now = Snapshot.open(spark, data_dir)
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
     examples = categories.labelled_examples(now.live_transactions, now.categories, now.payees)
     return categories.suggest(examples, predicted_from)
 
@@ -31,9 +34,10 @@ def forecast_monthly_spend(
     data_dir: str,
     first_month: date = defaults.SPEND_FORECAST_FROM,
     months: int = 3,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Each budget's forecast spend for the coming months, beside what really happened."""
-    spent = expenses(Snapshot.open(spark, data_dir))
+    spent = expenses(Snapshot.open(spark, data_dir, warehouse_dir))
     return forecast.forecast_spend(spent, first_month.replace(day=1), months)
 
 
@@ -42,25 +46,33 @@ def predict_late_invoices(
     data_dir: str,
     start: date = defaults.INVOICES_SCORED_FROM,
     end: date = defaults.INVOICES_SCORED_THROUGH,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """The chance that each invoice of a period is not paid by its due date."""
-    now = Snapshot.open(spark, data_dir)
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
     return late_invoices.score_invoices(now.invoices, now.payments, start, end)
 
 
-def cluster_budget_profiles(spark: SparkSession, data_dir: str, clusters: int = 5) -> DataFrame:
+def cluster_budget_profiles(
+    spark: SparkSession, data_dir: str, clusters: int = 5, warehouse_dir: str | None = None
+) -> DataFrame:
     """Budgets in segments, by how their expenses divide among category groups."""
-    now = Snapshot.open(spark, data_dir)
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
     shares = profiles.spending_profiles(expenses(now), now.category_groups)
     return profiles.segment(shares, clusters)
 
 
-def fit_temperature_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_temperature_cycle(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each temperature sensor's daily cycle, and how many readings break from it."""
-    return temperature.fit_daily_cycle(Snapshot.open(spark, data_dir).sensor_reports())
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
+    return temperature.fit_daily_cycle(now.sensor_reports())
 
 
-def resolve_bank_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_bank_descriptors(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The merchant behind each raw bank text, however the bank cut or decorated its name."""
-    now = Snapshot.open(spark, data_dir)
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
     return descriptors.resolve(now.live_transactions, now.payees)

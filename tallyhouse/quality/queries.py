@@ -28,34 +28,47 @@ def data_test_report(
     return literal_frame(spark, results, schema)
 
 
-def unreadable_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreadable_value_audit(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The values that tolerant typing turns into nulls, counted per bronze field."""
-    return audits.unreadable_values(_logs(spark, data_dir, audits.TOLERANT_FIELDS))
+    bronze = Bronze.open(spark, data_dir, warehouse_dir)
+    return audits.unreadable_values(_logs(bronze, audits.TOLERANT_FIELDS))
 
 
-def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_reference_audit(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The transactions and money that each budget's marts lose to missing or unknown ids."""
-    return audits.orphans(Snapshot.open(spark, data_dir))
+    return audits.orphans(Snapshot.open(spark, data_dir, warehouse_dir))
 
 
-def category_activity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_activity_audit(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """How far each budget month's reported category activity is from its landed transactions."""
-    now = Snapshot.open(spark, data_dir)
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
     return audits.category_activity_gaps(now.category_months, now.live_transactions)
 
 
 def source_freshness(
-    spark: SparkSession, data_dir: str, checked_on: date = FRESHNESS_CHECKED_ON
+    spark: SparkSession,
+    data_dir: str,
+    checked_on: date = FRESHNESS_CHECKED_ON,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """How fresh each landed log is, and the longest that it ever paused."""
-    return monitoring.freshness(_logs(spark, data_dir, LANDED_LOGS), checked_on)
+    bronze = Bronze.open(spark, data_dir, warehouse_dir)
+    return monitoring.freshness(_logs(bronze, LANDED_LOGS), checked_on)
 
 
-def approx_bronze_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_bronze_key_counts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Estimated distinct records per log and ingest month, to watch growth and re-landing."""
-    return monitoring.key_growth(_logs(spark, data_dir, monitoring.WATCHED_KEYS))
+    bronze = Bronze.open(spark, data_dir, warehouse_dir)
+    return monitoring.key_growth(_logs(bronze, monitoring.WATCHED_KEYS))
 
 
-def _logs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    bronze = Bronze.open(spark, data_dir)
+def _logs(bronze: Bronze, names: Iterable[str]) -> dict[str, DataFrame]:
     return {name: bronze.log(name) for name in names}

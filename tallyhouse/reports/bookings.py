@@ -25,6 +25,7 @@ def _bookings(snapshot: Snapshot, categories: DataFrame) -> DataFrame:
     return project(
         booked_to(snapshot.transactions, categories, snapshot.budgets, snapshot.payees),
         "budget_id",
+        "transaction_id",
         "category_id",
         "payee_id",
         category_group_id="category.category_group_id",

@@ -1,4 +1,8 @@
-"""The reports as named queries over the current records of a data folder. They write no table."""
+"""The reports as named queries. They write no table.
+
+Each covers the current records of a data folder, and with ``warehouse_dir`` also the rows landed
+and the plan loaded in that warehouse.
+"""
 
 from datetime import date
 
@@ -9,6 +13,7 @@ from tallyhouse.reports import (
     accounts,
     estimates,
     ledger_structure,
+    outliers,
     patterns,
     planning,
     receivables,
@@ -20,152 +25,222 @@ from tallyhouse.reports.bookings import expenses, income_and_expenses
 from tallyhouse.silver.snapshot import Snapshot
 
 
-def net_worth_by_account_id(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def net_worth_by_account_id(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each open account's monthly running balance by id, with its budget's net worth."""
-    now = Snapshot.open(spark, data_dir)
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
     return accounts.balances_by_account(now.live_transactions, now.accounts, as_of)
 
 
-def account_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_reconciliation(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each budget account's reported balance against the sum of its transactions."""
-    now = Snapshot.open(spark, data_dir)
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
     return accounts.reconciliation(now.accounts, now.live_transactions)
 
 
-def transfer_pair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def transfer_pair_audit(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Whether every transfer has a matching opposite leg; broken pairs distort net worth."""
-    return accounts.transfer_audit(Snapshot.open(spark, data_dir).transactions)
+    return accounts.transfer_audit(Snapshot.open(spark, data_dir, warehouse_dir).transactions)
 
 
-def plan_versus_actual(spark: SparkSession, data_dir: str, year: int = PLAN_YEAR) -> DataFrame:
+def plan_versus_actual(
+    spark: SparkSession, data_dir: str, year: int = PLAN_YEAR, warehouse_dir: str | None = None
+) -> DataFrame:
     """Planned and actual spend per budget, category and month, with the variance to date."""
-    now = Snapshot.open(spark, data_dir)
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
     return planning.plan_versus_actual(now.plan, expenses(now), year)
 
 
-def plan_envelope_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_envelope_rollover(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each category's unspent plan carried from month to month, never going below zero."""
-    now = Snapshot.open(spark, data_dir)
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
     return planning.envelope_rollover(now.plan_sheet, now.plan, expenses(now))
 
 
-def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_cash_flow(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each budget's monthly income, spend, savings rate and spend of the year before."""
-    return spending.monthly_cash_flow(income_and_expenses(Snapshot.open(spark, data_dir)))
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
+    return spending.monthly_cash_flow(income_and_expenses(now))
 
 
-def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_rollup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each year's expenses by budget, category group and category, with subtotals."""
-    return spending.spend_rollup(expenses(Snapshot.open(spark, data_dir)))
+    return spending.spend_rollup(expenses(Snapshot.open(spark, data_dir, warehouse_dir)))
 
 
-def top_payees(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
+def top_payees(
+    spark: SparkSession, data_dir: str, places: int = 5, warehouse_dir: str | None = None
+) -> DataFrame:
     """The payees that each budget spent most with in each year, and their share of its spend."""
-    return spending.top_payees(expenses(Snapshot.open(spark, data_dir)), places)
+    return spending.top_payees(expenses(Snapshot.open(spark, data_dir, warehouse_dir)), places)
 
 
-def daily_spend_calendar(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def daily_spend_calendar(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each budget's gap-free daily spend, with month-to-date and trailing 30-day totals."""
-    return spending.daily_spend(expenses(Snapshot.open(spark, data_dir)), as_of)
+    return spending.daily_spend(expenses(Snapshot.open(spark, data_dir, warehouse_dir)), as_of)
 
 
-def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_transactions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Likely double entries: one account, payee and amount under two ids within three days."""
-    return patterns.double_entries(Snapshot.open(spark, data_dir).live_transactions)
+    return patterns.double_entries(Snapshot.open(spark, data_dir, warehouse_dir).live_transactions)
 
 
-def recurring_charges(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def unusual_expenses(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Single expenses far above what their budget usually spends in that category."""
+    return outliers.unusual_expenses(expenses(Snapshot.open(spark, data_dir, warehouse_dir)))
+
+
+def recurring_charges(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Monthly standing charges and subscriptions, and when each is next expected."""
-    return patterns.recurring_charges(Snapshot.open(spark, data_dir).live_transactions, as_of)
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
+    return patterns.recurring_charges(now.live_transactions, as_of)
 
 
-def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_spend_quantiles(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The estimated median, 90th and 99th percentile expense of each category name."""
-    return estimates.spend_quantiles(expenses(Snapshot.open(spark, data_dir)))
+    return estimates.spend_quantiles(expenses(Snapshot.open(spark, data_dir, warehouse_dir)))
 
 
 def approx_frequent_merchants(
-    spark: SparkSession, data_dir: str, min_share: float = 0.005
+    spark: SparkSession, data_dir: str, min_share: float = 0.005, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The merchants with the most transactions across all budgets, and their estimated reach."""
-    now = Snapshot.open(spark, data_dir)
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
     return estimates.frequent_merchants(now.live_transactions, now.payees, min_share)
 
 
-def receivables_aging(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def receivables_aging(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each customer's open invoice balances in overdue buckets."""
-    now = Snapshot.open(spark, data_dir)
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
     return receivables.aging(now.invoices, now.customers, as_of)
 
 
-def customer_statement(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def customer_statement(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each customer's gap-free monthly statement of invoiced, paid and outstanding amounts."""
-    now = Snapshot.open(spark, data_dir)
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
     return receivables.statements(now.invoices, now.payments, as_of)
 
 
-def invoice_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_settlement(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """How much of each invoice its payment lines cover, and when it was settled."""
-    now = Snapshot.open(spark, data_dir)
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
     return receivables.settlement(now.invoices, now.payments)
 
 
-def invoice_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_balance_audit(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Invoices whose reported balance disagrees with the payments linked to them."""
-    now = Snapshot.open(spark, data_dir)
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
     return receivables.balance_audit(now.invoices, now.payments)
 
 
-def ledger_account_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_account_rollup(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Balances rolled up the chart of accounts to any depth, despite lost parents and cycles."""
-    return ledger_structure.account_rollup(Snapshot.open(spark, data_dir).ledger_accounts)
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
+    return ledger_structure.account_rollup(now.ledger_accounts)
 
 
-def duplicate_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_customer_clusters(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Customers entered more than once, found through shared e-mail addresses and phones."""
-    return ledger_structure.customer_clusters(Snapshot.open(spark, data_dir).customers)
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
+    return ledger_structure.customer_clusters(now.customers)
 
 
-def daily_timesheet(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_timesheet(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each worker's tracked time per day, split at midnight, with overlaps counted once."""
-    return timesheets.daily_timesheet(Snapshot.open(spark, data_dir).worked_entries)
+    return timesheets.daily_timesheet(Snapshot.open(spark, data_dir, warehouse_dir).worked_entries)
 
 
-def time_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_by_tag(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each worker's weekly tracked minutes by note tag, such as billable or internal."""
-    return timesheets.time_by_tag(Snapshot.open(spark, data_dir).worked_entries)
+    return timesheets.time_by_tag(Snapshot.open(spark, data_dir, warehouse_dir).worked_entries)
 
 
-def effective_hourly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def effective_hourly_rate(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """What each customer was invoiced per hour tracked for them, by quarter."""
-    now = Snapshot.open(spark, data_dir)
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
     return timesheets.effective_hourly_rate(now.worked_entries, now.customers, now.invoices)
 
 
-def sensor_daily_time_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+def unbilled_time(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The billable time worked for each customer since their last invoice."""
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
+    return timesheets.unbilled_time(now.listed_entries, now.customers, now.invoices, as_of)
+
+
+def sensor_daily_time_weighted(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Irregular sensor reports as daily time-weighted means, minima and maxima."""
-    return sensors.daily_time_weighted(Snapshot.open(spark, data_dir).sensor_reports())
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
+    return sensors.daily_time_weighted(now.sensor_reports())
 
 
-def sensor_state_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_state_spells(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The spells of unchanged state of doors, lights, motion detectors and thermostats."""
-    return sensors.state_spells(Snapshot.open(spark, data_dir).sensor_reports())
+    return sensors.state_spells(Snapshot.open(spark, data_dir, warehouse_dir).sensor_reports())
 
 
 def sensor_availability(
-    spark: SparkSession, data_dir: str, silent_after_hours: int = 24
+    spark: SparkSession,
+    data_dir: str,
+    silent_after_hours: int = 24,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """The share of time that each sensor entity was neither in an outage nor silent."""
-    return sensors.availability(Snapshot.open(spark, data_dir).sensor_reports(), silent_after_hours)
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
+    return sensors.availability(now.sensor_reports(), silent_after_hours)
 
 
-def meter_daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+def meter_daily_consumption(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Daily energy use, from cumulative meter readings that now and then reset."""
-    now = Snapshot.open(spark, data_dir)
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
     return sensors.meter_consumption(now.sensor_rows(with_attributes=True))
 
 
-def temperature_by_thermostat_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_by_thermostat_mode(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each temperature reading with the thermostat mode and target then in force in its home."""
-    now = Snapshot.open(spark, data_dir)
+    now = Snapshot.open(spark, data_dir, warehouse_dir)
     return sensors.temperature_by_mode(now.sensor_reports(with_attributes=True))

@@ -1,6 +1,8 @@
 """Tracked time by worker, tag and customer. Each report takes a snapshot's worked entries."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -10,6 +12,7 @@ from tallyhouse.functions.money import ratio
 from tallyhouse.functions.parsing import fold_name
 from tallyhouse.operators.frames import compute_once, project, summarize
 from tallyhouse.operators.joins import join_nulls_equal, lookup
+from tallyhouse.operators.latest import first_per_key
 from tallyhouse.operators.series import split_at_midnight
 from tallyhouse.sources.schemas import record
 from tallyhouse.storage.scratch import materialize
@@ -57,14 +60,11 @@ def time_by_tag(entries: DataFrame) -> DataFrame:
     of a week may add up to more than 1.
     """
     week = ["folder_id", "week_start"]
-    listed = read_json("note", record(tags=ArrayType(record("label"))))["tags"]
-    labels = F.transform(listed["label"], fold_name)
-    tags = F.array_remove(F.array_distinct(F.array_compact(labels)), "")
     tagged = entries.select(
         "folder_id",
         F.trunc(F.to_date("started_at"), "week").alias("week_start"),
         "minutes",
-        F.posexplode_outer(tags).alias("tag_number", "tag"),
+        F.posexplode_outer(_tags()).alias("tag_number", "tag"),
     )
     by_tag = materialize(
         summarize(
@@ -104,14 +104,12 @@ def effective_hourly_rate(
         ["name", "quarter_start"],
         minutes=F.sum("minutes"),
     )
-    names = project(customers, "customer_id", name=fold_name("customer_name")).where("name <> ''")
-    owners = summarize(names, ["name"], customer_id=F.min("customer_id"))
     billed = summarize(
         invoices.withColumn("quarter_start", F.trunc("txn_date", "quarter")),
         ["customer_id", "quarter_start"],
         invoiced=F.sum("total_amount"),
     )
-    quarters = lookup(by_activity, owners, ["name"]).join(
+    quarters = lookup(by_activity, _owners(customers), ["name"]).join(
         billed, ["customer_id", "quarter_start"], "left"
     )
     invoiced = F.zeroifnull("invoiced")
@@ -123,3 +121,42 @@ def effective_hourly_rate(
         invoiced=invoiced.cast("double"),
         hourly_rate=ratio(invoiced * 60, "minutes"),
     )
+
+
+def unbilled_time(
+    entries: DataFrame, customers: DataFrame, invoices: DataFrame, as_of: date
+) -> DataFrame:
+    """Each customer's entries tagged as billable that start after the day of their last invoice.
+
+    Work belongs to customers as in :func:`effective_hourly_rate`. Overlaps count in full.
+    """
+    billable = project(
+        entries.where(F.array_contains(_tags(), "billable")),
+        "minutes",
+        name=fold_name("activity_name"),
+        day=F.to_date("started_at"),
+    )
+    days = summarize(billable, ["name", "day"], entries=F.count("*"), minutes=F.sum("minutes"))
+    billed = summarize(invoices, ["customer_id"], last_invoiced=F.max("txn_date"))
+    owners = lookup(_owners(customers), billed, ["customer_id"], "left")
+    return summarize(
+        lookup(days, owners, ["name"]).where("last_invoiced IS NULL OR day > last_invoiced"),
+        ["customer_id", "customer_name", "last_invoiced"],
+        entry_count=F.sum("entries"),
+        minutes=F.sum("minutes"),
+        oldest_work=F.min("day"),
+        days_waiting=F.datediff(F.lit(as_of), F.min("day")),
+    )
+
+
+def _tags() -> Column:
+    """The distinct labels in an entry's note, trimmed and in lower case."""
+    listed = read_json("note", record(tags=ArrayType(record("label"))))["tags"]
+    labels = F.transform(listed["label"], fold_name)
+    return F.array_remove(F.array_distinct(F.array_compact(labels)), "")
+
+
+def _owners(customers: DataFrame) -> DataFrame:
+    """For each folded ``name``, the customer with the least id that bears it."""
+    names = project(customers, "customer_id", "customer_name", name=fold_name("customer_name"))
+    return first_per_key(names.where("name <> ''"), ["name"], [F.asc_nulls_last("customer_id")])

@@ -1,8 +1,9 @@
-"""The current records as reports need them: straight from bronze, with exact money.
+"""The current records as reports need them, with exact money.
 
 The silver tables hold money as doubles, carry names that cost joins, and leave out some members.
 A snapshot follows the same rule for what is current, but stays a lazy plan, so that each report
-reads only the columns it uses and need not wait for a build.
+reads only the columns it uses and need not wait for a build. Where an incremental refresh keeps
+the current records, it starts from those and reads only the bronze that came after them.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.clock import minute_boundaries
@@ -19,13 +21,14 @@ from tallyhouse.functions.parsing import read_date, read_instant, read_number
 from tallyhouse.operators.frames import compute_once, project, summarize
 from tallyhouse.operators.latest import latest
 from tallyhouse.silver import budget, time_tracking
+from tallyhouse.silver.kept import KeptRecords
 from tallyhouse.silver.ledger import LINK, current_objects
 from tallyhouse.silver.sensors import REPORT_KEY
-from tallyhouse.silver.versions import current
+from tallyhouse.silver.versions import current, with_ingest_time
 from tallyhouse.sources import schemas
 from tallyhouse.sources.bronze import Bronze
 from tallyhouse.sources.plan_sheet import PLAN_IDS, plan_cells
-from tallyhouse.sources.schemas import record
+from tallyhouse.sources.schemas import BronzeTable, record
 
 
 def transaction_facts(versions: DataFrame) -> DataFrame:
@@ -49,14 +52,20 @@ class Snapshot:
     bronze: Bronze
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> "Snapshot":
-        """The snapshot of a data folder, including whatever has been landed under it."""
-        return cls(Bronze.open(spark, data_dir))
+    def open(
+        cls, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    ) -> "Snapshot":
+        """The snapshot of a data folder and of all that has been landed in it or its warehouse."""
+        return cls(Bronze.open(spark, data_dir, warehouse_dir))
+
+    def versions(self, table: BronzeTable) -> DataFrame:
+        """A table's log, less the versions that the warehouse knows to be superseded."""
+        return KeptRecords(self.bronze).read(table)
 
     @cached_property
     def transactions(self) -> DataFrame:
         """All current transactions, as :func:`transaction_facts`."""
-        return transaction_facts(current(self.bronze.read(schemas.TRANSACTIONS), budget.RECORD_KEY))
+        return transaction_facts(current(self.versions(schemas.TRANSACTIONS), budget.RECORD_KEY))
 
     @cached_property
     def live_transactions(self) -> DataFrame:
@@ -66,13 +75,13 @@ class Snapshot:
     @cached_property
     def budgets(self) -> DataFrame:
         """The ``budget_id`` and ``budget_name`` of each budget that has a header."""
-        return budget.budgets(self.bronze.read(schemas.BUDGETS)).select("budget_id", "budget_name")
+        return budget.budgets(self.versions(schemas.BUDGETS)).select("budget_id", "budget_name")
 
     @cached_property
     def accounts(self) -> DataFrame:
         """Budget accounts, with the balance that the source reports, in milliunits."""
         return project(
-            current(self.bronze.read(schemas.BUDGET_ACCOUNTS), budget.RECORD_KEY),
+            current(self.versions(schemas.BUDGET_ACCOUNTS), budget.RECORD_KEY),
             "ingested_at",
             budget_id="_budget_id",
             account_id="id",
@@ -84,18 +93,18 @@ class Snapshot:
     @cached_property
     def payees(self) -> DataFrame:
         """Payees, as in silver."""
-        return budget.payees(self.bronze.read(schemas.PAYEES))
+        return budget.payees(self.versions(schemas.PAYEES))
 
     @cached_property
     def category_groups(self) -> DataFrame:
         """Category groups, as in silver."""
-        return budget.category_groups(self.bronze.read(schemas.CATEGORY_GROUPS))
+        return budget.category_groups(self.versions(schemas.CATEGORY_GROUPS))
 
     @cached_property
     def categories(self) -> DataFrame:
         """Categories, without their figures or their group's name."""
         return project(
-            current(self.bronze.read(schemas.CATEGORIES), budget.RECORD_KEY),
+            current(self.versions(schemas.CATEGORIES), budget.RECORD_KEY),
             "category_group_id",
             budget_id="_budget_id",
             category_id="id",
@@ -108,7 +117,7 @@ class Snapshot:
     def category_months(self) -> DataFrame:
         """The activity that the source reports for each category and month, in milliunits."""
         return project(
-            current(self.bronze.read(schemas.CATEGORY_MONTHS), budget.CATEGORY_MONTH_KEY),
+            current(self.versions(schemas.CATEGORY_MONTHS), budget.CATEGORY_MONTH_KEY),
             budget_id="_budget_id",
             category_id="id",
             month=read_date("_month"),
@@ -118,7 +127,7 @@ class Snapshot:
     @cached_property
     def plan_sheet(self) -> DataFrame:
         """The hand-kept plan as it is written."""
-        return self.bronze.data.plan_sheet()
+        return self.bronze.plan_sheet()
 
     @cached_property
     def plan(self) -> DataFrame:
@@ -134,7 +143,7 @@ class Snapshot:
         """The chart of accounts: each account's parent and own balance, in cents."""
         members = record("CurrentBalance", ParentRef=LINK)
         return project(
-            current_objects(self.bronze.read(schemas.LEDGER_ACCOUNTS), members),
+            current_objects(self.versions(schemas.LEDGER_ACCOUNTS), members),
             account_id="Id",
             parent_id="ParentRef.value",
             balance=to_cents(read_number("CurrentBalance")),
@@ -147,7 +156,7 @@ class Snapshot:
             "DisplayName", PrimaryEmailAddr=record("Address"), PrimaryPhone=record("FreeFormNumber")
         )
         return project(
-            current_objects(self.bronze.read(schemas.CUSTOMERS), members),
+            current_objects(self.versions(schemas.CUSTOMERS), members),
             customer_id="Id",
             customer_name="DisplayName",
             email="PrimaryEmailAddr.Address",
@@ -159,7 +168,7 @@ class Snapshot:
         """Invoices, with amounts in cents."""
         members = record("TxnDate", "DueDate", "TotalAmt", "Balance", CustomerRef=LINK)
         return project(
-            current_objects(self.bronze.read(schemas.INVOICES), members),
+            current_objects(self.versions(schemas.INVOICES), members),
             invoice_id="Id",
             customer_id="CustomerRef.value",
             txn_date=read_date("TxnDate"),
@@ -174,7 +183,7 @@ class Snapshot:
         line = record("Amount", LinkedTxn=ArrayType(record("TxnId", "TxnType")))
         members = record("TxnDate", "TotalAmt", CustomerRef=LINK, Line=ArrayType(line))
         return project(
-            current_objects(self.bronze.read(schemas.PAYMENTS), members),
+            current_objects(self.versions(schemas.PAYMENTS), members),
             payment_id="Id",
             customer_id="CustomerRef.value",
             txn_date=read_date("TxnDate"),
@@ -185,25 +194,33 @@ class Snapshot:
     @cached_property
     def worked_entries(self) -> DataFrame:
         """The time entries that stop after they start. A folder is one worker."""
-        entries = current(self.bronze.read(schemas.TIME_ENTRIES), ["id"])
+        entries = current(self.versions(schemas.TIME_ENTRIES), ["id"])
         timed = time_tracking.with_clock_times(entries).where("stopped_at > started_at")
         return project(
             compute_once(timed, worked_on=read_json("activity", time_tracking.ACTIVITY)),
             "started_at",
             "stopped_at",
             "note",
+            "ingested_at",
             minutes=minute_boundaries("started_at", "stopped_at"),
             folder_id="worked_on.folderId",
             activity_name="worked_on.name",
         )
 
+    @cached_property
+    def listed_entries(self) -> DataFrame:
+        """The :attr:`worked_entries` that the newest dump still has. The rest have been deleted."""
+        dumps = with_ingest_time(self.versions(schemas.TIME_ENTRIES))
+        newest = dumps.agg(F.max("ingested_at")).scalar()
+        return self.worked_entries.where(F.col("ingested_at") == newest)
+
     def sensor_rows(self, with_attributes: bool = False) -> DataFrame:
         """The current sensor rows whose time is readable, as the instant ``at``.
 
         Attributes are most of the log's bytes, so they are only read on request.
         """
         values = _report_values(with_attributes)
-        rows = current(self.bronze.read(schemas.SENSOR_STATES), REPORT_KEY, ties=values)
+        rows = current(self.versions(schemas.SENSOR_STATES), REPORT_KEY, ties=values)
         timed = compute_once(rows, at=read_instant("last_updated"))
         return timed.where("at IS NOT NULL").select("entity_id", "at", *values)
 
