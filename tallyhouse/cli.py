@@ -13,7 +13,9 @@ from tallyhouse.catalog import QUERIES
 from tallyhouse.ingest.sources import SOURCES
 from tallyhouse.maintenance.current_transactions import CurrentTransactions
 from tallyhouse.plans.build import Build, Checking, Outcome, Status
+from tallyhouse.plans.incremental import IncrementalBuild
 from tallyhouse.plans.refresh import ingest_all, refresh
+from tallyhouse.plans.reporting import publish_reports
 from tallyhouse.plans.selection import select
 from tallyhouse.session import start_session
 from tallyhouse.silver.snapshot import Snapshot
@@ -24,7 +26,7 @@ from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.landing import LedgerLanding
-from tallyhouse.streaming.sensors import HourlyStatistics, MotionSessions, ReportsOnce, SensorJob
+from tallyhouse.streaming.sensors import HourlyStatistics, MotionSessions, ReportsOnce
 from tallyhouse.streaming.transactions import AccountBalances, LatestTransactions, PlanOverruns
 
 STREAM_JOBS = {
@@ -60,6 +62,13 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
     return _show_outcomes(_build_of(spark, options).run(options.select), options.tests)
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Publish the standing reports of a warehouse that is refreshed incrementally."""
+    this_month = options.as_of.replace(day=1)
+    publish_reports(spark, options.warehouse_dir, options.as_of, this_month).show(truncate=False)
+    return 0
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     """Land captured responses in bronze."""
     warehouse = Warehouse.open(spark, options.warehouse_dir or options.data_dir)
@@ -84,9 +93,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     """Keep a table current from the bronze files that arrive in a folder."""
     job_class, folder = STREAM_JOBS[options.job], Location(spark, options.job_dir)
     if job_class is PlanOverruns:
-        job = PlanOverruns(folder, Snapshot.open(spark, options.data_dir))
-    elif issubclass(job_class, SensorJob):
-        job = job_class(folder, options.horizon)
+        job = PlanOverruns(folder, Snapshot.open(spark, options.data_dir, options.warehouse_dir))
     else:
         job = job_class(folder)
     arrivals = job.arrivals(options.inbox, options.files_per_batch)
@@ -112,7 +119,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _build_of(spark: SparkSession, options: argparse.Namespace) -> Build:
     warehouse_dir = options.warehouse_dir or options.data_dir
-    build = Build.open(spark, options.data_dir, warehouse_dir, options.as_of, options.tests)
+    kind = IncrementalBuild if options.incremental else Build
+    build = kind.open(spark, options.data_dir, warehouse_dir, options.as_of, options.tests)
     if options.plan_csv is None:
         return build
     year = options.plan_year or options.as_of.year
@@ -150,6 +158,10 @@ def _parser() -> argparse.ArgumentParser:
         help="like gold_*, +gold_income (with what it needs) or silver_payees+ (and what needs it)",
     )
 
+    report = command("report", _report)
+    report.add_argument("warehouse_dir")
+    _add_as_of(report)
+
     ingest = command("ingest", _ingest)
     _add_folders(ingest)
     ingest.add_argument("--source", nargs="+", choices=SOURCES, default=list(SOURCES))
@@ -169,8 +181,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job_dir", help="where the job keeps its progress and its tables")
     stream.add_argument("--every", help="keep running, like '1 minute' (default: catch up and end)")
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--horizon", help="for sensor jobs: refuse older reports, like '45 days'")
     stream.add_argument("--data-dir", help="the plan and the dimensions, for plan-overruns")
+    stream.add_argument("--warehouse-dir", help="where newer ones of those have been loaded")
 
     names = command("query", _query).add_subparsers(dest="name", metavar="NAME", required=True)
     for name, query in QUERIES.items():
@@ -184,10 +196,15 @@ def _add_folders(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--warehouse-dir", help="where to write (default: the data folder)")
 
 
-def _add_build_options(parser: argparse.ArgumentParser) -> None:
-    _add_folders(parser)
+def _add_as_of(parser: argparse.ArgumentParser) -> None:
     today = datetime.now(UTC).date()
     parser.add_argument("--as-of", type=date.fromisoformat, default=today, help="default: today")
+
+
+def _add_build_options(parser: argparse.ArgumentParser) -> None:
+    _add_folders(parser)
+    _add_as_of(parser)
+    parser.add_argument("--incremental", action="store_true", help="process only what is new")
     parser.add_argument("--tests", type=Checking, choices=list(Checking), default=Checking.BLOCK)
     parser.add_argument("--plan-csv", help="take the plan sheet from this CSV")
     parser.add_argument("--plan-year", type=int, help="the CSV's year (default: the as-of year)")

@@ -8,18 +8,18 @@ from datetime import date
 from enum import StrEnum, auto
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.defaults import AS_OF
 from tallyhouse.operators.frames import literal_frame
-from tallyhouse.plans.models import MODELS, Given, Model
+from tallyhouse.plans.models import DATED_BY, MODELS, Given, Model
 from tallyhouse.plans.selection import level, select
-from tallyhouse.quality.data_tests import DataTest, count_failures
+from tallyhouse.quality.data_tests import DataTest, count_failures, null_counts
 from tallyhouse.sources.bronze import Bronze
 from tallyhouse.sources.data_folder import DataFolder
 from tallyhouse.sources.plan_sheet import read_plan_csv
 from tallyhouse.sources.schemas import BronzeTable
+from tallyhouse.storage.published import PublishedTable
 from tallyhouse.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -126,20 +126,29 @@ class Build:
         return outcome.status is not Status.OK
 
     def _write_and_test(self, model: Model, written: Mapping[str, DataFrame]) -> Outcome:
-        rows = model.transform(*(self._resolve(wanted, written) for wanted in model.inputs))
-        counter = Observation()
-        folder = self.bronze.warehouse.table(model.layer, model.name)
-        table = folder.replace(rows.observe(counter, F.count("*").alias("rows")))
-        row_count = counter.get["rows"]
+        tests = () if self.checking is Checking.OFF else model.tests
+        table, counts = self._produce(model, written, null_counts(tests))
+        row_count = counts["row_count"]
         logger.info("%s: %d rows", model.name, row_count)
 
-        failures = {} if self.checking is Checking.OFF else count_failures(table, model.tests)
+        failures = count_failures(table, tests, counts)
         for test, count in failures.items():
             if count:
                 logger.warning("%s: %s has %d failures", model.name, test, count)
         status = Status.TEST_FAILED if any(failures.values()) else Status.OK
         return Outcome(model, status, table, row_count, failures)
 
+    def _produce(
+        self, model: Model, written: Mapping[str, DataFrame], figures: Mapping[str, Column]
+    ) -> tuple[DataFrame, Mapping[str, int]]:
+        """The model's table once it is up to date, with its ``row_count`` and other ``figures``."""
+        rows = model.transform(*(self._resolve(wanted, written) for wanted in model.inputs))
+        counts = self._table(model).write(rows, **figures)
+        return self._table(model).read(rows.schema), counts
+
+    def _table(self, model: Model) -> PublishedTable:
+        return self.bronze.warehouse.published(model.layer, model.name, DATED_BY.get(model.name))
+
     def _resolve(
         self, wanted: BronzeTable | Given | str, written: Mapping[str, DataFrame]
     ) -> DataFrame | SparkSession | date:
@@ -156,8 +165,7 @@ class Build:
             case name if name in written:
                 return written[name]
             case name:
-                folder = self.bronze.warehouse.table(MODELS[name].layer, name)
-                return data.spark.read.parquet(folder.path)
+                return self._table(MODELS[name]).read()
 
 
 def outcome_report(spark: SparkSession, outcomes: dict[str, Outcome]) -> DataFrame:

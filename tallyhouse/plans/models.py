@@ -131,3 +131,11 @@ _MODELS = (
     ),
 )
 MODELS = {model.name: model for model in _MODELS}
+
+# The large facts are stored divided by the month of these columns.
+DATED_BY = {
+    "silver_transactions": "transaction_date",
+    "silver_sensor_states": "last_updated_at",
+    "gold_income": "date",
+    "gold_expenses": "date",
+}

@@ -7,22 +7,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.defaults import AS_OF
-from tallyhouse.functions.money import to_milliunits, to_units
-from tallyhouse.operators.frames import literal_frame, project, summarize, union_all
+from tallyhouse.operators.frames import literal_frame
 from tallyhouse.plans.build import Build, Checking, outcome_report
 from tallyhouse.plans.refresh import refresh
-
-# The money columns whose sums are reported after a refresh, to compare one run with the next.
-_CONTROL_TOTALS = {
-    "silver_transactions": "amount",
-    "gold_income": "amount",
-    "gold_expenses": "amount",
-    "gold_savings_balance": "amount",
-    "gold_net_worth": "balance",
-}
+from tallyhouse.plans.totals import amount_totals, null_cells
 
 
 def warehouse_refresh(
@@ -30,18 +20,8 @@ def warehouse_refresh(
 ) -> DataFrame:
     """Land all four sources, then build and test everything; with control totals of the money."""
     outcomes = refresh(Build.open(spark, data_dir, warehouse_dir, as_of)).outcomes
-    amounts = [
-        project(outcomes[name].table, node=F.lit(name), amount=column)
-        for name, column in _CONTROL_TOTALS.items()
-        if outcomes[name].table is not None
-    ]
-    totals = summarize(
-        union_all([literal_frame(spark, [], "node string, amount double"), *amounts]),
-        ["node"],
-        amount_total=to_units(F.sum(to_milliunits("amount"))),
-    )
     report = outcome_report(spark, outcomes).select("node", "status", "row_count")
-    return report.join(totals, "node", "left")
+    return report.join(amount_totals(spark, outcomes), "node", "left")
 
 
 def warehouse_build(
@@ -76,13 +56,4 @@ def warehouse_run_untested(
         ((name, o.model.layer, o.row_count, len(o.table.columns)) for name, o in built.items()),
         "model string, layer string, row_count bigint, column_count bigint",
     )
-    nulls_per_row = union_all(
-        project(
-            outcome.table,
-            model=F.lit(name),
-            nulls=F.expr(" + ".join(f"int(`{c}` IS NULL)" for c in outcome.table.columns)),
-        )
-        for name, outcome in built.items()
-    )
-    nulls = summarize(nulls_per_row, ["model"], null_cells=F.sum("nulls"))
-    return shapes.join(nulls, "model", "left").fillna({"null_cells": 0})
+    return shapes.join(null_cells(spark, built).withColumnRenamed("node", "model"), "model")

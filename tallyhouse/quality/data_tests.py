@@ -1,12 +1,14 @@
 """Declared tests on a table's columns. They report failures and never drop a row."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import summarize
+
 
 @dataclass(frozen=True)
 class DataTest:
@@ -29,13 +31,18 @@ def unique(*columns: str) -> tuple[DataTest, ...]:
     return tuple(DataTest("unique", column) for column in columns)
 
 
-def count_failures(table: DataFrame, tests: Sequence[DataTest]) -> dict[DataTest, int]:
-    """Run the tests on a table. All its null tests share one scan."""
-    failures = {}
-    null_tests = [test for test in tests if test.kind == "not_null"]
-    if null_tests:
-        nulls = table.agg(*(F.count_if(F.isnull(test.column)) for test in null_tests)).first()
-        failures.update(zip(null_tests, nulls, strict=True))
+def null_counts(tests: Sequence[DataTest]) -> dict[str, Column]:
+    """The aggregates that decide the null tests, by name, to be taken while a table is written."""
+    return {str(one): F.count_if(F.isnull(one.column)) for one in tests if one.kind == "not_null"}
+
+
+def count_failures(
+    table: DataFrame, tests: Sequence[DataTest], nulls: Mapping[str, int] | None = None
+) -> dict[DataTest, int]:
+    """Run the tests on a table. Its null tests share one scan, or none if ``nulls`` are given."""
+    if nulls is None and null_counts(tests):
+        nulls = summarize(table, [], **null_counts(tests)).first()
+    failures = {test: nulls[str(test)] for test in tests if test.kind == "not_null"}
     for test in tests:
         if test.kind == "unique":
             values = table.select(F.col(test.column).alias("value")).dropna()

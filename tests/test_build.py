@@ -2,22 +2,35 @@
 
 import json
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.defaults import AS_OF
 from tallyhouse.ingest.sources import SOURCES
-from tallyhouse.plans.build import Build, Status, build_table
+from tallyhouse.plans.build import Build, Status, build_table, outcome_report
+from tallyhouse.plans.incremental import IncrementalBuild
 from tallyhouse.plans.models import MODELS
 from tallyhouse.plans.queries import warehouse_refresh
-from tallyhouse.plans.refresh import ingest_all
+from tallyhouse.plans.refresh import ingest_all, refresh
 from tallyhouse.plans.selection import select
 from tallyhouse.quality.data_tests import count_failures, not_null, unique
 from tallyhouse.sources.bronze import Bronze
-from tallyhouse.sources.data_folder import DataFolder, MissingSourceError
+from tallyhouse.sources.data_folder import LANDED_LOGS, DataFolder
+from tallyhouse.sources.drift import MissingSourceError
 from tallyhouse.sql_definitions import definition
 from tests.awkward_data import awkward_tables
-from tests.support import as_frame, assert_same, data_files, run_sql, stamp, write_folder
+from tests.support import (
+    as_frame,
+    as_table,
+    assert_same,
+    data_files,
+    make_unreadable,
+    run_sql,
+    stamp,
+    write_folder,
+)
 
 
 def selected(*selectors):
@@ -119,7 +132,7 @@ def land_one_by_one(tables, records):
         item = json.loads(found["item"]) or {}
         row = {**item, "_ingested_at": found["run_stamp"]}
         if kind == "objects":
-            wrapped = {"id": item.get("Id"), "entity": key, "payload": item}
+            wrapped = {"id": item.get("Id"), "entity": key, "payload": json.loads(found["item"])}
             tables["ledger_records"].append({**wrapped, "_ingested_at": found["run_stamp"]})
         elif kind == "reports" and (found["run_stamp"], key) in labelled:
             tables["sensor_states"].append(row)
@@ -138,9 +151,40 @@ def with_row(log, row):
     return [other for other in log if other not in tied] + [row]
 
 
-def test_a_refresh_equals_a_build_of_logs_landed_by_hand(spark, folders, warehouse, tmp_path):
+@pytest.fixture(scope="module")
+def enlarged(folders, tmp_path_factory):
+    """The awkward tables with their responses landed by hand."""
     records = run_sql(folders["awkward"], definition("response_records")).to_pylist()
-    enlarged = write_folder(tmp_path / "enlarged", **land_one_by_one(awkward_tables(1), records))
+    tables = land_one_by_one(awkward_tables(1), records)
+    return write_folder(tmp_path_factory.mktemp("enlarged"), **tables)
+
+
+def test_a_refresh_equals_a_build_of_logs_landed_by_hand(spark, folders, warehouse, enlarged):
     expected = run_sql(enlarged, definition("build_with_control_totals"))
     for _ in range(2):
         assert_same(warehouse_refresh(spark, folders["awkward"], warehouse.root.path), expected)
+
+
+def test_incremental_starts_reach_the_same_tables_from_new_files_alone(spark, place, enlarged):
+    tables, folder = awkward_tables(1), Path(place.path)
+    early = [row for row in tables["api_responses"] if row["response_id"] % 3]
+    data_dir = write_folder(folder / "data", **tables | {"api_responses": early})
+    build = IncrementalBuild.open(spark, data_dir, (place / "warehouse").path, AS_OF)
+    refresh(build)
+
+    everything = as_table("api_responses", tables["api_responses"])
+    pq.write_table(everything, folder / "data" / "api_responses.parquet")
+    history = [folder / "data" / f"{name}.parquet" for name in LANDED_LOGS]
+    for file in [*history, *folder.glob("warehouse/bronze/**/*.parquet")]:
+        make_unreadable(file)
+    outcomes = refresh(build).outcomes
+    for name, outcome in outcomes.items():
+        assert outcome.error is None
+        if outcome.table is not None and name != "budget_plan":
+            assert_same(outcome.table, run_sql(enlarged, definition(name)))
+
+    before = data_files(place / "warehouse")
+    again = outcome_report(spark, refresh(build).outcomes)
+    expected = run_sql(enlarged, definition("warehouse_build"))
+    assert_same(again.select(*expected.column_names), expected)
+    assert data_files(place / "warehouse") == before

@@ -6,9 +6,13 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from tallyhouse.catalog import QUERIES
 from tallyhouse.cli import main
+from tallyhouse.maintenance.current_transactions import CurrentTransactions
 from tallyhouse.plans.selection import select
 from tallyhouse.sql_definitions import definition
+from tallyhouse.storage.published import MONTH
+from tallyhouse.streaming.transactions import AccountBalances
 from tests.support import assert_same, rows_of, run_sql, sample_folder, stamp, write_folder
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -43,7 +47,7 @@ def test_refresh_fills_the_data_folder(spark, data_dir, capsys):
     assert "gold_net_worth" in capsys.readouterr().out
 
 
-def test_landed_rows_reach_queries_streams_and_merges(spark, data_dir, tmp_path):
+def test_landed_rows_reach_queries_streams_and_merges(spark, data_dir, place, tmp_path):
     assert main(["ingest", data_dir, "--source", "budget"]) == 0
 
     output = str(tmp_path / "freshness")
@@ -53,9 +57,23 @@ def test_landed_rows_reach_queries_streams_and_merges(spark, data_dir, tmp_path)
 
     landed = f"{data_dir}/bronze/budget/transactions"
     assert main(["stream", "account-balances", landed, str(tmp_path / "job")]) == 0
-    assert spark.read.parquet(str(tmp_path / "job/balances/rows")).first().milliunits == 2_500
+    assert AccountBalances(place / "job").result().first().balance == 2.5
     assert main(["merge", landed, str(tmp_path / "current")]) == 0
-    assert spark.read.parquet(str(tmp_path / "current/rows")).count() == 1
+    assert CurrentTransactions(place / "current").read().count() == 1
+
+
+def test_reports_see_the_rows_and_the_plan_of_a_separate_warehouse(spark, data_dir, tmp_path):
+    months = ",".join(f"2026-{month:02}-01" for month in range(1, 13))
+    (tmp_path / "plan.csv").write_text(f"budget_id,category_id,{months}\nb,c,5{',' * 11}\n")
+    warehouse_dir, as_of = str(tmp_path / "warehouse"), ["--as-of", "2026-02-10"]
+    options = ["--warehouse-dir", warehouse_dir, "--plan-csv", str(tmp_path / "plan.csv")]
+    assert main(["refresh", data_dir, "--incremental", *options, *as_of]) == 0
+
+    balances = QUERIES["account_reconciliation"](spark, data_dir, warehouse_dir=warehouse_dir)
+    assert rows_of(balances, "computed_balance") == [(2.5,)]
+    assert main(["report", warehouse_dir, *as_of]) == 0
+    published = spark.read.parquet(f"{warehouse_dir}/reports/plan_versus_actual")
+    assert rows_of(published, "category_id", "planned") == [("c", 5.0)]
 
 
 @pytest.mark.parametrize(("tests", "code", "built"), [("block", 1, False), ("report", 0, True)])
@@ -100,7 +118,7 @@ def test_a_warehouse_is_built_from_migrated_legacy_files_alone(spark, tmp_path):
     assert main(["build", warehouse_dir, *options]) == 0
     for model in select(selectors):
         built = spark.read.parquet(f"{warehouse_dir}/{model.layer}/{model.name}")
-        assert_same(built, run_sql(sample, definition(model.name)))
+        assert_same(built.drop(MONTH), run_sql(sample, definition(model.name)))
 
 
 def test_help_lists_the_queries(capsys):

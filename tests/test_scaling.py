@@ -1,19 +1,22 @@
 """Properties of the physical plans on which running at scale depends."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import QUERIES, queries_in
+from tallyhouse.gold.net_worth import net_worth
 from tallyhouse.operators.frames import project, summarize
 from tallyhouse.operators.joins import lookup
 from tallyhouse.reports import queries as reports
 from tallyhouse.silver import ledger
 from tallyhouse.silver.snapshot import Snapshot
-from tallyhouse.sources import schemas
+from tallyhouse.sources import bronze, schemas
+from tallyhouse.sources.bronze import Bronze
 from tallyhouse.sql_definitions import definition
-from tests.support import NO_BROADCASTS, assert_same, run_sql, session_settings
+from tests.support import NO_BROADCASTS, assert_same, run_sql, session_settings, stamp
 
 
 @pytest.fixture
@@ -81,3 +84,28 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, plan_of):
     with session_settings(spark, NO_BROADCASTS | small_limits):
         result.collect()
         assert "skew=true" in plan_of(result)
+
+
+def test_rows_of_accounts_that_share_their_names_are_spread_over_all_tasks(spark):
+    def per_budget(*columns):
+        return spark.range(150).selectExpr("string(id) AS budget_id", "'a' AS account_id", *columns)
+
+    booked = per_budget("DATE '2026-01-05' AS transaction_date", "1D AS amount", "false is_deleted")
+    accounts = per_budget(
+        "'Bank' account_name", "'cash' account_type", "string(id) note", "false is_closed"
+    )
+    with session_settings(spark, NO_BROADCASTS):
+        rows = net_worth(booked, accounts, per_budget("'Home' budget_name"), date(2026, 9, 3))
+        shares = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 150 * (150 + 8) and max(shares) < sum(shares) / 4
+
+
+def test_month_filters_prune_silver_and_landed_bronze(spark, folders, warehouse, plan_of):
+    QUERIES["silver_transactions"](spark, folders["awkward"], warehouse.root.path)
+    silver = spark.read.parquet(warehouse.table("silver", "silver_transactions").path)
+    assert re.search(r"PartitionFilters: .*month", plan_of(silver.where("month = '2026-01-01'")))
+
+    table = schemas.TRANSACTIONS
+    bronze.append(warehouse, {table: Bronze.open(spark, folders["awkward"]).read(table)})
+    earlier = Bronze.open(spark, warehouse.root.path).before(stamp(1, 2)).read(table)
+    assert re.search(r"PartitionFilters: .*ingest_month", plan_of(earlier))
