@@ -28,6 +28,7 @@ STEM_BYTES = range(4, 9)
 BIAS = -2.5
 
 _SENTENCE_ENDS = bytes(byte in b".!?\n" for byte in range(256))
+_ROW_BYTES = 64
 _STEPS = 300
 # Large weights cost a little more, so that cues which occur together share the blame.
 _RIDGE = 0.1
@@ -74,12 +75,13 @@ def fit_toxicity(
     """
     flags = summarize(labels, ["doc_id"], toxic=F.max(F.col("toxic").cast("boolean"))).dropna()
     texts = documents.select("doc_id", "text")
-    sizes = project(texts, "doc_id", size=F.expr("nvl(octet_length(text), 0) + 64"))
+    sizes = project(texts, "doc_id", size=F.expr("nvl(octet_length(text), 0)") + _ROW_BYTES)
     labelled = stored(lookup(sizes, flags, ["doc_id"]))
     share = sample_bytes / (labelled.agg(F.sum("size")).first()[0] or 1)
     drawn = labelled.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 32) < share * 2**32)
     n_texts, n_toxic = drawn.agg(F.count("*"), F.count_if("toxic")).first()
-    sample = lookup(texts, stored(drawn.select("doc_id", "toxic").distinct()), ["doc_id"])
+    # Each text counts at least _ROW_BYTES, which bounds the ids drawn and so their broadcast.
+    sample = lookup(texts, F.broadcast(drawn.select("doc_id", "toxic").distinct()), ["doc_id"])
     sample = stored(project(sample, "toxic", "text", key=document_key()))
 
     cues = _screen(sample, (n_toxic + 0.5) / (n_texts + 1), max_cues)
