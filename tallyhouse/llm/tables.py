@@ -33,11 +33,6 @@ def boxed(documents: DataFrame, **columns: ColumnOrName) -> DataFrame:
     return project(documents, row=F.struct("*"), **columns)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The parallelism that the session asks of shuffles."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark free the shuffle files of each write as soon as that write has ended.
