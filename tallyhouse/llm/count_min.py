@@ -30,6 +30,10 @@ BLOCKS_PER_SHARD = 4
 DEPTH = 3
 CELLS_PER_ITEM = 4
 
+# A block's counters are bytes that stop at their greatest value. Shards add them up in steps.
+_SATURATED = 255
+_STEP = 1 << 16
+
 _TEXTS = pa.schema(
     {"key": pa.binary(), "first_id": pa.int64(), "copies": pa.int64(), "text": pa.binary()}
 )
@@ -76,7 +80,7 @@ class Blocks:
         leading_bytes = F.conv(F.hex(F.substring("key", 1, 4)), 16, 10).cast("long")
         block = F.shiftright(leading_bytes * count, 32).cast("int")
 
-        combined = map_texts(documents, _combine_copies, _TEXTS, batch_bytes=16 << 20)
+        combined = map_texts(documents, _combine_copies, _TEXTS, batch_bytes=block_bytes)
         texts = summarize(
             combined.withColumn("block", block).repartition("block"),
             ["block", "key"],
@@ -104,15 +108,16 @@ class Blocks:
         """Sketch the 64-bit ``items`` of all blocks, then call ``task`` with each block.
 
         It also gets a function from all the items of that block to their *levels*: the binary
-        logarithm, rounded down, of their estimated counts in the whole corpus. An estimate is
-        never too low, so level 0 proves that an item occurs once.
+        logarithm, rounded down, of their estimated counts in the whole corpus. An estimate below
+        255 is never too low, so level 0 proves that an item occurs once.
         """
         shards = self.shards
 
         def sketch(block: pa.Table) -> pa.Table:
             hashes, counts = np.unique(items(block), return_counts=True)
             offsets = shards.offsets(hashes)
-            columns = [packed(values.astype(np.uint32), offsets) for values in (hashes, counts)]
+            entries = hashes.astype(np.uint32), np.minimum(counts, _SATURATED).astype(np.uint8)
+            columns = [packed(values, offsets) for values in entries]
             return pa.table([*shards.envelopes(block), *columns], schema=_SKETCHES)
 
         def judge(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -126,21 +131,24 @@ class Blocks:
 
 def estimate_counts(addresses: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Add counts to a count-min table, one row at a time, and read it at the same addresses."""
-    width = CELLS_PER_ITEM * len(addresses)
-    counts = counts.astype(np.int64)
-    estimates = np.full(len(addresses), counts.sum())
+    counters = np.empty(CELLS_PER_ITEM * len(addresses), np.uint32)
+    estimates = np.full(len(addresses), np.iinfo(np.uint32).max, np.uint32)
+    cells = np.empty(len(addresses), np.uint32)
+    steps = [slice(start, start + _STEP) for start in range(0, len(addresses), _STEP)]
     for row in range(DEPTH):
-        cells = scale(mix(addresses.astype(np.uint64) + (row << 32)), width)
-        counters = np.zeros(width, np.int64)
-        np.add.at(counters, cells, counts)
-        np.minimum(estimates, counters[cells], out=estimates)
+        counters.fill(0)
+        for step in steps:
+            cells[step] = scale(mix(addresses[step].astype(np.uint64) + (row << 32)), len(counters))
+            np.add.at(counters, cells[step], counts[step].astype(np.uint32))
+        for step in steps:
+            np.minimum(estimates[step], counters[cells[step]], out=estimates[step])
     return estimates
 
 
 def _merge(sketches: pa.Table) -> pa.Table:
     addresses, offsets = unpacked(sketches["addresses"], np.uint32)
-    counts, _ = unpacked(sketches["counts"], np.uint32)
-    levels = np.log2(estimate_counts(addresses, counts)).astype(np.uint8)
+    counts, _ = unpacked(sketches["counts"], np.uint8)
+    levels = np.log2(estimate_counts(addresses, counts), dtype=np.float32).astype(np.uint8)
     columns = [sketches["shard"], sketches["block"], packed(levels, offsets)]
     return pa.table(columns, schema=_ESTIMATES)
 

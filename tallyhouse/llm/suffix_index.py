@@ -33,7 +33,7 @@ from tallyhouse.llm.arrays import (
     sliding_argmin,
 )
 from tallyhouse.llm.batches import Batches, map_texts
-from tallyhouse.llm.tables import digest, document_key, releasing_shuffles, stored
+from tallyhouse.llm.tables import digest, document_key, frugal_settings, stored
 from tallyhouse.operators.frames import project, summarize, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.files import Location
@@ -92,7 +92,7 @@ class SuffixIndex:
 
         new = self.read(newest)
         ties = [_ties_within(suffixes, new), *(merge_scan(new, self.read(old)) for old in levels)]
-        with releasing_shuffles(self.folder.spark):
+        with frugal_settings(self.folder.spark):
             union_all(ties).write.parquet(self._ties_path(number), "overwrite", compression="zstd")
 
         carried, size = [newest], 1
@@ -125,7 +125,7 @@ class SuffixIndex:
         only = F.when(F.count("*") == 1, F.first("only"))
         array = summarize(entries, ["prefix"], only=only).repartition(self.buckets, "prefix")
         writer = array.write.bucketBy(self.buckets, "prefix").sortBy("prefix")
-        with self._table_name() as name, releasing_shuffles(self.folder.spark):
+        with self._table_name() as name, frugal_settings(self.folder.spark):
             path = self._level_path(level)
             writer.saveAsTable(name, "parquet", "overwrite", path=path, compression="zstd")
 

@@ -10,7 +10,12 @@ from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.operators.frames import project
 from tallyhouse.storage.scratch import new_folder
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL = {
+    # Otherwise shuffle files stay until a garbage collection, and those of all steps pile up.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Each Arrow batch is held several times over, outside the heap and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def digest(value: ColumnOrName) -> Column:
@@ -34,22 +39,21 @@ def boxed(documents: DataFrame, **columns: ColumnOrName) -> DataFrame:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free the shuffle files of each write as soon as that write has ended.
-
-    Otherwise they stay until the next garbage collection, and those of all steps pile up.
-    """
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def frugal_settings(spark: SparkSession) -> Iterator[None]:
+    """Run writes with settings that spare disk and memory, and then put the session's own back."""
+    before = {key: spark.conf.get(key) for key in _FRUGAL}
     try:
+        for key, value in _FRUGAL.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def stored(frame: DataFrame) -> DataFrame:
     """Compute a step now, as a table in the shared folder that outlives any executor."""
     place = new_folder(frame.sparkSession, "corpus")
-    with releasing_shuffles(frame.sparkSession):
+    with frugal_settings(frame.sparkSession):
         frame.write.parquet(place.path, compression="zstd")
     return place.read(frame.schema)
