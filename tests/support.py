@@ -123,8 +123,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a statement in an in-process DuckDB with a view for each table of a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

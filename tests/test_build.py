@@ -29,6 +29,7 @@ from tests.support import (
     make_unreadable,
     run_sql,
     stamp,
+    to_arrow,
     write_folder,
 )
 
@@ -178,10 +179,11 @@ def test_incremental_starts_reach_the_same_tables_from_new_files_alone(spark, pl
     for file in [*history, *folder.glob("warehouse/bronze/**/*.parquet")]:
         make_unreadable(file)
     outcomes = refresh(build).outcomes
-    for name, outcome in outcomes.items():
-        assert outcome.error is None
-        if outcome.table is not None and name != "budget_plan":
-            assert_same(outcome.table, run_sql(enlarged, definition(name)))
+    in_one_go = Build.open(spark, write_folder(folder / "whole", **tables), None, AS_OF)
+    for name, expected in refresh(in_one_go).outcomes.items():
+        assert outcomes[name].status == expected.status
+        if expected.table is not None:
+            assert_same(outcomes[name].table, to_arrow(expected.table))
 
     before = data_files(place / "warehouse")
     again = outcome_report(spark, refresh(build).outcomes)
