@@ -2,7 +2,6 @@
 
 import hashlib
 
-import duckdb
 import numpy as np
 import pytest
 
@@ -16,11 +15,7 @@ from tests.support import assert_same, rows_of, sample_folder
 @pytest.mark.parametrize("name", ["benchmark_contamination", "substring_dedup", "jaccard_groups"])
 def test_query_returns_what_its_sql_says(spark, name):
     folder = sample_folder("sf0.01")
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        expected = connection.sql(definition(name)).to_arrow_table()
-    assert_same(getattr(queries, name)(spark, folder), expected)
+    assert_same(getattr(queries, name)(spark, folder), run_sql(folder, definition(name)))
 
 
 def test_suffix_array_dedup(spark):
