@@ -9,7 +9,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.production import read_table
 from tallyhouse.sql_definitions import definition
 from tests.llm.test_repeated_bytes import brute_force
-from tests.support import assert_same, rows_of, sample_folder
+from tests.support import assert_same, rows_of, run_sql, sample_folder
 
 
 @pytest.mark.parametrize("name", ["benchmark_contamination", "substring_dedup", "jaccard_groups"])
