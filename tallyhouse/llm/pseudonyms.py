@@ -50,7 +50,8 @@ def pseudonymized(text: Column, key: str) -> Column:
 
     - ``card``: passes the Luhn check; keeps its first digit and gets a new check digit.
     - ``ssn``: a US social security number that could be issued.
-    - ``phone``: a North American number, or any with ``+``, which keeps its first digit.
+    - ``phone``: a North American number, or any with ``+``, which keeps its first digit. One that
+      cannot be dialled, perhaps by a typing error, counts if ``+1`` or brackets mark it as a phone.
     - ``ip``: an IPv4 address; each octet keeps its length.
     - ``date``: a real day from 1900 to 2099, as 2024-12-31, 31.12.2024 or 12/31/2024.
     - ``email``: keeps its punctuation, the case of its letters and its top-level domain.
@@ -129,11 +130,21 @@ def _social_security_number(match: Column, key: Column) -> Column:
 
 
 def _north_american_phone(match: Column, key: Column) -> Column:
-    """Area code and exchange begin with 2 to 9. A country code before them stays."""
-    digits, lows = _numbers(match), F.lit([2, 0, 0, 2, 0, 0, 0, 0, 0, 0])
+    """Area code and exchange begin with 2 to 9 if and only if they did. A country code stays."""
+
+    def permuted(national: Column) -> Column:
+        def bounds(reserved: int, assigned: int, elsewhere: int) -> Column:
+            def bound(digit: Column, place: Column) -> Column:
+                leading = F.when(digit < 2, reserved).otherwise(assigned)
+                return F.when(place.isin(0, 3), leading).otherwise(elsewhere)
+
+            return F.transform(national, bound)
+
+        return _permute_between(national, bounds(0, 2, 0), bounds(1, 9, 9), key)
+
+    digits = _numbers(match)
     country, national = F.slice(digits, 1, F.size(digits) - 10), F.slice(digits, -10, 10)
-    new = _permute_between(national, lows, F.lit([9] * 10), key)
-    return _refilled(match, r"\d", F.concat(country, new))
+    return _refilled(match, r"\d", F.concat(country, let(national, permuted)))
 
 
 def _international_phone(match: Column, key: Column) -> Column:
@@ -191,8 +202,9 @@ _NUMBERS = (
     _Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     _Kind(
         "phone",
-        r"(?:\+1[ .-]?|1[.-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
-        r"|\+1[2-9]\d\d[2-9]\d{6}",
+        r"(?:\+1[ .-]?|1[.-])?\(\d{3}\) ?\d{3}[ .-]\d{4}"
+        r"|\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}"
+        r"|(?:1[.-])?[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4}",
         _north_american_phone,
     ),
     _Kind("phone", r"\+[2-9](?:[ -]?\d){7,14}", _international_phone),

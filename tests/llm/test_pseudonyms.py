@@ -21,6 +21,9 @@ VALUES = {
     "+1 (988) 555-2485": "phone",
     "988.555.2485": "phone",
     "+44 20 7946 0958": "phone",
+    "+1 (013) 555-9871": "phone",
+    "(212) 155-0100": "phone",
+    "+19885552485": "phone",
     "192.0.2.133": "ip",
     "1984-02-29": "date",
     "29.02.1984": "date",
@@ -107,6 +110,16 @@ def test_different_values_get_different_valid_pseudonyms(spark):
     assert not any(re.search("^(000|666|9)|-00-|0000$", number) for number in new_numbers)
 
 
+def test_phones_stay_distinct_and_can_be_dialled_only_if_they_could_before(spark):
+    def assigned(phone):
+        return phone[1] > "1", phone[6] > "1"
+
+    phones = [f"({area:03}) {first}55-0100" for area in range(0, 1000, 7) for first in range(10)]
+    new = replaced(spark, phones)
+    assert len(set(new)) == len(phones) and not set(new) & set(phones)
+    assert list(map(assigned, new)) == list(map(assigned, phones))
+
+
 def test_an_empty_table_and_an_empty_key(spark):
     assert replaced(spark, []) == []
     with pytest.raises(ValueError, match="key"):
