@@ -4,6 +4,7 @@ None of Spark's parsers does that alone. All stop after the first value, so the
 inside an array, in front of a last element that it cannot know. ``from_json`` recovers from
 errors, so the variant parser is used, which does not. That one refuses some valid texts: very
 large ones, and objects that repeat a key. Only those take a slower way, which has no size limit.
+No parser of Spark follows nesting 1,000 deep, so such a text is an error and never called invalid.
 """
 
 from pyspark.sql import Column
@@ -17,6 +18,7 @@ _STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _ONLY_TOKENS = rf"\A(?:[ \t\r\n\[\]{{}}:,]++|{_STRING}|{_NUMBER}|true|false|null)*+\z"
 
+_DEEPEST = 999
 _NO_LIMITS = {"maxStringLen": str(2**31 - 1)}
 _SURROGATE_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
 
@@ -79,7 +81,27 @@ def _is_valid_at_any_size(text: ColumnOrName) -> Column:
         enclosed = F.concat(F.lit("["), text, F.lit(ending))
         return F.equal_null(F.json_array_length(enclosed), F.lit(length))
 
-    return has_length(",0]", 2) & has_length("]", 1) & F.rlike(text, F.lit(_ONLY_TOKENS))
+    too_deep = F.raise_error(f"JSON that is nested more than {_DEEPEST} deep cannot be read")
+    is_one_value = has_length(",0]", 2) & has_length("]", 1)
+    has_structure = F.when(is_one_value, True).when(_is_too_deep(text), too_deep).otherwise(False)
+    return F.when(F.rlike(text, F.lit(_ONLY_TOKENS)), has_structure).otherwise(False)
+
+
+def _is_too_deep(text: ColumnOrName) -> Column:
+    """Whether a text of JSON tokens nests beyond the parsers' reach and is not simply cut off."""
+
+    def depths(now: Column, most: Column) -> Column:
+        return F.struct(now.alias("now"), F.greatest(now, most).alias("most"))
+
+    def step(depth: Column, bracket: Column) -> Column:
+        return depths(depth.now + F.when(bracket.isin("[", "{"), 1).otherwise(-1), depth.most)
+
+    return F.aggregate(
+        F.split(F.regexp_replace(text, rf'{_STRING}|[^"\[\]{{}}]++', ""), ""),
+        depths(F.lit(0), F.lit(0)),
+        step,
+        lambda depth: (depth.now == 0) & (depth.most > _DEEPEST),
+    )
 
 
 def _unescape_surrogates(json: Column) -> Column:

@@ -127,6 +127,16 @@ def test_json_beyond_the_limits_of_the_variant_parser_is_valid(spark):
     )
 
 
+def test_json_too_deep_to_read_is_an_error_and_not_malformed(spark):
+    def nested(depth):
+        return "[" * depth + "]" * depth
+
+    expected = {nested(999): True, nested(1500)[:-1]: False, f'["{nested(1500)}",]': False}
+    assert evaluate(spark, is_json, expected) == expected
+    with pytest.raises(Exception, match="nested more than 999 deep"):
+        evaluate(spark, is_json, [nested(1000)])
+
+
 def test_member_as_json_is_compact_and_unescaped(spark):
     values = [[{"z": "é🎁", "a": "\\uD83C\\uDF81"}], [], "[text", 5, {"tags": "inner"}]
     expected = {
