@@ -10,7 +10,7 @@ from tallyhouse.functions.money import exact, exact_total, to_units
 from tallyhouse.operators.frames import project, summarize
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.series import fill_gaps, running_total
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, materialize_as_table
 
 _ACCOUNT = ("budget_id", "account_id")
 
@@ -80,12 +80,14 @@ def transfer_audit(transactions: DataFrame) -> DataFrame:
 
     ``imbalance`` is the money that the two legs make appear or vanish.
     """
-    legs = transactions.where("is_deleted IS NOT TRUE AND transfer_account_id IS NOT NULL")
+    compared = ("is_deleted", "transfer_transaction_id", "account_id", "milliunits")
+    # Both sides of the join read this, so the log behind it is scanned and reduced only once.
+    narrow = materialize_as_table(
+        transactions.select("budget_id", "transaction_id", "transfer_account_id", *compared)
+    )
+    legs = narrow.where("is_deleted IS NOT TRUE AND transfer_account_id IS NOT NULL")
     partners = project(
-        transactions,
-        "budget_id",
-        partner_id="transaction_id",
-        partner=F.struct("is_deleted", "transfer_transaction_id", "account_id", "milliunits"),
+        narrow, "budget_id", partner_id="transaction_id", partner=F.struct(*compared)
     )
     pairs = lookup(
         legs.withColumnRenamed("transfer_transaction_id", "partner_id"),
