@@ -26,6 +26,23 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # The days from 1900 to 2099 are 17 times 4297.
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
 
+# The countries of Europe by the length of their international bank account numbers (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC",
+    28: "CY|HU|PL",
+    31: "MT",
+}
+
 
 @dataclass(frozen=True)
 class _Kind:
@@ -49,6 +66,8 @@ def pseudonymized(text: Column, key: str) -> Column:
     """A struct of the ``text`` with pseudonyms, and the ``kinds`` of the values replaced, in order.
 
     - ``card``: passes the Luhn check; keeps its first digit and gets a new check digit.
+    - ``iban``: a European bank account that passes the modulo 97 check; keeps its letters and gets
+      new check digits. Checks that a country adds within the account are not kept.
     - ``ssn``: a US social security number that could be issued.
     - ``phone``: a North American number, or any with ``+``, which keeps its first digit. One that
       cannot be dialled, perhaps by a typing error, counts if ``+1`` or brackets mark it as a phone.
@@ -62,11 +81,11 @@ def pseudonymized(text: Column, key: str) -> Column:
     if not key:
         raise ValueError("Pseudonyms need a key")
     numbers = _NUMBER.format("|".join(kind.pattern for kind in _NUMBERS))
-    pattern = f"{_EMAIL.pattern}|{numbers}"
+    pattern = f"{_EMAIL.pattern}|{_IBAN.pattern}|{numbers}"
 
     def replacement(match: Column) -> Column:
         choices = []
-        for kind in (_EMAIL, *_NUMBERS):
+        for kind in (_EMAIL, _IBAN, *_NUMBERS):
             subkey = F.lit(hashlib.sha256(f"{kind.name}:{key}".encode()).hexdigest())
             new = kind.rewrite(match, subkey)
             outcome = F.struct(F.lit(kind.name).alias("kind"), new.alias("new"))
@@ -121,6 +140,29 @@ def _card(match: Column, key: Column) -> Column:
     return F.when(_check_digit(payload) == F.element_at(digits, -1), _refilled(match, r"\d", new))
 
 
+def _iban_check_digits(country: Column, account: Column) -> Column:
+    """The two digits that make an account pass the modulo 97 check. Letters count as 10 to 35."""
+
+    def step(rest: Column, value: Column) -> Column:
+        return (rest * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    symbols = F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit(r"\w"), 0)
+    values = F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10).cast("int"))
+    return F.format_string("%02d", 98 - F.aggregate(values, F.lit(0), step))
+
+
+def _iban(match: Column, key: Column) -> Column:
+    country, check = F.substring(match, 1, 2), F.substring(match, 3, 2)
+    account = F.substr(match, F.lit(5))
+    digits, letters = _numbers(account), F.regexp_replace(match, "[^A-Z]", "")
+    permuted = permute(digits, F.array_repeat(F.lit(10), F.size(digits)), F.concat(key, letters))
+    new = let(
+        _refilled(account, r"\d", permuted),
+        lambda other: F.concat(country, _iban_check_digits(country, other), other),
+    )
+    return F.when(_iban_check_digits(country, account) == check, new)
+
+
 def _social_security_number(match: Column, key: Column) -> Column:
     """Areas run from 1 to 899 without 666, so 899 stands in for it while they are permuted."""
     groups = _numbers(F.regexp_replace(match, "^899", "666"), r"\d+")
@@ -197,6 +239,16 @@ _EMAIL = _Kind(
     r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[0-9A-Za-z-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
     _email,
 )
+_IBAN = _Kind(
+    "iban",
+    r"(?=[A-Z][A-Z]\d\d)(?<!\w)(?:{})(?!\w)".format(
+        "|".join(
+            rf"(?:{countries})\d\d(?: ?[0-9A-Z]){{{length - 4}}}"
+            for length, countries in _IBAN_COUNTRIES.items()
+        )
+    ),
+    _iban,
+)
 _NUMBERS = (
     _Kind("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     _Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),

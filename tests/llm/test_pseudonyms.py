@@ -24,6 +24,10 @@ VALUES = {
     "+1 (013) 555-9871": "phone",
     "(212) 155-0100": "phone",
     "+19885552485": "phone",
+    "DE89 3704 0044 0532 0130 00": "iban",
+    "DE89370400440532013000": "iban",
+    "GB82 WEST 1234 5698 7654 32": "iban",
+    "FR14 2004 1010 0505 0001 3M02 606": "iban",
     "192.0.2.133": "ip",
     "1984-02-29": "date",
     "29.02.1984": "date",
@@ -33,6 +37,7 @@ VALUES = {
 }
 HARMLESS = [
     "4111111111111112",
+    "DE88 3704 0044 0532 0130 00, XDE89370400440532013000, DE893704004405320130001",
     "000-12-3456 666-12-3456 900-12-3456 123-00-4567 123-45-0000",
     "256.1.1.1 1.2.3.4.5 version 2.0.",
     "2023-02-29 31.04.2020 1850-01-01",
@@ -59,6 +64,11 @@ def passes_luhn(number):
     return sum(sum(divmod(term, 10)) for term in terms) % 10 == 0
 
 
+def iban_remainder(iban):
+    symbols = iban.replace(" ", "")
+    return int("".join(str(int(symbol, 36)) for symbol in symbols[4:] + symbols[:4])) % 97
+
+
 @pytest.fixture(scope="module")
 def pseudonyms(spark):
     return dict(zip(VALUES, replaced(spark, VALUES)))
@@ -68,12 +78,15 @@ def test_values_change_and_formats_stay(pseudonyms):
     for value, pseudonym in pseudonyms.items():
         assert pseudonym != value and layout(pseudonym) == layout(value)
         assert VALUES[value] != "card" or (passes_luhn(pseudonym) and pseudonym[0] == value[0])
+        assert VALUES[value] != "iban" or iban_remainder(pseudonym) == 1
 
 
 def test_layouts_of_one_value_stay_linked(pseudonyms):
     card, spaced, _, _, phone, dotted, *_ = pseudonyms.values()
     *_, iso, german, american, mixed, lower = pseudonyms.values()
     assert card == digits(spaced) and digits(phone) == f"1{digits(dotted)}"
+    account = "DE89 3704 0044 0532 0130 00"
+    assert pseudonyms[account].replace(" ", "") == pseudonyms[account.replace(" ", "")]
     day = datetime.fromisoformat(iso)
     assert (german, american) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
     assert mixed.lower() == lower and lower.endswith(".com")
@@ -120,6 +133,13 @@ def test_phones_stay_distinct_and_can_be_dialled_only_if_they_could_before(spark
     assert list(map(assigned, new)) == list(map(assigned, phones))
 
 
+def test_bank_accounts_stay_distinct_valid_and_in_their_country(spark):
+    accounts = [f"NO{98 - iban_remainder(f'NO00{n:011}'):02}{n:011}" for n in range(500)]
+    new = set(replaced(spark, accounts))
+    assert len(new) == len(accounts) and not new & set(accounts)
+    assert all(one.startswith("NO") and iban_remainder(one) == 1 for one in new)
+
+
 def test_an_empty_table_and_an_empty_key(spark):
     assert replaced(spark, []) == []
     with pytest.raises(ValueError, match="key"):
