@@ -56,8 +56,9 @@ _TIES_DDL = f"core BINARY, {_PLACE_DDL}"
 class SuffixIndex:
     """The index in ``folder`` for repeats of ``length`` bytes; empty if there is none yet.
 
-    Open it with the same arguments each time. One job at a time may add to it, and an addition
-    that was cut short is simply made again. Levels that have been merged are no longer read.
+    Opening it with other arguments than it was built with is an error, since equal strings would
+    no longer meet. One job at a time may add to it, and an addition that was cut short is simply
+    made again. Levels that have been merged are no longer read.
     """
 
     folder: Location
@@ -68,6 +69,9 @@ class SuffixIndex:
     def __post_init__(self) -> None:
         if not 8 <= self.depth <= self.length:
             raise ValueError("The depth must be at least 8 and at most the length of a repeat")
+        for shape in (self.folder / "shape").child_names():
+            if shape != self._shape:
+                raise ValueError(f"The index in {self.folder.path} has {shape}, not {self._shape}")
 
     def batch_count(self) -> int:
         """How many batches have been added."""
@@ -83,6 +87,7 @@ class SuffixIndex:
 
     def add(self, documents: DataFrame) -> None:
         """Index a batch of ``doc_id`` and ``text``, and record its ties with all batches."""
+        (self.folder / "shape" / self._shape).touch()
         levels, number = self.levels(), self.batch_count()
         rows = project(documents, "text", key=document_key())
         suffixes = stored(map_texts(rows, partial(_sample, self.length, self.depth), _SUFFIXES))
@@ -121,6 +126,10 @@ class SuffixIndex:
             )
             return self.folder.spark.table(name)
 
+    @property
+    def _shape(self) -> str:
+        return f"buckets={self.buckets},length={self.length},depth={self.depth}"
+
     def _write(self, level: range, entries: DataFrame) -> None:
         only = F.when(F.count("*") == 1, F.first("only"))
         array = summarize(entries, ["prefix"], only=only).repartition(self.buckets, "prefix")

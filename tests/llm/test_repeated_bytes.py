@@ -68,3 +68,11 @@ def test_an_empty_table(spark):
 def test_a_repeat_is_at_least_as_long_as_the_sorted_depth(place):
     with pytest.raises(ValueError, match="depth"):
         SuffixIndex(place, buckets=1, length=20, depth=32)
+
+
+def test_an_index_opens_only_as_it_was_built(spark, place):
+    SuffixIndex(place, buckets=2, length=40).add(documents(spark, [(1, "some words " * 9)]))
+    assert SuffixIndex(place, buckets=2, length=40).batch_count() == 1
+    for buckets, length, depth in [(3, 40, 32), (2, 50, 32), (2, 40, 16)]:
+        with pytest.raises(ValueError, match="has buckets=2,length=40,depth=32"):
+            SuffixIndex(place, buckets, length, depth)
