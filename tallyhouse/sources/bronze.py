@@ -24,9 +24,6 @@ logger = logging.getLogger(__name__)
 
 INGEST_MONTH = "ingest_month"
 
-# A partitioned write opens a file only for a row, so without this marker an empty one leaves none.
-_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-
 # The log in the data folder that holds each table's history. Activities have none.
 _HISTORY_LOGS = {
     schemas.BUDGETS: "budget_headers",
@@ -50,11 +47,13 @@ def append(warehouse: Warehouse, batch: BronzeRows, regroup: bool = False) -> No
     """
 
     def append_table(table: BronzeTable) -> None:
+        if batch[table].isEmpty():
+            return
         rows = batch[table].withColumn(INGEST_MONTH, stamp_month(STAMP))
         if regroup:
             rows = rows.hint("rebalance", INGEST_MONTH)
         folder = warehouse.bronze(table.source, table.entity)
-        rows.write.options(**_NO_MARKER).parquet(folder.path, "append", partitionBy=INGEST_MONTH)
+        rows.write.parquet(folder.path, mode="append", partitionBy=INGEST_MONTH)
 
     map_concurrently(warehouse.spark, append_table, batch)
 

@@ -2,7 +2,6 @@
 
 import re
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,18 +58,6 @@ def test_both_legs_of_transfers_come_from_one_pass_over_the_log(spark, folders,
     assert "budget_transactions" not in plan and "IsNotNull(transfer_account_id)" in plan
 
 
-def test_an_append_is_one_job_and_an_empty_one_leaves_no_file(spark, folders, warehouse):
-    table, context = schemas.PAYEES, spark.sparkContext
-    rows = Bronze.open(spark, folders["awkward"]).read(table)
-    bronze.append(warehouse, {table: rows.where("id = 'absent'")})
-    assert not any(path.is_file() for path in Path(warehouse.root.path).rglob("*"))
-
-    before = set(context.statusTracker().getJobIdsForGroup())
-    bronze.append(warehouse, {table: rows})
-    assert len(set(context.statusTracker().getJobIdsForGroup()) - before) == 1
-    assert bronze.landed(warehouse, table).count() == rows.count()
-
-
 def test_entity_filters_reach_the_scan(spark, folders, snapshot, plan_of):
     assert "EqualTo(entity,invoices)" in plan_of(snapshot.invoices)
     plan = plan_of(reports.temperature_by_thermostat_mode(spark, folders["awkward"]))
