@@ -5,6 +5,7 @@ combinations of tokens and verdicts, and the confident ones become rules. Of the
 satisfies, the most confident decides (Liu, Hsu and Ma, 1998). All of it runs in the JVM.
 """
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _WORD = r"\p{L}[\p{L}\p{N}]*"
+_PIECE_TOKENS = 3
 
 
 @dataclass(frozen=True)
@@ -63,63 +65,62 @@ def mine_rules(
     min_support: float = 0.005,
     min_examples: int = 5,
     min_confidence: float = 0.8,
-    tokens_per_url: int = 8,
+    rule_tokens: int = 3,
 ) -> DataFrame:
-    """Rules of ``tokens``, ``verdict``, ``confidence`` and ``support`` from labelled URLs.
+    """Every rule of up to ``rule_tokens`` tokens that labelled URLs of any length bear out.
 
     ``examples`` has ``url`` and ``verdict``. Repeated rows count once, and rows with a null or
     without tokens not at all. A rule needs a share ``min_support`` of the examples and at least
     ``min_examples``, and has to be more confident than the same rule less any one token.
 
-    Combinations double with each token of a URL, so an example is mined with only those
-    ``tokens_per_url`` of its frequent tokens that tell most about the verdict. The rules found
-    are then rated on all tokens of all examples. Each names its rarest token as ``index_token``.
+    Returns ``tokens``, ``verdict``, ``confidence``, ``support`` and the rarest token as
+    ``index_token``. Tokens that occur in the very same examples would give the same rules many
+    times over, so the first stands for all, and ``aliases`` lists what each one stands for.
     """
-    has_verdict = F.col("verdict").isin(ALLOW, BLOCK)
-    known = examples.where(has_verdict).select("url", "verdict").distinct()
+    known = examples.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict").distinct()
     known = project(known, address=digest("url"), label="verdict", held=_tokens())
     known = stored(known).where("size(held) > 0")
-    is_block = F.col("label") == BLOCK
-    total, blocked = known.agg(F.greatest(F.count("*"), F.lit(1)), F.count_if(is_block)).first()
-    least = max(min_support * total, min_examples - 0.5)
+    total = max(known.count(), 1)
+    least = max(math.ceil(min_support * total), min_examples, 1)
 
     uses = known.select("address", "label", F.explode("held").alias("token"))
-    surplus = F.count_if(is_block) - F.count("*") * blocked / total
-    tokens = summarize(uses, ["token"], uses=F.count("*"), telling=surplus**2 / F.count("*"))
-    tokens = stored(tokens.where(F.col("uses") >= least))
-    by_merit = F.sort_array(F.collect_list(F.struct(-F.col("telling"), "token")))["token"]
-    frequent = lookup(uses, tokens, ["token"])
-    baskets = stored(summarize(frequent, ["address", "label"], held=by_merit))
-
-    items = F.array_append(F.slice("held", 1, tokens_per_url), F.col("label"))
-    miner = FPGrowth(minSupport=min(least / total, 1.0), minConfidence=min_confidence)
-    found = miner.fit(project(baskets, items=items)).associationRules
-    found = project(found, tokens=F.sort_array("antecedent"), verdict=F.get("consequent", 0))
-    entries = found.where(has_verdict).withColumn("token", F.explode("tokens"))
-    rarest = F.min(F.struct("uses", "token"))["token"]
-    rules = stored(summarize(lookup(entries, tokens, ["token"]), found.columns, index_token=rarest))
+    tokens = stored(_frequent_tokens(uses, least))
+    frequent = lookup(uses, tokens.select("token"), ["token"])
+    baskets = summarize(frequent, ["address", "label"], held=F.sort_array(F.collect_list("token")))
+    baskets = stored(baskets.drop("address"))
+
+    def described(rules: DataFrame, **by_tokens: Column) -> DataFrame:
+        entries = lookup(rules.withColumn("token", F.explode("tokens")), tokens, ["token"])
+        return stored(summarize(entries, rules.columns, **by_tokens))
 
-    right = F.count_if(F.col("label") == F.col("verdict"))
-    tried = _matches(baskets, rules)
-    rated = summarize(tried, rules.columns, confidence=right / F.count("*"), support=right / total)
-    return stored(_without_redundant(stored(rated.where(F.col("confidence") >= min_confidence))))
+    rarest = F.min(F.struct("uses", "token"))["token"]
+    rules = described(_candidates(baskets, least, rule_tokens), index_token=rarest)
+    tried = _matches(summarize(baskets, ["label", "held"], examples=F.count("*")), rules)
+    right = F.expr("sum(IF(label = verdict, examples, 0))")
+    rated = summarize(
+        tried, rules.columns, confidence=right / F.sum("examples"), support=right / total
+    )
+    holds = (F.col("confidence") >= min_confidence) & (F.col("support") >= least / total)
+    aliases = F.sort_array(F.collect_list(F.struct("token", "stands_for")))
+    return described(_without_redundant(stored(rated.where(holds))), aliases=aliases)
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListRule], mined: DataFrame) -> DataFrame:
     """The columns of :func:`apply_list` but ``url``, with a ``verdict`` for every page.
 
     It is that of the list, else that of the best of the ``mined`` rules whose tokens the URL all
-    has, else ``allow``. The best is the most confident, then the best supported, then the first
-    by its tokens; it is reported as ``evidence`` and ``confidence``. A URL meets only the rules
-    indexed under one of its tokens.
+    has, under any alias, else ``allow``. The best is the most confident, then the best supported,
+    then the first by its tokens; it is reported as ``evidence`` and ``confidence``. A URL meets
+    only the rules indexed under one of its tokens.
 
     Every row gets a row, judged by its URL alone, so null or repeated ids make no difference.
     Other columns are ignored, and any of the inputs may be empty.
     """
     urls = project(pages.select("url").distinct(), address=digest("url"), held=_tokens())
-    uses = urls.select("address", F.explode("held").alias("token"))
-    relevant = lookup(uses, project(mined, token=F.explode("tokens")).distinct(), ["token"])
-    urls = summarize(relevant, ["address"], held=F.collect_list("token"))
+    uses = urls.select("address", F.explode("held").alias("alias"))
+    aliases = project(mined.select(F.inline("aliases")), "token", alias=F.explode("stands_for"))
+    relevant = lookup(uses, aliases.distinct(), ["alias"])
+    urls = summarize(relevant, ["address"], held=F.collect_set("token"))
 
     order = [F.desc("confidence"), F.desc("support"), F.col("tokens"), F.col("verdict")]
     best = first_per_key(_matches(urls, mined), ["address"], order)
@@ -131,6 +132,45 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListRule], mined: DataFrame) -
     return judged.select("page_id", "host", "path", "rule", verdict, "evidence", "confidence")
 
 
+def _frequent_tokens(uses: DataFrame, least: int) -> DataFrame:
+    """One ``token``, with its ``uses``, that ``stands_for`` all those of the same examples."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "address", "label")) for seed in (1, 2))
+    counted = summarize(uses, ["token"], uses=F.count("*"), examples=F.array(*halves))
+    alike = summarize(
+        counted.where(F.col("uses") >= least),
+        ["examples", "uses"],
+        stands_for=F.sort_array(F.collect_list("token")),
+    )
+    return project(alike, "uses", "stands_for", token=F.get("stands_for", 0))
+
+
+def _candidates(baskets: DataFrame, least: int, rule_tokens: int) -> DataFrame:
+    """All ``tokens`` and ``verdict`` that ``least`` baskets hold together, and perhaps more.
+
+    FP-growth lists every frequent subset, and those double with each token of a basket. A long
+    basket is therefore cut into pieces, and each choice of ``rule_tokens`` pieces is a basket of
+    its own. Any rule lies within at least one such choice, so no count is too low.
+    """
+    chosen = project(baskets, items=F.array("label"), rest="held")
+    for to_follow in reversed(range(rule_tokens)):
+        last = F.greatest(F.size("rest") - to_follow * _PIECE_TOKENS, F.lit(1))
+        starts = F.explode(F.sequence(F.lit(1), last, F.lit(_PIECE_TOKENS)))
+        chosen = project(
+            chosen.withColumn("start", starts),
+            items=F.concat("items", F.slice("rest", "start", _PIECE_TOKENS)),
+            rest=F.slice("rest", F.col("start") + _PIECE_TOKENS, F.size("rest")),
+        )
+    chosen = stored(chosen.select("items"))
+    model = FPGrowth(minSupport=(least - 0.5) / max(chosen.count(), least)).fit(chosen)
+    verdicts = F.lit([ALLOW, BLOCK])
+    found = project(
+        model.freqItemsets,
+        tokens=F.sort_array(F.array_except("items", verdicts)),
+        verdict=F.get(F.array_intersect("items", verdicts), 0),
+    )
+    return found.where(F.isnotnull("verdict") & F.size("tokens").between(1, rule_tokens))
+
+
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each URL with each rule whose ``tokens`` are all among those it has ``held``."""
     candidates = lookup(urls.withColumn("index_token", F.explode("held")), rules, ["index_token"])

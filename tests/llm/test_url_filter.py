@@ -64,10 +64,10 @@ def test_the_list_on_odd_urls_and_ids_with_nothing_mined(spark):
     assert rows_of(judged, "page_id", "host", "path", "rule", "verdict") == expected
 
 
-def test_rules_are_those_that_counting_all_combinations_gives(mined):
+def rules_by_counting(sites, least):
     counts = Counter(
         (tokens, verdict)
-        for _, held, verdict in made_up_sites(1, 400)
+        for _, held, verdict in sites
         for size in (1, 2, 3)
         for tokens in combinations(sorted(held), size)
     )
@@ -75,13 +75,29 @@ def test_rules_are_those_that_counting_all_combinations_gives(mined):
     def confidence(tokens, verdict):
         return counts[tokens, verdict] / max(1, counts[tokens, "allow"] + counts[tokens, "block"])
 
-    expected = [
-        (list(tokens), verdict, own, count / 400)
+    return in_order(
+        (list(tokens), verdict, own, count / len(sites))
         for (tokens, verdict), count in counts.items()
-        if count >= 8 and (own := confidence(tokens, verdict)) >= 0.8
+        if count >= least and (own := confidence(tokens, verdict)) >= 0.8
         if all(own > confidence(less, verdict) for less in combinations(tokens, len(tokens) - 1))
-    ]
-    assert rows_of(mined, "tokens", "verdict", "confidence", "support") == in_order(expected)
+    )
+
+
+def test_rules_are_those_that_counting_all_combinations_gives(mined):
+    expected = rules_by_counting(list(made_up_sites(1, 400)), least=8)
+    assert rows_of(mined, "tokens", "verdict", "confidence", "support") == expected
+
+
+def test_no_rule_is_lost_among_the_many_tokens_of_long_urls(spark):
+    rng, sites = random.Random(3), []
+    for number in range(200):
+        words = rng.sample([f"w{word}" for word in range(20)], rng.randrange(1, 19))
+        verdict = "block" if {"w0", "w17", "w9"} <= set(words) else "allow"
+        url = f"http://192.0.2.{number}/" + "/".join(words)
+        sites.append((url, {f"path:{word}" for word in words}, verdict))
+    rules = mine_rules(examples(spark, [(url, verdict) for url, _, verdict in sites]))
+    found = rows_of(rules, "tokens", "verdict", "confidence", "support")
+    assert found == rules_by_counting(sites, least=5)
 
 
 def test_unseen_urls_are_blocked_by_a_combination_unless_listed(spark, mined):
@@ -103,3 +119,5 @@ def test_a_crowd_of_long_urls_does_not_multiply_the_combinations(spark):
     judged = judge_urls(pages(spark, enumerate(url for url, _ in rows)), [], rules)
     assert rules.count() < 20
     assert rows_of(judged, "page_id", "verdict") == list(enumerate(row[1] for row in rows))
+    single_steps = pages(spark, [(step, f"http://new.test/step{step}") for step in range(60)])
+    assert rows_of(judge_urls(single_steps, [], rules), "verdict") == [("block",)] * 60
