@@ -70,16 +70,18 @@ def fit_toxicity(
     texts. Only the occurrences of those are gathered for the fit, in which each unit of weight
     costs ``penalty``.
 
-    Null ids and null flags teach nothing, and an id with differing flags is toxic. Without toxic
-    examples the model finds nothing.
+    Null ids and null flags teach nothing, nor does an id whose rows alone exceed the sample. An
+    id with differing flags is toxic. Without toxic examples the model finds nothing.
     """
     flags = summarize(labels, ["doc_id"], toxic=F.max(F.col("toxic").cast("boolean"))).dropna()
     texts = documents.select("doc_id", "text")
-    sizes = project(texts, "doc_id", size=F.expr("nvl(octet_length(text), 0)") + _ROW_BYTES)
-    labelled = stored(lookup(sizes, flags, ["doc_id"]))
+    size = F.expr("nvl(octet_length(text), 0)") + _ROW_BYTES
+    sizes = summarize(texts, ["doc_id"], texts=F.count("*"), size=F.sum(size))
+    labelled = stored(lookup(sizes.where(F.col("size") <= sample_bytes), flags, ["doc_id"]))
     share = sample_bytes / (labelled.agg(F.sum("size")).first()[0] or 1)
     drawn = labelled.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 32) < share * 2**32)
-    n_texts, n_toxic = drawn.agg(F.count("*"), F.count_if("toxic")).first()
+    totals = drawn.selectExpr("nvl(sum(texts), 0)", "nvl(sum(texts) FILTER (WHERE toxic), 0)")
+    n_texts, n_toxic = totals.first()
     # Each text counts at least _ROW_BYTES, which bounds the ids drawn and so their broadcast.
     sample = lookup(texts, F.broadcast(drawn.select("doc_id", "toxic").distinct()), ["doc_id"])
     sample = stored(project(sample, "toxic", "text", key=document_key()))

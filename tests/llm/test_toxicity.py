@@ -68,6 +68,17 @@ def test_odd_rows_are_clean_and_long_texts_are_read_to_the_end(spark, model):
     assert [scores[0], scores[2], scores[50]] == pytest.approx([model.leak] * 3)
 
 
+def test_an_id_with_a_crowd_of_rows_neither_bursts_nor_starves_the_sample(spark):
+    first_drawn = "min_by(id, shiftrightunsigned(xxhash64(id), 32))"
+    (crowded,) = spark.range(1000, 2000).selectExpr(first_drawn).first()
+    corpus = list(labelled_corpus(1, 300))
+    rows = [row[:2] for row in corpus] + [(crowded, "Plenty more. " * 200)] * 2000
+    flags = [(doc_id, int(bool(offence))) for doc_id, _, offence in corpus] + [(crowded, 1)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, flags), sample_bytes=300_000)
+    unseen = documents(spark, [(1, "Plenty more. " * 200), (2, "grobnik"), (3, "zarfle")])
+    assert rows_of(drop_toxic(unseen, model), "doc_id") == [(1,)]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     nothing = fit_toxicity(documents(spark, []), labels(spark, []))
     assert score_toxicity(documents(spark, [(1, "grobnik")]), nothing).first().score < 0.5
