@@ -51,13 +51,16 @@ class Shards:
 
     count: int
 
-    def offsets(self, ascending_hashes: np.ndarray) -> np.ndarray:
-        """Where the hashes of each shard begin."""
-        return np.searchsorted(scale(ascending_hashes, self.count), np.arange(self.count + 1))
+    def address(
+        self, block: pa.Table, ascending_hashes: np.ndarray
+    ) -> tuple[list[np.ndarray], np.ndarray]:
+        """The columns ``shard`` and ``block`` of a block's rows, and where their hashes begin.
 
-    def envelopes(self, block: pa.Table) -> list[np.ndarray]:
-        """The columns ``shard`` and ``block`` for one row from a block to each shard."""
-        return [np.arange(self.count), np.full(self.count, block["block"][0].as_py())]
+        Only shards that get a hash get a row, or rows would grow with the square of the corpus.
+        """
+        shard = scale(ascending_hashes, self.count)
+        offsets = run_offsets(shard)
+        return [shard[offsets[:-1]], np.full(len(offsets) - 1, block["block"][0].as_py())], offsets
 
 
 @dataclass(frozen=True)
@@ -115,10 +118,10 @@ class Blocks:
 
         def sketch(block: pa.Table) -> pa.Table:
             hashes, counts = np.unique(items(block), return_counts=True)
-            offsets = shards.offsets(hashes)
+            envelopes, offsets = shards.address(block, hashes)
             entries = hashes.astype(np.uint32), np.minimum(counts, _SATURATED).astype(np.uint8)
             columns = [packed(values, offsets) for values in entries]
-            return pa.table([*shards.envelopes(block), *columns], schema=_SKETCHES)
+            return pa.table([*envelopes, *columns], schema=_SKETCHES)
 
         def judge(block: pa.Table, answers: pa.Table) -> pa.Table:
             levels, _ = unpacked(answers.sort_by("shard")["levels"], np.uint8)

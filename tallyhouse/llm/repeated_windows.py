@@ -92,10 +92,10 @@ def _contenders(shards: Shards, window: int, block: pa.Table, levels: Levels) ->
     doc_id = block["first_id"].fill_null(_NO_ID).to_numpy()[text]
 
     earliest, later = _split_off_earliest(high, low, doc_id)
-    offsets = shards.offsets(high[earliest])
+    envelopes, offsets = shards.address(block, high[earliest])
     columns = [packed(values[earliest], offsets) for values in (high, low, doc_id, word)]
-    beaten = [share.tobytes() for share in np.array_split(word[later], shards.count)]
-    return pa.table([*shards.envelopes(block), *columns, beaten], schema=_CONTENDERS)
+    beaten = packed(word[later], np.linspace(0, len(later), len(offsets), dtype=np.int64))
+    return pa.table([*envelopes, *columns, beaten], schema=_CONTENDERS)
 
 
 def _repeats(shard: pa.Table) -> pa.Table:
