@@ -8,6 +8,7 @@ from tallyhouse.functions.money import exact
 from tallyhouse.gold.cash_flow import booked_to, is_expense_category, is_income_category
 from tallyhouse.operators.frames import project
 from tallyhouse.silver.snapshot import Snapshot
+from tallyhouse.silver.versions import precedence
 
 
 def expenses(snapshot: Snapshot) -> DataFrame:
@@ -22,15 +23,16 @@ def income_and_expenses(snapshot: Snapshot) -> DataFrame:
 
 
 def _bookings(snapshot: Snapshot, categories: DataFrame) -> DataFrame:
+    versions = snapshot.transaction_versions
     return project(
-        booked_to(snapshot.transactions, categories, snapshot.budgets, snapshot.payees),
+        booked_to(versions, categories, snapshot.budgets, snapshot.payees, precedence(versions)),
         "budget_id",
         "transaction_id",
         "category_id",
         "payee_id",
-        category_group_id="category.category_group_id",
-        category_name="category.category_name",
-        payee_name="payee.payee_name",
+        "category_group_id",
+        "category_name",
+        "payee_name",
         date="transaction_date",
         month=month_of("transaction_date"),
         year=F.year("transaction_date"),

@@ -24,7 +24,7 @@ from tallyhouse.silver import budget, time_tracking
 from tallyhouse.silver.kept import KeptRecords
 from tallyhouse.silver.ledger import LINK, current_objects
 from tallyhouse.silver.sensors import REPORT_KEY
-from tallyhouse.silver.versions import current, with_ingest_time
+from tallyhouse.silver.versions import current, current_in_groups, with_ingest_time
 from tallyhouse.sources import schemas
 from tallyhouse.sources.bronze import Bronze
 from tallyhouse.sources.plan_sheet import PLAN_IDS, plan_cells
@@ -59,9 +59,14 @@ class Snapshot:
         return cls(Bronze.open(spark, data_dir, warehouse_dir))
 
     def versions(self, table: BronzeTable) -> DataFrame:
-        """A table's log, less the versions that the warehouse knows to be superseded."""
+        """A table's log, less most versions that the warehouse knows to be superseded."""
         return KeptRecords(self.bronze).read(table)
 
+    @cached_property
+    def transaction_versions(self) -> DataFrame:
+        """The :meth:`versions` of all transactions, as :func:`transaction_facts`."""
+        return transaction_facts(with_ingest_time(self.versions(schemas.TRANSACTIONS)))
+
     @cached_property
     def transactions(self) -> DataFrame:
         """All current transactions, as :func:`transaction_facts`."""
@@ -220,7 +225,7 @@ class Snapshot:
         Attributes are most of the log's bytes, so they are only read on request.
         """
         values = _report_values(with_attributes)
-        rows = current(self.versions(schemas.SENSOR_STATES), REPORT_KEY, ties=values)
+        rows = current_in_groups(self.versions(schemas.SENSOR_STATES), REPORT_KEY, ties=values)
         timed = compute_once(rows, at=read_instant("last_updated"))
         return timed.where("at IS NOT NULL").select("entity_id", "at", *values)
 
