@@ -1,27 +1,33 @@
 """A keyed table whose updates cost what their batch costs, however large the table has grown.
 
-The changes of each batch are appended as a *segment*, divided by a hash of the key into as many
-buckets as its size calls for. A key's row is its newest change. Looking up a batch reads only the
-buckets of its keys, and segments are merged when enough of similar size have gathered.
+The changes of each batch are appended as a *segment*, divided by a hash of the key's first column
+into as many buckets as its size calls for. A key's row is its newest change. Looking up a batch
+reads only the buckets of its keys, and segments are merged when enough of similar size have
+gathered.
 """
 
-import math
 import uuid
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.maintenance.keyed_table import SIGN
 from tallyhouse.operators.frames import literal_frame, union_all
-from tallyhouse.operators.joins import having_keys_of, join_nulls_equal
+from tallyhouse.operators.grouping import Grouping, bucket_of, power_of_two
+from tallyhouse.operators.joins import having_keys_of
 from tallyhouse.operators.latest import latest
-from tallyhouse.storage.files import Location
+from tallyhouse.session import broadcast_limit
+from tallyhouse.storage.files import CODEC, Location
 from tallyhouse.storage.scratch import materialize_and_measure
 
-_BUCKET, _TURN = "key_bucket", "_turn"
+# The number of the update that made a change.
+TURN = "_turn"
+
+_BUCKET = "group_bucket"
+_BYTES_PER_HASH = 16
 
 
 @dataclass(frozen=True)
@@ -74,37 +80,47 @@ class AppendedTable:
     def read(self) -> DataFrame:
         """The stored rows. The oldest segment, which holds most, is only checked for newer keys."""
         segments = self._in_force()
-        rows = self._changes(segments[:1]).where(F.col(SIGN) > 0)
+        rows = self._changes(segments[:1])
         if len(segments) > 1:
             newer = self._changes(segments[1:])
-            unchanged = join_nulls_equal(rows, newer.select(*self.keys), self.keys, "left_anti")
-            rows = unchanged.unionByName(self._net(newer).where(F.col(SIGN) > 0))
-        return rows.select(*self.columns)
+            if self._are_few(sum(segment.rows for segment in segments[1:])):
+                touched = self._sift(rows, newer, "left_semi").unionByName(newer)
+                rows = self._sift(rows, newer, "left_anti").unionByName(self._net(touched))
+            else:
+                rows = self._net_in_groups(rows.unionByName(newer))
+        return rows.where(F.col(SIGN) > 0).select(*self.columns)
+
+    def entered(self) -> DataFrame:
+        """The stored rows together with some that they replaced, which takes no shuffle."""
+        return self._changes(self._in_force()).where(F.col(SIGN) > 0).select(*self.columns)
 
     def rows_with_keys_of(self, other: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``other``."""
-        segments = self._in_force()
-        finest = max((segment.buckets for segment in segments), default=1)
-        buckets = [0]
-        if finest > 1:
-            buckets = [row[0] for row in other.select(self._bucket(finest)).distinct().collect()]
-        found = having_keys_of(self._changes(segments, buckets), other, self.keys)
+        found = having_keys_of(self._in_buckets_of(other), other, self.keys)
         return self._net(found).where(F.col(SIGN) > 0).select(*self.columns)
 
-    def update(self, changes: DataFrame, batch: int | str | None = None) -> DataFrame:
+    def changes_near(self, other: DataFrame) -> DataFrame:
+        """All changes to the keys of ``other``, each with its :data:`TURN`, and maybe others."""
+        nearby = self._in_buckets_of(other)
+        return self._sift(nearby, other, "left_semi") if self._are_few(other.count()) else nearby
+
+    def update(
+        self, changes: DataFrame, batch: int | str | None = None, gathered: Grouping | None = None
+    ) -> DataFrame:
         """Apply signed ``changes``, all or none, and return them for tables that depend on this.
 
         A ``batch`` that has been applied before returns the changes that it made then, and
         ``changes`` is never evaluated. Changes that are safe to work out again need no name.
+        Those that have been ``gathered`` by the table's keys are written from where they are.
         """
         name = uuid.uuid4().hex if batch is None else str(batch)
         listed = self._listed()
         segment = next((segment for segment in listed if segment.batch == name), None)
         if segment is None:
             turn = listed[0].last + 1 if listed else 1
-            segment = self._append(changes, turn, turn, name)
+            segment = self._append(changes, turn, turn, name, gathered)
             self._merge_if_due()
-        return self._changes([segment]).drop(_TURN)
+        return self._changes([segment]).drop(TURN)
 
     def _merge_if_due(self) -> None:
         """Merge from the oldest segment that is no larger than all after it, if those are many.
@@ -114,34 +130,70 @@ class AppendedTable:
         segments = self._in_force()
         for place, oldest in enumerate(segments[: 1 - self.segments_per_merge]):
             if oldest.rows <= sum(newer.rows for newer in segments[place + 1 :]):
-                net = self._net(self._changes(segments[place:]))
+                net = self._net_in_groups(self._changes(segments[place:]))
                 kept = net if place else net.where(F.col(SIGN) > 0)
                 self._append(kept, oldest.first, segments[-1].last, batch="")
                 return
 
-    def _append(self, changes: DataFrame, first: int, last: int, batch: str) -> _Segment:
-        changes, seen = materialize_and_measure(changes.select(*self.columns, SIGN), n=F.count("*"))
-        buckets = 2 ** math.ceil(math.log2(max(seen["n"] / self.rows_per_bucket, 1)))
-        segment = _Segment(first, last, seen["n"], buckets, batch)
-        if segment.rows:
-            placed = changes.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
-            placed.write.parquet(self._place(segment).path, "overwrite", partitionBy=_BUCKET)
+    def _append(
+        self,
+        changes: DataFrame,
+        first: int,
+        last: int,
+        batch: str,
+        gathered: Grouping | None = None,
+    ) -> _Segment:
+        changes = changes.select(*self.columns, SIGN)
+        if gathered is None:
+            changes, measured = materialize_and_measure(changes, n=F.count("*"))
+        at_most = measured["n"] if gathered is None else gathered.rows
+        segment = _Segment(first, last, 0, power_of_two(at_most / self.rows_per_bucket), batch)
+        if at_most:
+            placed, seen = changes.withColumn(_BUCKET, self._bucket(segment.buckets)), Observation()
+            if gathered is None:
+                placed = placed.hint("rebalance", _BUCKET)
+            writer = placed.observe(seen, F.count("*").alias("n")).write.partitionBy(_BUCKET)
+            writer.parquet(self._place(segment).path, "overwrite", compression=CODEC)
+            segment = replace(segment, rows=seen.get["n"])
         (self.folder / "listed" / segment.entry).touch()
         return segment
 
+    def _in_buckets_of(self, other: DataFrame) -> DataFrame:
+        segments = self._in_force()
+        finest = max((segment.buckets for segment in segments), default=1)
+        buckets = [0]
+        if finest > 1:
+            buckets = [row[0] for row in other.select(self._bucket(finest)).distinct().collect()]
+        return self._changes(segments, buckets)
+
     def _changes(self, segments: list[_Segment], buckets: list[int] | None = None) -> DataFrame:
-        """The segments' changes. Bucket counts are powers of two, so finer ones nest in coarser."""
+        """The segments' changes. Bucket counts are powers of two, so finer ones nest in coarser.
+
+        A segment that an earlier release divided by the whole key is read in full.
+        """
         signed = f"{self.schema}, {SIGN} int"
-        parts = [literal_frame(self.folder.spark, [], f"{signed}, {_TURN} int")]
+        parts = [literal_frame(self.folder.spark, [], f"{signed}, {TURN} int")]
         for segment in (segment for segment in segments if segment.rows):
             rows = self._place(segment).read(signed)
-            if buckets is not None:
+            if buckets is not None and _BUCKET in rows.columns:
                 rows = rows.where(F.col(_BUCKET).isin({one % segment.buckets for one in buckets}))
-            parts.append(rows.drop(_BUCKET).withColumn(_TURN, F.lit(segment.last)))
+            parts.append(rows.select(*self.columns, SIGN, F.lit(segment.last).alias(TURN)))
         return union_all(parts)
 
+    def _are_few(self, keys: int) -> bool:
+        return keys * _BYTES_PER_HASH <= broadcast_limit(self.folder.spark)
+
+    def _sift(self, rows: DataFrame, few: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join on the hash of the key, which leaves ``rows`` where they are."""
+        key_hash = F.xxhash64(*self.keys)
+        hashes = F.broadcast(few.select(key_hash.alias("_wanted")))
+        return rows.join(hashes, key_hash == F.col("_wanted"), how)
+
     def _net(self, changes: DataFrame) -> DataFrame:
-        return latest(changes, self.keys, [_TURN, SIGN])
+        return latest(changes, self.keys, [TURN, SIGN])
+
+    def _net_in_groups(self, changes: DataFrame) -> DataFrame:
+        return Grouping.of(changes, self.keys).resolve(changes, latest_by=[TURN, SIGN])
 
     def _listed(self) -> list[_Segment]:
         """All segments, the newest first, and a merged one before those it replaces."""
@@ -157,7 +209,7 @@ class AppendedTable:
         return [segment for segment in reversed(segments) if segment.rows]
 
     def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets))
+        return bucket_of(self.keys[0], buckets)
 
     def _place(self, segment: _Segment) -> Location:
         return self.folder / "segments" / f"{segment.first}-{segment.last}"

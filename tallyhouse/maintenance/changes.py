@@ -6,32 +6,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
-from tallyhouse.maintenance.appended_table import AppendedTable
-from tallyhouse.maintenance.keyed_table import SIGN, KeyedTable, entering, leaving
+from tallyhouse.maintenance.appended_table import TURN, AppendedTable
+from tallyhouse.maintenance.keyed_table import SIGN, KeyedTable, entering
 from tallyhouse.operators.frames import project, summarize, union_all
-from tallyhouse.operators.latest import per_key
-from tallyhouse.silver.versions import newest, precedence
+from tallyhouse.operators.grouping import Grouping, at_home
+from tallyhouse.silver.versions import precedence
 
 
-def version_changes(
-    table: AppendedTable, versions: DataFrame, ties: Sequence[str] = ()
+def merge_versions(
+    table: AppendedTable,
+    versions: DataFrame,
+    ties: Sequence[str] = (),
+    batch: int | str | None = None,
 ) -> DataFrame:
-    """The newest of ``versions`` for each key enters if it is newer than the stored row.
+    """Apply the :func:`version_changes` of a batch in one shuffle, and return them.
+
+    ``versions`` has at least the table's columns, among them ``ingested_at`` and the ``ties``, and
+    is read more than once.
+    """
+    rivals = entering(versions).withColumn(TURN, F.lit(None).cast("int"))
+    if table.is_stored():
+        rivals = union_all([rivals, table.changes_near(versions)])
+    grouping = Grouping.of(rivals, table.keys)
+    changes = version_changes(table, grouping.gather(grouping.addressed(rivals)), ties)
+    return table.update(changes, batch, gathered=grouping)
+
+
+def version_changes(table: AppendedTable, rivals: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
+    """The newest arriving version of each key enters if it is newer than the stored row.
 
     That row then leaves. Late and replayed versions are not newer and so change nothing.
-    ``versions`` has at least the table's columns, among them ``ingested_at`` and the ``ties``.
+    ``rivals`` has been gathered, and holds stored changes and, without a turn, arriving versions.
     """
-    arriving = entering(newest(versions, table.keys, ties).select(*table.columns))
-    if not table.is_stored():
-        return arriving
-    rivals = leaving(table.rows_with_keys_of(versions)).unionByName(arriving)
+    order = map(F.desc_nulls_last, [TURN, SIGN, *precedence(rivals, ties)])
+    rank = F.row_number().over(at_home(table.keys, "_side").orderBy(*order))
+    sides = rivals.withColumn("_side", F.when(F.isnull(TURN), 1).otherwise(-1))
+    best = sides.withColumn("_rank", rank).where(f"_rank = 1 AND {SIGN} > 0")
+    compared = F.struct(*precedence(rivals.select(*table.columns), ties))
 
-    def standing(sign: int) -> Column:
-        own = F.when(F.col(SIGN) == sign, F.struct(*precedence(rivals, ties)))
-        return F.min(own).over(per_key(table.keys))
+    def standing(side: int) -> Column:
+        return F.min(F.when(F.col("_side") == side, compared)).over(at_home(table.keys))
 
-    is_newer = F.coalesce(standing(1) > standing(-1), F.lit(True))
-    return rivals.withColumn("_is_newer", is_newer).where("_is_newer").drop("_is_newer")
+    is_newer = F.coalesce(standing(1) > standing(-1), standing(1).isNotNull())
+    newer = best.withColumn("_is_newer", is_newer).where("_is_newer")
+    return project(newer, *table.columns, **{SIGN: "_side"})
 
 
 def total_changes(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.clock import month_of
 from tallyhouse.functions.money import to_units
 from tallyhouse.maintenance.appended_table import AppendedTable
-from tallyhouse.maintenance.changes import version_changes
+from tallyhouse.maintenance.changes import merge_versions
 from tallyhouse.operators.frames import project
 from tallyhouse.silver.snapshot import transaction_facts
 from tallyhouse.silver.versions import with_ingest_time
@@ -38,7 +38,7 @@ class CurrentTransactions:
         Batches may come in any order and any number of times. Name the ``batch`` if the changes
         feed other tables: a retry then returns the same changes, not none.
         """
-        return self.table.update(version_changes(self.table, storable_versions(bronze_rows)), batch)
+        return merge_versions(self.table, storable_versions(bronze_rows), batch=batch)
 
     def read(self) -> DataFrame:
         """The stored transactions, with amounts in currency units."""

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyhouse.maintenance.appended_table import AppendedTable
-from tallyhouse.maintenance.changes import version_changes
+from tallyhouse.maintenance.changes import merge_versions
 from tallyhouse.operators.frames import literal_frame, union_all
 from tallyhouse.silver.budget import CATEGORY_MONTH_KEY, RECORD_KEY
 from tallyhouse.silver.sensors import REPORT_KEY, REPORT_TIES
@@ -39,12 +39,12 @@ class KeptRecords:
             if rows is not None:
                 all_columns = literal_frame(rows.sparkSession, [], table.stored.toDDL())
                 versions = with_ingest_time(union_all([all_columns, rows]))
-                kept.update(version_changes(kept, versions, ties=_IDENTITIES[table][1]))
+                merge_versions(kept, versions, ties=_IDENTITIES[table][1])
         return kept.version()
 
     def stored(self, table: BronzeTable) -> DataFrame:
-        """The versions that were current at the last :meth:`update`."""
-        return self._store(table).read().drop("ingested_at")
+        """A log of the versions current at the last :meth:`update`, and of some they replaced."""
+        return self._store(table).entered().drop("ingested_at")
 
     def read(self, table: BronzeTable) -> DataFrame:
         """A log with every current version: those kept, if any are, and all that came since."""

@@ -15,7 +15,7 @@ from tallyhouse.concurrency import map_concurrently
 from tallyhouse.functions.money import exact, to_units
 from tallyhouse.gold.cash_flow import is_expense_category, is_reported
 from tallyhouse.maintenance.appended_table import AppendedTable
-from tallyhouse.maintenance.changes import total_changes, version_changes
+from tallyhouse.maintenance.changes import merge_versions, total_changes
 from tallyhouse.maintenance.current_transactions import (
     TRANSACTION_KEY,
     CurrentTransactions,
@@ -23,9 +23,11 @@ from tallyhouse.maintenance.current_transactions import (
 )
 from tallyhouse.maintenance.keyed_table import SIGN, entering, leaving
 from tallyhouse.operators.frames import fingerprint, project
+from tallyhouse.operators.grouping import Grouping
 from tallyhouse.operators.joins import lookup
 from tallyhouse.reports.planning import above_plan
 from tallyhouse.silver.snapshot import Snapshot
+from tallyhouse.silver.versions import precedence
 from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.scratch import materialize_as_table
@@ -147,8 +149,8 @@ class PlanOverruns(TransactionJob):
 
     def take_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add, update and withdraw overruns by what the batch changes."""
-        newer = version_changes(self.versions, self._classified(rows))
-        expenses = self.versions.update(newer, batch_id).where("is_expense")
+        newer = merge_versions(self.versions, self._classified(rows), batch=batch_id)
+        expenses = newer.where("is_expense")
         contributions = project(expenses, *_PLAN_CELL, SIGN, spend=-exact("milliunits"))
         moves = total_changes(self.spend, contributions, "expense_count")
         moved = self.spend.update(moves, batch_id)
@@ -166,6 +168,11 @@ class PlanOverruns(TransactionJob):
         return self.overruns.read().select(*_PLAN_CELL, *figures)
 
     def _classified(self, rows: DataFrame) -> DataFrame:
-        versions = lookup(storable_versions(rows), self.categories, _CATEGORY, "left")
+        """A batch's newest versions, saved in place of the last batch's to be read repeatedly."""
+        versions = storable_versions(rows)
+        dimensions = [(self.categories, _CATEGORY), (self.payees, _PAYEE)]
+        by_budget = Grouping.of(versions, TRANSACTION_KEY)
+        newest = by_budget.resolve(versions, dimensions, precedence(versions))
         is_expense = is_reported() & F.col("is_spending") & F.col("has_payee")
-        return lookup(versions, self.payees, _PAYEE, "left").withColumn("is_expense", is_expense)
+        classified = newest.withColumn("is_expense", is_expense).select(*self.versions.columns)
+        return (self.folder / "arriving").replace(classified)
