@@ -1,8 +1,8 @@
-"""Exact medians of groups that are too large to sort in one task."""
+"""Exact medians of short lists, and of groups that are too large to sort in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import project, summarize
@@ -12,6 +12,12 @@ from tallyhouse.operators.joins import lookup
 _BANDS_PER_DOUBLING = 64
 
 
+def twice_the_middle(ordered: str) -> Column:
+    """The sum of the two middle values of a sorted array; null if it is empty."""
+    lower, upper = f"(size({ordered}) - 1) div 2", f"size({ordered}) div 2"
+    return F.expr(f"get({ordered}, int({lower})) + get({ordered}, int({upper}))")
+
+
 def twice_the_median(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each key, its ``size`` and the sum of its two ``middle`` values, which needs no rounding.
 

@@ -1,19 +1,23 @@
 """Single expenses that stand far above what is usual, such as typing errors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import to_units
-from tallyhouse.operators.frames import project, summarize
+from tallyhouse.operators.frames import compute_once, project, summarize
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.medians import twice_the_median
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.operators.medians import twice_the_median, twice_the_middle
+from tallyhouse.storage.scratch import materialize_as_table
 
 HISTORY_MONTHS = 12
 MIN_HISTORY = 10
 DEVIATIONS = 5
 
-_CELL = ("budget_id", "category_id", "month")
+# A category with up to so many expenses is judged within one task.
+SHORT_SERIES = 10_000
+
+_SERIES = ("budget_id", "category_id")
+_CELL = (*_SERIES, "month")
 
 
 def unusual_expenses(expenses: DataFrame) -> DataFrame:
@@ -23,22 +27,18 @@ def unusual_expenses(expenses: DataFrame) -> DataFrame:
     same budget and category in the twelve months before, if there are at least ten of them.
     """
     positive = expenses.where("spend > 0").select(*_CELL, "transaction_id", "date", "spend")
-    spent = materialize(positive)
-    counts = summarize(project(spent, *_CELL, value="spend"), [*_CELL, "value"], times=F.count("*"))
-    ahead = F.array(*(F.add_months("month", step + 1) for step in range(HISTORY_MONTHS)))
-    cells = spent.select(*_CELL).distinct()
-    history = materialize(lookup(counts.withColumn("month", F.explode(ahead)), cells, _CELL))
-
-    medians = twice_the_median(history, _CELL).where(F.col("size") >= MIN_HISTORY)
-    medians = materialize(project(medians, *_CELL, twice_usual="middle"))
-    twice_the_gap = F.abs(2 * F.col("value") - F.col("twice_usual"))
-    gaps = lookup(history, medians, _CELL).withColumn("value", twice_the_gap)
-    usual = twice_the_median(gaps, [*_CELL, "twice_usual"])
+    spent = materialize_as_table(positive.dropna(subset=list(_CELL)))
+    sizes = summarize(spent, _SERIES, size=F.count("*"))
+    long_series = materialize_as_table(sizes.where(F.col("size") > SHORT_SERIES))
+    judged = _judged_from_lists(lookup(spent, long_series, _SERIES, "left_anti"))
+    if not long_series.isEmpty():
+        in_long_series = lookup(spent, long_series, _SERIES, "left_semi")
+        judged = judged.unionByName(_judged_from_counts(in_long_series))
 
     spend, twice_usual, four_deviations = F.col("spend"), F.col("twice_usual"), F.col("middle")
     is_far = 4 * spend > 2 * twice_usual + DEVIATIONS * four_deviations
     return project(
-        lookup(spent, usual, _CELL).where((spend > twice_usual) & is_far),
+        judged.where((spend > twice_usual) & is_far),
         "budget_id",
         "transaction_id",
         "category_id",
@@ -48,3 +48,40 @@ def unusual_expenses(expenses: DataFrame) -> DataFrame:
         usual_spend=to_units(twice_usual) / 2,
         usual_deviation=to_units(four_deviations) / 4,
     )
+
+
+def _judged_from_lists(spent: DataFrame) -> DataFrame:
+    """Expenses with what is usual. Each is shuffled once; a window then lists the months before."""
+    expense = F.struct("transaction_id", "date", "spend")
+    months = summarize(spent.repartition(*_SERIES), _CELL, own=F.collect_list(expense))
+    in_order = Window.partitionBy(*_SERIES).orderBy(12 * F.year("month") + F.month("month"))
+    before = F.collect_list("own.spend").over(in_order.rangeBetween(-HISTORY_MONTHS, -1))
+    months = months.withColumn("before", before)
+    listed = compute_once(months, past=F.sort_array(F.flatten("before")))
+    known = listed.withColumn("size", F.size("past").cast("long")).where(f"size >= {MIN_HISTORY}")
+    centred = compute_once(known, twice_usual=twice_the_middle("past"))
+    gaps = F.transform("past", lambda value: F.abs(2 * value - F.col("twice_usual")))
+    usual = project(
+        compute_once(centred, gaps=F.sort_array(gaps)),
+        *_CELL,
+        "own",
+        "size",
+        "twice_usual",
+        middle=twice_the_middle("gaps"),
+    )
+    return usual.select("*", F.inline("own")).drop("own")
+
+
+def _judged_from_counts(spent: DataFrame) -> DataFrame:
+    """The same for series of any length, whose histories are spread over many tasks."""
+    counts = summarize(project(spent, *_CELL, value="spend"), [*_CELL, "value"], times=F.count("*"))
+    ahead = F.array(*(F.add_months("month", step + 1) for step in range(HISTORY_MONTHS)))
+    cells = spent.select(*_CELL).distinct()
+    history = lookup(counts.withColumn("month", F.explode(ahead)), cells, _CELL)
+    history = materialize_as_table(history)
+
+    medians = twice_the_median(history, _CELL).where(F.col("size") >= MIN_HISTORY)
+    medians = materialize_as_table(project(medians, *_CELL, twice_usual="middle"))
+    twice_the_gap = F.abs(2 * F.col("value") - F.col("twice_usual"))
+    gaps = lookup(history, medians, _CELL).withColumn("value", twice_the_gap)
+    return lookup(spent, twice_the_median(gaps, [*_CELL, "twice_usual"]), _CELL)
