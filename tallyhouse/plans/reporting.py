@@ -10,7 +10,7 @@ from tallyhouse.defaults import AS_OF, SPEND_FORECAST_FROM
 from tallyhouse.learning.forecast import forecast_spend
 from tallyhouse.operators.frames import literal_frame
 from tallyhouse.quality.audits import orphans
-from tallyhouse.reports.bookings import expenses, income_and_expenses
+from tallyhouse.reports.bookings import income_and_expenses
 from tallyhouse.reports.planning import envelope_rollover, overruns, plan_versus_actual
 from tallyhouse.reports.receivables import aging
 from tallyhouse.reports.sensors import daily_time_weighted
@@ -21,6 +21,9 @@ from tallyhouse.sources.drift import MissingSourceError
 from tallyhouse.storage.scratch import materialize_as_table
 from tallyhouse.storage.warehouse import Warehouse
 
+# What the reports read of each income and expense.
+_BOOKING_COLUMNS = ("budget_id", "category_id", "month", "spend", "is_income")
+
 
 def publish_reports(
     spark: SparkSession,
@@ -37,10 +40,11 @@ def publish_reports(
     if not (warehouse.root / "current").exists():
         raise MissingSourceError(f"{warehouse_dir} keeps no records; refresh it incrementally")
     now = Snapshot.open(spark, warehouse_dir)
-    spent = materialize_as_table(expenses(now))
+    booked = materialize_as_table(income_and_expenses(now).select(*_BOOKING_COLUMNS))
+    spent = booked.where("NOT is_income")
     plan, sensor_reports = now.plan, now.sensor_reports()
     reports = {
-        "monthly_cash_flow": ("spend", monthly_cash_flow(income_and_expenses(now))),
+        "monthly_cash_flow": ("spend", monthly_cash_flow(booked)),
         "plan_versus_actual": ("planned", plan_versus_actual(plan, spent, as_of.year)),
         "plan_envelope_rollover": ("shortfall", envelope_rollover(now.plan_sheet, plan, spent)),
         "stream_plan_overruns": ("overrun", overruns(plan, spent)),

@@ -10,8 +10,10 @@ from tallyhouse.functions.json_text import is_json
 from tallyhouse.functions.money import exact, exact_total, to_units, total
 from tallyhouse.functions.parsing import read_date, read_instant, read_number
 from tallyhouse.operators.frames import literal_frame, project, summarize, union_all
+from tallyhouse.operators.grouping import Grouping
 from tallyhouse.operators.joins import lookup
 from tallyhouse.silver.snapshot import Snapshot
+from tallyhouse.silver.versions import precedence
 
 
 def _reads(reader: Callable[[str], Column]) -> Callable[[str], Column]:
@@ -85,8 +87,10 @@ def orphans(snapshot: Snapshot) -> DataFrame:
         "category": snapshot.categories,
     }
     target = ["budget_id", "reference", "id"]
+    versions = snapshot.transaction_versions
+    by_budget = Grouping.of(versions, ["budget_id", "transaction_id"])
     ids = project(
-        snapshot.live_transactions,
+        by_budget.resolve(versions, latest_by=precedence(versions)).where("is_deleted IS NOT TRUE"),
         "budget_id",
         "milliunits",
         **{kind: f"{kind}_id" for kind in records},
