@@ -10,7 +10,7 @@ from tests.support import NO_BROADCASTS, session_settings
 from tests.test_grouping import shuffles_of
 
 
-@pytest.mark.parametrize("mart", [cash_flow.expenses])
+@pytest.mark.parametrize("mart", [cash_flow.expenses, cash_flow.income])
 def test_a_mart_shuffles_transactions_once(spark, folders, place, capsys, mart):
     now = Snapshot.open(spark, folders["awkward"])
     transactions = place.replace(now.transactions.withColumnRenamed("milliunits", "amount"))
