@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.maintenance.keyed_table import SIGN
+from tallyhouse.maintenance.keyed_table import SIGN, entering
 from tallyhouse.operators.frames import literal_frame, union_all
 from tallyhouse.operators.grouping import Grouping, bucket_of, power_of_two
 from tallyhouse.operators.joins import having_keys_of
 from tallyhouse.operators.latest import latest
-from tallyhouse.session import broadcast_limit
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.storage.files import CODEC, Location
 from tallyhouse.storage.scratch import materialize_and_measure
 
@@ -27,7 +27,6 @@ from tallyhouse.storage.scratch import materialize_and_measure
 TURN = "_turn"
 
 _BUCKET = "group_bucket"
-_BYTES_PER_HASH = 16
 
 
 @dataclass(frozen=True)
@@ -52,13 +51,17 @@ class _Segment:
 
 @dataclass(frozen=True)
 class AppendedTable:
-    """One row per key under ``folder``. No file is ever changed once its segment is listed."""
+    """One row per key under ``folder``. No file is ever changed once its segment is listed.
+
+    Where :meth:`begin_with` stored several rows of a key, the greatest in ``latest_by`` counts.
+    """
 
     folder: Location
     schema: str
     keys: Sequence[str]
     rows_per_bucket: int = 500_000
     segments_per_merge: int = 8
+    latest_by: Sequence[str] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -81,28 +84,40 @@ class AppendedTable:
         """The stored rows. The oldest segment, which holds most, is only checked for newer keys."""
         segments = self._in_force()
         rows = self._changes(segments[:1])
-        if len(segments) > 1:
+        if self.latest_by:
+            rows = self._net_in_groups(self._changes(segments))
+        elif len(segments) > 1:
             newer = self._changes(segments[1:])
-            if self._are_few(sum(segment.rows for segment in segments[1:])):
-                touched = self._sift(rows, newer, "left_semi").unionByName(newer)
-                rows = self._sift(rows, newer, "left_anti").unionByName(self._net(touched))
-            else:
-                rows = self._net_in_groups(rows.unionByName(newer))
+            sieve = Sieve.of(newer, self.keys)
+            touched = sieve.passing(rows, self.keys).unionByName(newer)
+            rows = sieve.held_back(rows, self.keys).unionByName(self._net_in_groups(touched))
         return rows.where(F.col(SIGN) > 0).select(*self.columns)
 
-    def entered(self) -> DataFrame:
-        """The stored rows together with some that they replaced, which takes no shuffle."""
-        return self._changes(self._in_force()).where(F.col(SIGN) > 0).select(*self.columns)
+    def entered(self, since: int = 0) -> DataFrame:
+        """The stored rows together with some that they replaced, which takes no shuffle.
+
+        Segments that hold nothing newer than the :meth:`version` ``since`` are left out.
+        """
+        segments = [segment for segment in self._in_force() if segment.last > since]
+        return self._changes(segments).where(F.col(SIGN) > 0).select(*self.columns)
 
     def rows_with_keys_of(self, other: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``other``."""
-        found = having_keys_of(self._in_buckets_of(other), other, self.keys)
+        found = having_keys_of(self.changes_near(other), other, self.keys)
         return self._net(found).where(F.col(SIGN) > 0).select(*self.columns)
 
     def changes_near(self, other: DataFrame) -> DataFrame:
         """All changes to the keys of ``other``, each with its :data:`TURN`, and maybe others."""
-        nearby = self._in_buckets_of(other)
-        return self._sift(nearby, other, "left_semi") if self._are_few(other.count()) else nearby
+        return Sieve.of(other, self.keys).passing(self._in_buckets_of(other), self.keys)
+
+    def begin_with(self, rows: DataFrame) -> None:
+        """Store the first rows without a shuffle, as one bucket, until segments are merged."""
+        if self.is_stored():
+            raise ValueError(f"The table at {self.folder.path} has been begun already")
+        segment, seen = _Segment(1, 1, 0, 1, uuid.uuid4().hex), Observation()
+        changes = entering(rows.select(*self.columns))
+        self._place(segment).replace(changes.observe(seen, F.count("*").alias("n")))
+        (self.folder / "listed" / replace(segment, rows=seen.get["n"]).entry).touch()
 
     def update(
         self, changes: DataFrame, batch: int | str | None = None, gathered: Grouping | None = None
@@ -169,7 +184,7 @@ class AppendedTable:
     def _changes(self, segments: list[_Segment], buckets: list[int] | None = None) -> DataFrame:
         """The segments' changes. Bucket counts are powers of two, so finer ones nest in coarser.
 
-        A segment that an earlier release divided by the whole key is read in full.
+        An undivided segment is read in full, as is one that an earlier release divided by key.
         """
         signed = f"{self.schema}, {SIGN} int"
         parts = [literal_frame(self.folder.spark, [], f"{signed}, {TURN} int")]
@@ -180,20 +195,12 @@ class AppendedTable:
             parts.append(rows.select(*self.columns, SIGN, F.lit(segment.last).alias(TURN)))
         return union_all(parts)
 
-    def _are_few(self, keys: int) -> bool:
-        return keys * _BYTES_PER_HASH <= broadcast_limit(self.folder.spark)
-
-    def _sift(self, rows: DataFrame, few: DataFrame, how: str) -> DataFrame:
-        """A semi or anti join on the hash of the key, which leaves ``rows`` where they are."""
-        key_hash = F.xxhash64(*self.keys)
-        hashes = F.broadcast(few.select(key_hash.alias("_wanted")))
-        return rows.join(hashes, key_hash == F.col("_wanted"), how)
-
     def _net(self, changes: DataFrame) -> DataFrame:
-        return latest(changes, self.keys, [TURN, SIGN])
+        return latest(changes, self.keys, [TURN, SIGN, *self.latest_by])
 
     def _net_in_groups(self, changes: DataFrame) -> DataFrame:
-        return Grouping.of(changes, self.keys).resolve(changes, latest_by=[TURN, SIGN])
+        order = [TURN, SIGN, *self.latest_by]
+        return Grouping.of(changes, self.keys).resolve(changes, latest_by=order)
 
     def _listed(self) -> list[_Segment]:
         """All segments, the newest first, and a merged one before those it replaces."""

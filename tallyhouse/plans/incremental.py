@@ -12,14 +12,16 @@ from tallyhouse.operators.frames import fingerprint, summarize
 from tallyhouse.plans.build import Build
 from tallyhouse.plans.models import MODELS, Given, Model
 from tallyhouse.silver.kept import KeptRecords
+from tallyhouse.silver.patches import PATCHES
 from tallyhouse.sources.schemas import BronzeTable
 
 
 class IncrementalBuild(Build):
     """Makes silver from the kept current records, and labels each table with its inputs' state.
 
-    A table that has the label already is only tested. After a change to the models themselves,
-    run a plain :class:`Build` once.
+    A table that has the label already is only tested. In a large silver table, just the rows that
+    have changed are made again; its label ends with the version of the records that it holds.
+    After a change to the models themselves, run a plain :class:`Build` once.
     """
 
     def _produce(
@@ -27,12 +29,22 @@ class IncrementalBuild(Build):
     ) -> tuple[DataFrame, Mapping[str, int]]:
         states = [self._state_of(wanted) for wanted in model.inputs]
         label, published = hashlib.sha256(repr(states).encode()).hexdigest(), self._table(model)
-        if published.label() == label:
+        if model.name in PATCHES:
+            label = f"{label}-{states[0]}"
+        if (old_label := published.label()) == label:
             table = published.read()
             return table, summarize(table, [], row_count=F.count("*"), **figures).first().asDict()
-        produced = super()._produce(model, written, figures)
+        inputs = [self._resolve(wanted, written) for wanted in model.inputs]
+        if model.name in PATCHES and old_label:
+            since = int(old_label.rpartition("-")[2])
+            changed = KeptRecords(self.bronze).stored(model.inputs[0], since)
+            old_rows = published.read()
+            rows = PATCHES[model.name].apply(old_rows, changed, model.transform, *inputs)
+        else:
+            rows = model.transform(*inputs)
+        counts = published.update(rows, **figures)
         published.set_label(label)
-        return produced
+        return published.read(rows.schema), counts
 
     def _state_of(self, wanted: BronzeTable | Given | str) -> object:
         match wanted:

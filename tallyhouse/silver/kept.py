@@ -1,15 +1,17 @@
 """The current version of every bronze record, kept in the warehouse from one start to the next."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.maintenance.appended_table import AppendedTable
 from tallyhouse.maintenance.changes import merge_versions
 from tallyhouse.operators.frames import literal_frame, union_all
 from tallyhouse.silver.budget import CATEGORY_MONTH_KEY, RECORD_KEY
 from tallyhouse.silver.sensors import REPORT_KEY, REPORT_TIES
-from tallyhouse.silver.versions import with_ingest_time
+from tallyhouse.silver.versions import precedence_among, with_ingest_time
 from tallyhouse.sources import schemas
 from tallyhouse.sources.arrivals import Arrivals
 from tallyhouse.sources.bronze import Bronze
@@ -33,18 +35,28 @@ class KeptRecords:
     bronze: Bronze
 
     def update(self, table: BronzeTable) -> int:
-        """Merge the files that have arrived, and return a number that grows with each change."""
+        """Merge the files that have arrived, and return a number that grows with each change.
+
+        A first batch that is mostly current is kept whole: to shuffle it would cost more than to
+        carry its replaced versions, which the models drop anyway.
+        """
         kept = self._store(table)
         with self._arrivals(table).take() as rows:
             if rows is not None:
                 all_columns = literal_frame(rows.sparkSession, [], table.stored.toDDL())
                 versions = with_ingest_time(union_all([all_columns, rows]))
-                merge_versions(kept, versions, ties=_IDENTITIES[table][1])
+                if not kept.is_stored() and _is_mostly_current(rows, kept.keys):
+                    kept.begin_with(versions)
+                else:
+                    merge_versions(kept, versions, ties=_IDENTITIES[table][1])
         return kept.version()
 
-    def stored(self, table: BronzeTable) -> DataFrame:
-        """A log of the versions current at the last :meth:`update`, and of some they replaced."""
-        return self._store(table).entered().drop("ingested_at")
+    def stored(self, table: BronzeTable, since: int = 0) -> DataFrame:
+        """A log of the versions current at the last :meth:`update`, and of some they replaced.
+
+        Those that were kept already when an update returned ``since`` may be left out.
+        """
+        return self._store(table).entered(since).drop("ingested_at")
 
     def read(self, table: BronzeTable) -> DataFrame:
         """A log with every current version: those kept, if any are, and all that came since."""
@@ -56,7 +68,13 @@ class KeptRecords:
     def _store(self, table: BronzeTable) -> AppendedTable:
         folder = self.bronze.warehouse.table("current", table.source) / table.entity
         schema = f"{table.stored.toDDL()}, ingested_at timestamp_ntz"
-        return AppendedTable(folder, schema, _IDENTITIES[table][0])
+        keys, ties = _IDENTITIES[table]
+        order = precedence_among(table.stored.names, ties)
+        return AppendedTable(folder, schema, keys, latest_by=order)
 
     def _arrivals(self, table: BronzeTable) -> Arrivals:
         return Arrivals(self.bronze, table, self._store(table).folder / "taken")
+
+
+def _is_mostly_current(log: DataFrame, keys: Sequence[str]) -> bool:
+    return log.agg(2 * F.approx_count_distinct(F.xxhash64(*keys)) > F.count("*")).first()[0]
