@@ -149,8 +149,7 @@ class PlanOverruns(TransactionJob):
 
     def take_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add, update and withdraw overruns by what the batch changes."""
-        newer = merge_versions(self.versions, self._classified(rows), batch=batch_id)
-        expenses = newer.where("is_expense")
+        expenses = self._merge(rows, batch_id).where("is_expense")
         contributions = project(expenses, *_PLAN_CELL, SIGN, spend=-exact("milliunits"))
         moves = total_changes(self.spend, contributions, "expense_count")
         moved = self.spend.update(moves, batch_id)
@@ -167,12 +166,19 @@ class PlanOverruns(TransactionJob):
         figures = ("planned", "spend", "expense_count", "overrun")
         return self.overruns.read().select(*_PLAN_CELL, *figures)
 
-    def _classified(self, rows: DataFrame) -> DataFrame:
-        """A batch's newest versions, saved in place of the last batch's to be read repeatedly."""
+    def _merge(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Classify and store a batch's newest versions, and return the signed changes.
+
+        Those of the first batch have no rivals, and are stored by the tasks that classify them.
+        Later ones are saved in place of the last batch's, to be read repeatedly.
+        """
         versions = storable_versions(rows)
         dimensions = [(self.categories, _CATEGORY), (self.payees, _PAYEE)]
         by_budget = Grouping.of(versions, TRANSACTION_KEY)
         newest = by_budget.resolve(versions, dimensions, precedence(versions))
         is_expense = is_reported() & F.col("is_spending") & F.col("has_payee")
         classified = newest.withColumn("is_expense", is_expense).select(*self.versions.columns)
-        return (self.folder / "arriving").replace(classified)
+        if not self.versions.is_stored():
+            return self.versions.update(entering(classified), batch_id, gathered=by_budget)
+        arriving = (self.folder / "arriving").replace(classified)
+        return merge_versions(self.versions, arriving, batch=batch_id)
